@@ -35,21 +35,28 @@ def replace_partitions(
     path: str,
     partition_by: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
+    sort_within: Sequence[str] = (),
 ) -> None:
     """Write ``combine(stored rows of touched partitions ∪ incoming)`` over
     exactly the touched partitions of the table at ``path``.
 
     ``combine`` must return rows whose partition values come from its input
-    and must be idempotent, e.g. newest row per key.
+    and must be idempotent, e.g. newest row per key.  ``sort_within`` sorts
+    each written file, which keeps Parquet min/max statistics tight for
+    range filters on those columns.
     """
     parts = list(partition_by)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+        # The incoming schema is the table's: partition values are read with
+        # their declared types instead of guessed from folder names.
+        stored = spark.read.schema(incoming.schema).parquet(path)
         touched = incoming.select(*parts).distinct()
         current = stored.join(touched, parts, "left_semi")
-        merged = combine(current.unionByName(incoming.select(*stored.columns)))
+        merged = combine(current.unionByName(incoming))
     else:
         merged = combine(incoming)
+    if sort_within:
+        merged = merged.sortWithinPartitions(*parts, *sort_within)
     with with_dynamic_overwrite(spark):
         merged.write.mode("overwrite").partitionBy(*parts).parquet(path)
 
@@ -61,6 +68,7 @@ def merge_latest(
     keys: Sequence[str],
     order_by: Sequence[str],
     partition_by: Sequence[str],
+    sort_within: Sequence[str] = (),
 ) -> None:
     """Upsert: for each key the row with the greatest ``order_by`` tuple wins,
     whether it is stored or incoming.  Keys must include the partition columns,
@@ -70,4 +78,4 @@ def merge_latest(
     def newest(df: DataFrame) -> DataFrame:
         return latest_per_key(df, keys, order_by, columns)
 
-    replace_partitions(spark, incoming, path, partition_by, newest)
+    replace_partitions(spark, incoming, path, partition_by, newest, sort_within)

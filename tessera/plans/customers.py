@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordinal import with_competition_rank
-from tessera.session import new_work_dir
+from tessera.session import file_url, new_work_dir, ship_package
 from tessera.sinks.http import json_array, post_body, post_json_batches
 from tessera.sources.tables import read_table
 
@@ -138,6 +138,7 @@ def top_customer_payload(spark: SparkSession, orders: DataFrame, customers: Data
     """Daily job: top ten → names → dated records; writes the ID file, posts
     the records as one JSON array and records the response status.
     Returns the records."""
+    ship_package(spark)
     top = top_customers(orders).persist()
     write_id_document(top, f"{work}/ids")
     records = dated_records(customer_lookup(customers, top), run_date)
@@ -162,7 +163,7 @@ def top_customer_payload_report(spark: SparkSession, root: str,
                                 run_date: str = RUN_DATE) -> DataFrame:
     work = new_work_dir(spark, "customer-payload")
     return top_customer_payload(spark, _orders(spark, root), _customers(spark, root),
-                                run_date, f"file://{work}/endpoint", work)
+                                run_date, file_url(f"{work}/endpoint"), work)
 
 
 def payload_post_report(spark: SparkSession, root: str, run_date: str = RUN_DATE,
@@ -171,7 +172,7 @@ def payload_post_report(spark: SparkSession, root: str, run_date: str = RUN_DATE
     per batch, written once so the posts are not repeated on later reads."""
     work = new_work_dir(spark, "customer-post")
     records = dated_records(_customers(spark, root), run_date)
-    post_json_batches(records, f"file://{work}/endpoint", batch_size) \
+    post_json_batches(records, file_url(f"{work}/endpoint"), batch_size) \
         .write.parquet(f"{work}/status")
     return spark.read.parquet(f"{work}/status")
 

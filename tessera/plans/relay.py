@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 INT64_MIN, INT64_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -59,6 +60,7 @@ def json_document_info(texts: pd.Series) -> pd.DataFrame:
 def with_acceptance(events: DataFrame) -> DataFrame:
     """Adds ``is_message`` and ``info`` (null for non-message events, whose
     data is never parsed)."""
+    ship_package(events.sparkSession)
     is_message = F.col("event").eqNullSafe(F.lit("message"))
     info = F.when(is_message, json_document_info(F.col("data")))
     return events.withColumn("is_message", is_message).withColumn("info", info)

@@ -94,3 +94,43 @@ class _ConfScope:
         else:
             self.spark.conf.set(self.key, self.previous)
         return False
+
+
+def file_url(path: str) -> str:
+    """``file://`` URL of a local path, also for paths written ``file:/...``."""
+    if path.startswith("file://"):
+        return path
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return "file://" + path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Steps that run Python on executors (pandas UDFs, ``mapInPandas``, Python
+    data sources) call this first.  Where the package is installed on the
+    cluster nothing is needed; otherwise a zip of it is built once per
+    application in the shared folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    local_dir = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = os.path.join(local_dir, "tessera.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import ship_package
+
 RESULT_SCHEMA = "partition int, batch int, rows bigint, status int, body_digest string"
 
 
@@ -57,6 +59,7 @@ def post_json_batches(df: DataFrame, url: str, batch_size: int = 500,
     and the body's digest."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
+    ship_package(df.sparkSession)
     lines = df.select(F.to_json(F.struct(*df.columns)).alias("json"),
                       F.spark_partition_id().alias("pid"))
 
