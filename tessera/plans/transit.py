@@ -21,15 +21,12 @@ from tessera.operators.components import connected_components
 from tessera.operators.latest import latest_per_key
 from tessera.schemas import BUS_COLUMNS, BUS_ROW
 
-CORRUPT = "_corrupt"
 ENVELOPE = StructType([
     StructField("payload", StructType([
         StructField("after", BUS_ROW),
         StructField("op", StringType()),
     ])),
-    StructField(CORRUPT, StringType()),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 VEHICLE_KEY = ["routeId", "id"]
 NEWEST_EVENT = ["event_time", "record_id", "msg_offset"]
@@ -39,10 +36,14 @@ UPSERT_OPS = ["c", "r", "u"]
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
     """Feed rows with ``env`` (the parsed envelope) and ``parsed`` (true when
-    the value is JSON the reader accepted)."""
-    env = F.from_json(F.col("value"), ENVELOPE, JSON_OPTIONS)
-    return feed.withColumn("env", env).withColumn(
-        "parsed", F.col("value").isNotNull() & F.col(f"env.{CORRUPT}").isNull())
+    the value is a JSON object).
+
+    Validity is judged by listing the object's top-level keys, which fails on
+    broken text only; the typed parse returns partial results, so a field of
+    the wrong type becomes null without losing the rest of the row."""
+    env = F.from_json(F.col("value"), ENVELOPE)
+    parsed = F.col("value").isNotNull() & F.json_object_keys(F.col("value")).isNotNull()
+    return feed.withColumn("env", env).withColumn("parsed", parsed)
 
 
 def cdc_unwrap(feed: DataFrame) -> DataFrame:
