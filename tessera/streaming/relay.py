@@ -97,6 +97,9 @@ def run_relay(events: DataFrame, log_path: str, rejects_path: str, checkpoint: s
         query.awaitTermination(poll_seconds)
     if query.isActive:
         query.stop()
+    failure = query.exception()
+    if failure is not None and not state.done.is_set():
+        raise failure
     return query
 
 
