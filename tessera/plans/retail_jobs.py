@@ -157,24 +157,30 @@ def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines
     with with_dynamic_overwrite(spark):
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .partitionBy("batch_id").parquet(lines_path)
+    all_lines = spark.read.parquet(lines_path).drop("batch_id")
+    if not table_exists(spark, fact_path):
+        # no stored fact yet: build it whole from the line store and snapshots
+        fresh = retail.weekly_fact_from_inputs(all_lines, stock, calendar)
+        with with_dynamic_overwrite(spark):
+            fresh.select(*retail.WEEKLY_COLUMNS).write.mode("overwrite") \
+                .partitionBy(*WEEK).parquet(fact_path)
+        return
     keys = week_keys(batch, calendar).persist()
     cal = calendar.select("cal_dt", *WEEK)
-    all_lines = spark.read.parquet(lines_path).drop("batch_id")
     lines_of_keys = _null_safe_semi(
         all_lines.join(cal.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt"),
         keys, [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
     stock_of_keys = _null_safe_semi(stock.join(cal, "cal_dt"), keys,
                                     [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
     fresh = retail.weekly_fact_from_inputs(lines_of_keys, stock_of_keys, calendar)
-    if table_exists(spark, fact_path):
-        stored = spark.read.schema(schemas.WEEKLY_FACT).parquet(fact_path)
-        touched_weeks = keys.select(*WEEK).distinct()
-        kept = stored.join(touched_weeks, WEEK, "left_semi")
-        kept = kept.join(keys, [kept[c].eqNullSafe(keys[c]) for c in
-                                [*WEEK, "store_key", "prod_key"]], "left_anti")
-        fresh = kept.unionByName(fresh)
+    stored = spark.read.schema(schemas.WEEKLY_FACT).parquet(fact_path)
+    touched_weeks = keys.select(*WEEK).distinct()
+    kept = stored.join(touched_weeks, WEEK, "left_semi")
+    kept = kept.join(keys, [kept[c].eqNullSafe(keys[c]) for c in
+                            [*WEEK, "store_key", "prod_key"]], "left_anti")
+    merged = kept.unionByName(fresh.select(*retail.WEEKLY_COLUMNS))
     with with_dynamic_overwrite(spark):
-        fresh.select(*retail.WEEKLY_COLUMNS).write.mode("overwrite").partitionBy(*WEEK) \
+        merged.select(*retail.WEEKLY_COLUMNS).write.mode("overwrite").partitionBy(*WEEK) \
             .parquet(fact_path)
     keys.unpersist()
 
