@@ -155,6 +155,12 @@ def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) ->
     )
 
 
+def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending global sort by the table's keys (range partitioning, so the
+    sort runs in parallel and each output file covers one key range)."""
+    return df.orderBy(*keys)
+
+
 def weekly_fact_from_inputs(
     txn: DataFrame, stock: DataFrame, calendar: DataFrame, closing_day: int = 6
 ) -> DataFrame:

@@ -113,7 +113,9 @@ def weekly_fact_job(spark: SparkSession, inputs: dict[str, DataFrame], run_date:
     base = f"{root}/{run_date}"
     fact = retail.weekly_fact_from_inputs(inputs["sales"], inputs["inventory"],
                                           inputs["calendar"])
-    fact.write.mode("overwrite").parquet(f"{base}/fact")
+    # written in key order: each file covers one key range, which keeps the
+    # Parquet min/max statistics useful for readers filtering on week or store
+    retail.sort_by_keys(fact, retail.WEEK_KEYS).write.mode("overwrite").parquet(f"{base}/fact")
     for name in ("calendar", "store", "product"):
         write_csv_folder(inputs[name], f"{base}/{name}_dim")
     register_table(spark, f"{database}.weekly_fact", f"{base}/fact")

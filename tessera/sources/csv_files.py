@@ -78,3 +78,16 @@ def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> D
     for header in groups:
         first_seen.extend(c for c in header if c not in first_seen)
     return out.select(*first_seen, "_file", "_block", "_seq")
+
+
+def ordinal_csv_scan(spark: SparkSession, path: str, fields: dict[int, str],
+                     encoding: str = "utf-8") -> DataFrame:
+    """Headed, quoted CSV read by field position: ``fields`` maps 0-based
+    positions to output names, every value stays text and nulls become ''.
+    The header line is skipped, not used for names, so files whose header
+    spelling varies still line up."""
+    raw = (spark.read.option("header", "true").option("escape", '"')
+           .option("encoding", encoding).option("multiLine", "true").csv(path))
+    cols = raw.columns
+    return raw.select(*[F.coalesce(F.col(f"`{cols[i]}`"), F.lit("")).alias(name)
+                        for i, name in sorted(fields.items())])

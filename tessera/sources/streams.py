@@ -38,3 +38,28 @@ def folder_stream(spark: SparkSession, folder: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def topic_stream(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
+                 folder: str | None = None, starting_offsets: str = "latest",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """Messages of a topic as a stream of UTF-8 ``value`` text (plus offsets).
+
+    With ``bootstrap_servers`` this reads Kafka (the connector jar must be on
+    the classpath; broker errors are left to the connector's retry policy).
+    With ``folder`` it reads the Parquet topic folders written by the relay's
+    offline topic sink, which carry the same ``key`` and ``value`` columns.
+    """
+    if bootstrap_servers:
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("subscribe", topic).option("startingOffsets", starting_offsets))
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        return reader.load().selectExpr("CAST(key AS STRING) AS key",
+                                        "CAST(value AS STRING) AS value",
+                                        "partition", "offset", "timestamp")
+    if folder is None:
+        raise ValueError("give bootstrap_servers or folder")
+    schema = "key string, value string, batch_id long"
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}")
