@@ -55,6 +55,10 @@ def replace_partitions(
         merged = combine(current.unionByName(incoming))
     else:
         merged = combine(incoming)
+    # rebalance: adaptive execution groups rows by partition value into tasks
+    # of a target size (splitting hot values), so each table partition gets
+    # a few well-sized files instead of one file per task
+    merged = merged.hint("rebalance", *parts)
     if sort_within:
         merged = merged.sortWithinPartitions(*parts, *sort_within)
     with with_dynamic_overwrite(spark):

@@ -4,8 +4,8 @@ daily payload posted to the customer API.
 Inputs are ``shop_orders`` (orderID, customerID, sales, orderDate) and
 ``shop_customers`` (customerID, CustomerName).  Ranking breaks ties by the
 smaller customer ID; the top-k step is a ``TakeOrderedAndProject`` (a bounded
-heap per partition), and the ID list it yields has at most k rows, so it is
-the only side ever broadcast.
+heap per partition), and the ID list it yields has at most k rows, which
+Spark's size check broadcasts to the lookup.
 """
 
 from __future__ import annotations
@@ -47,9 +47,11 @@ def customer_sales_rank(orders: DataFrame) -> DataFrame:
 
 
 def customer_lookup(customers: DataFrame, ids: DataFrame) -> DataFrame:
-    """Customers whose ID is in ``ids`` (a small, bounded list), names as stored."""
-    return customers.join(F.broadcast(ids.select("customerID").distinct()),
-                          "customerID", "left_semi").select("customerID", "CustomerName")
+    """Customers whose ID is in ``ids``, names as stored.  No broadcast hint:
+    a top-k list carries its row bound in the plan, so Spark's size check
+    broadcasts it, while a long list falls back to a shuffle semi-join."""
+    return customers.join(ids.select("customerID").distinct(), "customerID",
+                          "left_semi").select("customerID", "CustomerName")
 
 
 def unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -145,29 +145,52 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
     return df.join(keys, cond, "left_semi")
 
 
+def store_lines(lines: DataFrame, batch_id: str, lines_path: str) -> None:
+    """Keep a batch of sales lines in the line store, partitioned by the
+    Monday of each line's week and by batch id; storing the same batch again
+    replaces its earlier copy."""
+    with with_dynamic_overwrite(lines.sparkSession):
+        (lines.withColumn("week_start", F.date_trunc("week", "trans_dt").cast("date"))
+         .withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "week_start")
+         .write.mode("overwrite")
+         .partitionBy("week_start", "batch_id").parquet(lines_path))
+
+
+def stored_lines(spark: SparkSession, lines_path: str, weeks: DataFrame | None = None
+                 ) -> DataFrame:
+    """Lines of the line store, only those of ``weeks`` (week_start dates)
+    when given; the semi-join prunes the store to those week partitions."""
+    rows = spark.read.parquet(lines_path)
+    if weeks is not None:
+        rows = rows.join(weeks, "week_start", "left_semi")
+    return rows.select(*[f.name for f in schemas.SALES.fields])
+
+
 def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines_path: str,
                      fact_path: str, stock: DataFrame, calendar: DataFrame) -> None:
     """Bring the stored weekly fact (partitioned by yr_num, wk_num) up to date
     with a batch of sales lines.
 
     The batch is first stored in the line store under its own ``batch_id``
-    partition, replacing any earlier copy, so applying a batch twice counts
+    partitions, replacing any earlier copy, so applying a batch twice counts
     it once.  Each (week, store, product) the batch touches is recomputed from
-    all stored lines and snapshots of that key; other rows of the touched
-    weeks are kept as they were, and untouched weeks are not rewritten.
+    the stored lines of its week (only those week partitions are read) and the
+    snapshots of that key; other rows of the touched weeks are kept as they
+    were, and untouched weeks are not rewritten.
     """
-    with with_dynamic_overwrite(spark):
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy("batch_id").parquet(lines_path)
-    all_lines = spark.read.parquet(lines_path).drop("batch_id")
+    store_lines(batch, batch_id, lines_path)
     if not table_exists(spark, fact_path):
+        all_lines = stored_lines(spark, lines_path)
         # no stored fact yet: build it whole from the line store and snapshots
         fresh = retail.weekly_fact_from_inputs(all_lines, stock, calendar)
         with with_dynamic_overwrite(spark):
-            fresh.select(*retail.WEEKLY_COLUMNS).write.mode("overwrite") \
-                .partitionBy(*WEEK).parquet(fact_path)
+            fresh.select(*retail.WEEKLY_COLUMNS).hint("rebalance", *WEEK) \
+                .write.mode("overwrite").partitionBy(*WEEK).parquet(fact_path)
         return
     keys = week_keys(batch, calendar).persist()
+    weeks = batch.select(F.date_trunc("week", "trans_dt").cast("date").alias("week_start")) \
+        .where(F.col("week_start").isNotNull()).distinct()
+    all_lines = stored_lines(spark, lines_path, weeks)
     cal = calendar.select("cal_dt", *WEEK)
     lines_of_keys = _null_safe_semi(
         all_lines.join(cal.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt"),
@@ -182,8 +205,8 @@ def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines
                             [*WEEK, "store_key", "prod_key"]], "left_anti")
     merged = kept.unionByName(fresh.select(*retail.WEEKLY_COLUMNS))
     with with_dynamic_overwrite(spark):
-        merged.select(*retail.WEEKLY_COLUMNS).write.mode("overwrite").partitionBy(*WEEK) \
-            .parquet(fact_path)
+        merged.select(*retail.WEEKLY_COLUMNS).hint("rebalance", *WEEK).write \
+            .mode("overwrite").partitionBy(*WEEK).parquet(fact_path)
     keys.unpersist()
 
 

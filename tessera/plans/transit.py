@@ -56,9 +56,9 @@ def cdc_unwrap(feed: DataFrame) -> DataFrame:
         *[F.col(f"env.payload.after.{c}").alias(c) for c in BUS_COLUMNS])
 
 
-def feed_rejects(feed: DataFrame) -> DataFrame:
-    """Messages without a usable after-image and the first reason that applies:
-    tombstone, unparseable, delete or no_after."""
+def quarantine_rows(feed: DataFrame) -> DataFrame:
+    """Feed messages without a usable after-image, whole, with the first
+    reason that applies: tombstone, unparseable, delete or no_after."""
     p = parse_envelopes(feed)
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
@@ -66,7 +66,12 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
         .when(F.col("env.payload.op") == F.lit("d"), F.lit("delete"))
         .when(F.col("env.payload.after").isNull(), F.lit("no_after"))
     )
-    return p.select("msg_offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return p.select(*feed.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def feed_rejects(feed: DataFrame) -> DataFrame:
+    """Offset and reason of each message without a usable after-image."""
+    return quarantine_rows(feed).select("msg_offset", "reason")
 
 
 def upsert_rows(unwrapped: DataFrame) -> DataFrame:

@@ -32,8 +32,7 @@ def cdc_unwrap_report(spark: SparkSession, root: str) -> DataFrame:
 def feed_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Rejected messages, written to a quarantine table and read back."""
     path = new_work_dir(spark, "bus-quarantine")
-    rejects = transit.feed_rejects(_feed(spark, root))
-    _feed(spark, root).join(rejects, "msg_offset", "inner").write.parquet(path)
+    transit.quarantine_rows(_feed(spark, root)).write.parquet(path)
     return spark.read.parquet(path).select("msg_offset", "reason")
 
 

@@ -50,7 +50,8 @@ def readiness_batch(entries_path: str, readiness_path: str):
                   .withColumn("ready_batch", F.when(F.col("ready"), F.col("ready_batch"))))
         # touched roots are recomputed from all their entries and replaced whole
         with with_dynamic_overwrite(spark):
-            status.write.mode("overwrite").partitionBy("root").parquet(readiness_path)
+            status.hint("rebalance", "root").write.mode("overwrite").partitionBy("root") \
+                .parquet(readiness_path)
     return run
 
 

@@ -49,7 +49,8 @@ def tagged_union(sales: DataFrame, stock: DataFrame) -> DataFrame:
 
 def _store(df: DataFrame, path: str, batch_id: int) -> None:
     with with_dynamic_overwrite(df.sparkSession):
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", WEEK_START)
+         .write.mode("overwrite")
          .partitionBy(WEEK_START, "batch_id").parquet(path))
 
 
@@ -79,7 +80,8 @@ def weekly_fact_batch(lines_path: str, stock_path: str, fact_path: str, calendar
         snaps = stored(stock_path, STOCK_COLUMNS, schemas.INVENTORY)
         fact = retail.weekly_fact_from_inputs(lines, snaps, calendar)
         with with_dynamic_overwrite(spark):
-            fact.write.mode("overwrite").partitionBy("yr_num", "wk_num").parquet(fact_path)
+            fact.hint("rebalance", "yr_num", "wk_num").write.mode("overwrite") \
+                .partitionBy("yr_num", "wk_num").parquet(fact_path)
         weeks.unpersist()
         batch.unpersist()
     return run
