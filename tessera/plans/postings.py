@@ -105,6 +105,16 @@ def dedup_postings(pages: DataFrame) -> DataFrame:
             .select("id", "occurrences", "p.page_no", "p.job", "p.company"))
 
 
+def company_counts(pages: DataFrame) -> DataFrame:
+    """Distinct postings per company and job type, each posting counted once
+    (in the version of its latest fetch)."""
+    r = results(pages).where(F.col("r.id").isNotNull())
+    latest = r.groupBy(F.col("r.id").alias("id")).agg(F.max_by(
+        F.struct(F.col("r.company.name").alias("company"), F.col("r.type").alias("job_type")),
+        F.struct("fetched_at", "page_no", (-F.col("position")).alias("neg_pos"))).alias("p"))
+    return latest.groupBy("p.company", "p.job_type").agg(F.count(F.lit(1)).alias("postings"))
+
+
 def export_postings(flat: DataFrame, path: str, copy_to: str | None = None) -> str:
     """Write the flat postings as one headed CSV (no index column, spaces
     kept) in page and position order, and copy it to ``copy_to``."""
@@ -143,6 +153,10 @@ def dedup_report(spark: SparkSession, root: str) -> DataFrame:
     return dedup_postings(_pages(spark, root))
 
 
+def company_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    return company_counts(_pages(spark, root))
+
+
 # --- SQL statements of the same results --------------------------------------
 
 _RESULTS_CTE = """
@@ -200,3 +214,12 @@ SELECT id, occurrences, page_no, job, company FROM (
   SELECT *, count(*) OVER (PARTITION BY id)::BIGINT AS occurrences,
     row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC, position) AS rn
   FROM ids) WHERE rn = 1"""
+
+COMPANY_COUNTS_SQL = f"""WITH {_RESULTS_CTE},
+ids AS (SELECT (r->>'$.id')::BIGINT AS id, page_no, fetched_at, position,
+          r->>'$.company.name' AS company, r->>'$.type' AS job_type FROM res
+        WHERE r->>'$.id' IS NOT NULL),
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_no DESC,
+                                 position) AS rn FROM ids) WHERE rn = 1)
+SELECT company, job_type, count(*)::BIGINT AS postings FROM latest GROUP BY ALL"""

@@ -334,6 +334,37 @@ def sales_quantiles_approx(txn: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def week_over_week(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales per store and ISO week next to the same store's previous week.
+
+    The previous week is found by an equi-join on week start minus seven
+    days, not by a window, so no store's history has to sit in one task.
+    Changes are null when there is no previous week; the percentage is also
+    null when the previous amount is zero.
+    """
+    starts = calendar.groupBy("yr_num", "wk_num").agg(F.min("cal_dt").alias("week_start"))
+    per_store = (fact.groupBy("yr_num", "wk_num", "store_key")
+                 .agg(F.sum("wk_sales_amt").alias("wk_sales_amt"),
+                      F.sum("wk_sales_qty").alias("wk_sales_qty"))
+                 .join(starts, ["yr_num", "wk_num"], "inner"))
+    prev = per_store.select(
+        F.date_add("week_start", 7).alias("next_week_start"),
+        F.col("store_key").alias("prev_store_key"),
+        F.col("wk_sales_amt").alias("prev_wk_sales_amt"),
+        F.col("wk_sales_qty").alias("prev_wk_sales_qty"))
+    joined = per_store.join(prev, (F.col("week_start") == F.col("next_week_start"))
+                            & F.col("store_key").eqNullSafe(F.col("prev_store_key")), "left")
+    change = F.col("wk_sales_amt") - F.col("prev_wk_sales_amt")
+    return joined.select(
+        "yr_num", "wk_num", "store_key", "week_start", "wk_sales_amt",
+        "prev_wk_sales_amt", change.alias("amt_change"),
+        F.when(F.col("prev_wk_sales_amt") != 0,
+               change.cast(DoubleType()) / F.col("prev_wk_sales_amt").cast(DoubleType()))
+        .alias("amt_change_pct"),
+        "wk_sales_qty", "prev_wk_sales_qty",
+        (F.col("wk_sales_qty") - F.col("prev_wk_sales_qty")).alias("qty_change"))
+
+
 def demand_forecast(fact: DataFrame, calendar: DataFrame, horizon: int = 4,
                     history_weeks: int = 12) -> DataFrame:
     """Forecast weekly sales quantity for the next ``horizon`` weeks per store

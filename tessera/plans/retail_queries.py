@@ -78,6 +78,11 @@ def sales_quantiles_approx_report(spark: SparkSession, root: str) -> DataFrame:
     return retail.sales_quantiles_approx(read_table(spark, root, "retail_txn"))
 
 
+def week_over_week_report(spark: SparkSession, root: str) -> DataFrame:
+    return retail.week_over_week(weekly_fact_report(spark, root),
+                                 read_table(spark, root, "retail_calendar"))
+
+
 def demand_forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return retail.demand_forecast(weekly_fact_report(spark, root),
                                   read_table(spark, root, "retail_calendar"))
@@ -250,3 +255,18 @@ WITH rows AS (
   FROM rows r
 )
 SELECT * FROM flagged WHERE len(reasons) > 0"""
+
+WEEK_OVER_WEEK_SQL = f"""WITH {_WEEKLY_FACT_CTE},
+starts AS (SELECT yr_num, wk_num, min(cal_dt) AS week_start FROM retail_calendar GROUP BY ALL),
+per_store AS (
+  SELECT f.yr_num, f.wk_num, f.store_key, s.week_start,
+    sum(f.wk_sales_amt)::DECIMAL(38,2) AS amt, sum(f.wk_sales_qty)::DECIMAL(38,2) AS qty
+  FROM weekly_fact f JOIN starts s ON f.yr_num = s.yr_num AND f.wk_num = s.wk_num
+  GROUP BY ALL
+)
+SELECT c.yr_num, c.wk_num, c.store_key, c.week_start, c.amt AS wk_sales_amt,
+  p.amt AS prev_wk_sales_amt, (c.amt - p.amt)::DECIMAL(38,2) AS amt_change,
+  CASE WHEN p.amt <> 0 THEN (c.amt - p.amt)::DOUBLE / p.amt::DOUBLE END AS amt_change_pct,
+  c.qty AS wk_sales_qty, p.qty AS prev_wk_sales_qty, (c.qty - p.qty)::DECIMAL(38,2) AS qty_change
+FROM per_store c LEFT JOIN per_store p
+  ON p.week_start + INTERVAL 7 DAY = c.week_start AND c.store_key IS NOT DISTINCT FROM p.store_key"""

@@ -9,6 +9,7 @@ CASES = [
     (p.flatten_report, p.FLATTEN_SQL),
     (p.locations_report, p.LOCATIONS_SQL),
     (p.dedup_report, p.DEDUP_SQL),
+    (p.company_counts_report, p.COMPANY_COUNTS_SQL),
 ]
 
 
