@@ -62,11 +62,19 @@ def stock_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rows with bad keys into a table, pass the other rows on to
+    clean tables unchanged, and return the quarantine table."""
+    from tessera.session import new_work_dir
+
+    work = new_work_dir(spark, "retail-keys")
     txn, stock, cal = _inputs(spark, root)
-    quarantine, _, _ = retail.key_validation(
+    quarantine, clean_txn, clean_stock = retail.key_validation(
         txn, stock, cal, read_table(spark, root, "retail_store"),
         read_table(spark, root, "retail_product"))
-    return quarantine
+    quarantine.write.parquet(f"{work}/quarantine")
+    clean_txn.write.parquet(f"{work}/clean_txn")
+    clean_stock.write.parquet(f"{work}/clean_stock")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def distinct_products_approx_report(spark: SparkSession, root: str) -> DataFrame:

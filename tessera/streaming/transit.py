@@ -86,6 +86,28 @@ def start_route_speed(feed: DataFrame, records_path: str, rejects_path: str,
     return writer.start()
 
 
+def start_vehicle_history(feed: DataFrame, table_path: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Append every reported vehicle state once to a history table.
+
+    Messages whose value text is byte-identical (replays) are dropped by the
+    streaming deduplication on the text's SHA-256, whose state lives in the
+    checkpoint; the first copy in offset order is kept.  The Parquet file
+    sink's commit log makes the append exactly-once across restarts.
+    """
+    keyed = (feed.where(F.col("value").isNotNull())
+             .withColumn("value_key", F.sha2(F.col("value"), 256))
+             .dropDuplicates(["value_key"]))
+    rows = transit.cdc_unwrap(keyed).select(
+        "msg_offset", "op", "record_id", "id", "routeId", "event_time", "lat", "lon", "kph")
+    writer = (rows.writeStream.queryName("bus_vehicle_history").format("parquet")
+              .option("path", table_path).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def route_speed_windows(spark: SparkSession, records_path: str,
                         window_millis: int = 600_000) -> DataFrame:
     """Ten-minute windows per route over the current record state.  Windows

@@ -186,3 +186,19 @@ def test_schema_inference_lists_leaves(spark, small):
     assert fields["payload.after.lat"] == "double"
     assert fields["payload.op"] == "string"
     assert "payload.after" not in fields
+
+
+def test_history_stream_keeps_first_copy_across_batches(spark, scratch):
+    values = [envelope("c", report(i, i % 4, 1, 1000 + i)) for i in range(30)]
+    values += values[5:15]              # replays arriving in a later batch
+    values += [envelope("u", report(3, 3, 1, 5000)), None]
+    _write_batches(spark, f"{scratch}/src", values, [30, 12])
+    schema = feed(spark, values).schema
+    for _ in range(2):                  # a restart adds nothing
+        transit_stream.start_vehicle_history(
+            folder_stream(spark, f"{scratch}/src", schema, 1), f"{scratch}/history",
+            f"{scratch}/ck", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/history")
+    want = transit.vehicle_history(feed(spark, values))
+    assert canon_rows(got.collect()) == canon_rows(want.collect())
+    assert got.count() == 31
