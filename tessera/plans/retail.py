@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType
 
-from tessera.functions import flag_is_one, zero_if_null
+from tessera.functions import flag_is_one
 
 MONEY = DecimalType(38, 2)
 MEAN6 = DecimalType(38, 6)
@@ -54,26 +54,62 @@ DAILY_FACT_COLUMNS = [
 ]
 
 
-def _mean6(c: str) -> Column:
-    # Spark averages decimal(38,2) as decimal(38,6), rounding half up.
-    return F.avg(c).cast(MEAN6)
+# Money and quantities are decimal(38,2), daily means carry 6 places.  The
+# aggregations add them as whole hundredths and millionths in 64-bit integers,
+# which is exact and avoids arbitrary-precision arithmetic for every line;
+# values become decimals again once per group, with Spark's half-up rounding.
+# Magnitudes up to 9.2e16 (hundredths) fit; beyond that the cast fails rather
+# than wraps under ANSI mode.
+
+def _hundredths(c: str) -> Column:
+    return (F.col(c) * F.lit(100)).cast(LongType())
+
+
+def _millionths(c: Column) -> Column:
+    return (c * F.lit(1_000_000)).cast(LongType())
+
+
+def _from_units(c: Column, per_unit: int, dtype: DecimalType) -> Column:
+    """Whole units back to a decimal; exact, since the scale fits."""
+    return (c.cast("decimal(38,0)") / F.lit(per_unit)).cast(dtype)
+
+
+def _mean(total: Column, count: Column, per_unit: int, dtype: DecimalType) -> Column:
+    """total / (count * per_unit) rounded half up to the scale of ``dtype``
+    (6 or more); null when count is 0.  Spark's decimal division keeps the
+    numerator's scale, at least 6, so one rounding happens, at that scale."""
+    numerator = total.cast(f"decimal(38,{dtype.scale if dtype.scale > 6 else 0})")
+    return F.try_divide(numerator, (count * F.lit(per_unit)).cast("decimal(20,0)")).cast(dtype)
+
+
+SALES_UNITS = {"sales_qty": "qty_h", "sales_amt": "amt_h", "sales_cost": "cost_h",
+               "sales_mgrn": "mgrn_h", "ship_cost": "ship_h"}
+
+
+def daily_sales_units(txn: DataFrame) -> DataFrame:
+    """Per date, store and product (null keys are groups of their own): sums
+    of the lines in hundredths, and the sums and counts behind the means."""
+    return txn.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
+        *[F.sum(_hundredths(c)).alias(u) for c, u in SALES_UNITS.items()],
+        F.sum(_hundredths("sales_price")).alias("price_h"),
+        F.count("sales_price").alias("price_n"),
+        F.sum(_hundredths("discount")).alias("disc_h"),
+        F.count("discount").alias("disc_n"),
+    )
 
 
 def daily_sales(txn: DataFrame) -> DataFrame:
     """Sales lines summed per date, store and product (null keys form their
-    own groups); prices and discounts are unweighted means of the lines."""
-    return (
-        txn.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key")
-        .agg(
-            F.sum("sales_qty").alias("sales_qty"),
-            _mean6("sales_price").alias("sales_price"),
-            F.sum("sales_amt").alias("sales_amt"),
-            _mean6("discount").alias("discount"),
-            F.sum("sales_cost").alias("sales_cost"),
-            F.sum("sales_mgrn").alias("sales_mgrn"),
-            F.sum("ship_cost").alias("ship_cost"),
-        )
-    )
+    own groups); prices and discounts are unweighted means of the lines,
+    rounded half up to 6 places."""
+    u = daily_sales_units(txn)
+    sums = {c: _from_units(F.col(h), 100, MONEY).alias(c) for c, h in SALES_UNITS.items()}
+    return u.select(
+        "cal_dt", "store_key", "prod_key", sums["sales_qty"],
+        _mean(F.col("price_h"), F.col("price_n"), 100, MEAN6).alias("sales_price"),
+        sums["sales_amt"],
+        _mean(F.col("disc_h"), F.col("disc_n"), 100, MEAN6).alias("discount"),
+        sums["sales_cost"], sums["sales_mgrn"], sums["ship_cost"])
 
 
 def stock_snapshots(stock: DataFrame) -> DataFrame:
@@ -87,35 +123,50 @@ def stock_snapshots(stock: DataFrame) -> DataFrame:
     )
 
 
-def daily_fact(txn: DataFrame, stock: DataFrame) -> DataFrame:
-    """Daily sales joined in full to inventory snapshots, zero-filled, flagged."""
-    sales = daily_sales(txn).drop("ship_cost")
-    joined = sales.join(stock_snapshots(stock), DAILY_KEYS, "full")
+def daily_fact_units(txn: DataFrame, stock: DataFrame) -> DataFrame:
+    """The daily fact in whole units: money and quantities in hundredths,
+    mean price and discount in millionths, gaps zero-filled, flags set."""
+    sales = daily_sales_units(txn).select(
+        *DAILY_KEYS, "qty_h", "amt_h", "cost_h", "mgrn_h",
+        _millionths(_mean(F.col("price_h"), F.col("price_n"), 100, MEAN6)).alias("price_u"),
+        _millionths(_mean(F.col("disc_h"), F.col("disc_n"), 100, MEAN6)).alias("disc_u"))
+    snaps = stock.select(
+        *DAILY_KEYS, _hundredths("inventory_on_hand_qty").alias("on_hand_h"),
+        _hundredths("inventory_on_order_qty").alias("on_order_h"),
+        flag_is_one("out_of_stock_flg").alias("out_of_stock_flg"))
+    joined = sales.join(snaps, DAILY_KEYS, "full")
+    zero = F.lit(0).cast(LongType())
     out_of_stock = F.coalesce(F.col("out_of_stock_flg"), F.lit(False))
-    on_hand = zero_if_null("stock_on_hand_qty")
-    sold = zero_if_null("sales_qty")
+    on_hand = F.coalesce(F.col("on_hand_h"), zero)
+    sold = F.coalesce(F.col("qty_h"), zero)
     return joined.select(
-        "cal_dt", "store_key", "prod_key",
-        sold.alias("sales_qty"),
-        zero_if_null("sales_price", MEAN6).alias("sales_price"),
-        zero_if_null("sales_amt").alias("sales_amt"),
-        zero_if_null("discount", MEAN6).alias("discount"),
-        zero_if_null("sales_cost").alias("sales_cost"),
-        zero_if_null("sales_mgrn").alias("sales_mgrn"),
-        on_hand.alias("stock_on_hand_qty"),
-        zero_if_null("ordered_stock_qty").alias("ordered_stock_qty"),
-        out_of_stock.alias("out_of_stock_flg"),
-        (~out_of_stock).alias("in_stock_flg"),
-        (on_hand < sold).alias("low_stock_flg"),
-    )
+        *DAILY_KEYS, sold.alias("qty_h"),
+        *[F.coalesce(F.col(c), zero).alias(c)
+          for c in ("price_u", "amt_h", "disc_u", "cost_h", "mgrn_h")],
+        on_hand.alias("on_hand_h"), F.coalesce(F.col("on_order_h"), zero).alias("on_order_h"),
+        out_of_stock.alias("out_of_stock_flg"), (~out_of_stock).alias("in_stock_flg"),
+        (on_hand < sold).alias("low_stock_flg"))
 
 
-def _sum_when(cond: Column, value: Column) -> Column:
-    return F.sum(F.when(cond, value).otherwise(F.lit(0).cast(MONEY))).cast(MONEY)
-
-
-def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) -> DataFrame:
-    """Sixteen weekly measures per ISO year, week, store and product.
+def daily_fact(txn: DataFrame, stock: DataFrame) -> DataFrame:
+    """Daily sales joined in full to inventory snapshots, zero-filled, flagged."""
+    u = daily_fact_units(txn, stock)
+    return u.select(
+        *DAILY_KEYS,
+        _from_units(F.col("qty_h"), 100, MONEY).alias("sales_qty"),
+        _from_units(F.col("price_u"), 1_000_000, MEAN6).alias("sales_price"),
+        _from_units(F.col("amt_h"), 100, MONEY).alias("sales_amt"),
+        _from_units(F.col("disc_u"), 1_000_000, MEAN6).alias("discount"),
+        _from_units(F.col("cost_h"), 100, MONEY).alias("sales_cost"),
+        _from_units(F.col("mgrn_h"), 100, MONEY).alias("sales_mgrn"),
+        _from_units(F.col("on_hand_h"), 100, MONEY).alias("stock_on_hand_qty"),
+        _from_units(F.col("on_order_h"), 100, MONEY).alias("ordered_stock_qty"),
+        "out_of_stock_flg", "in_stock_flg", "low_stock_flg")
+
+
+def weekly_fact(daily_units: DataFrame, calendar: DataFrame, closing_day: int = 6) -> DataFrame:
+    """Sixteen weekly measures per ISO year, week, store and product, from
+    the daily fact in whole units (``daily_fact_units``).
 
     Daily rows whose date is not in the calendar are dropped.  All measures
     come from one aggregation, so Spark plans one partial and one final pass.
@@ -124,33 +175,46 @@ def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) ->
     closing = F.col("day_of_wk_num") == F.lit(closing_day)
     low = F.col("low_stock_flg")
     out = F.col("out_of_stock_flg")
+    zero = F.lit(0).cast(LongType())
+
+    def sum_when(cond: Column, value: Column) -> Column:
+        return F.sum(F.when(cond, value).otherwise(zero))
+
     weekly = (
-        daily.join(cal, "cal_dt", "inner")
+        daily_units.join(cal, "cal_dt", "inner")
         .groupBy(*WEEK_KEYS)
         .agg(
-            F.sum("sales_qty").alias("wk_sales_qty"),
-            F.sum("sales_amt").alias("wk_sales_amt"),
-            F.avg("sales_price").cast(MEAN10).alias("avg_sales_price"),
-            _sum_when(closing, F.col("stock_on_hand_qty")).alias("eop_stock_on_hand_qty"),
-            _sum_when(closing, F.col("ordered_stock_qty")).alias("eop_ordered_stock_qty"),
-            F.sum("sales_cost").alias("wk_sales_cost"),
-            _sum_when(low, F.col("sales_amt") - F.col("stock_on_hand_qty"))
-            .alias("potential_low_stock_impact"),
-            _sum_when(out, F.col("sales_amt")).alias("no_stock_impact"),
+            F.sum("qty_h").alias("qty_h"), F.sum("amt_h").alias("amt_h"),
+            F.sum("price_u").alias("price_u"), F.count(F.lit(1)).alias("days"),
+            sum_when(closing, F.col("on_hand_h")).alias("eop_h"),
+            sum_when(closing, F.col("on_order_h")).alias("eop_order_h"),
+            F.sum("cost_h").alias("cost_h"),
+            sum_when(low, F.col("amt_h") - F.col("on_hand_h")).alias("pls_h"),
+            sum_when(out, F.col("amt_h")).alias("nsi_h"),
             F.count_if(low).alias("low_stock_times"),
             F.count_if(out).alias("out_of_stock_times"),
-            F.sum("discount").cast(MEAN6).alias("wk_discount"),
-            F.sum("sales_mgrn").alias("wk_sales_mgrn"),
+            F.sum("disc_u").alias("disc_u"), F.sum("mgrn_h").alias("mgrn_h"),
             F.count_if(F.col("in_stock_flg")).alias("in_stock_times"),
         )
     )
+    money = {name: _from_units(F.col(h), 100, MONEY).alias(name) for name, h in (
+        ("wk_sales_qty", "qty_h"), ("wk_sales_amt", "amt_h"), ("eop_stock_on_hand_qty", "eop_h"),
+        ("eop_ordered_stock_qty", "eop_order_h"), ("wk_sales_cost", "cost_h"),
+        ("potential_low_stock_impact", "pls_h"), ("no_stock_impact", "nsi_h"),
+        ("wk_sales_mgrn", "mgrn_h"))}
     return weekly.select(
-        *WEEKLY_COLUMNS[:17],
+        *WEEK_KEYS, money["wk_sales_qty"], money["wk_sales_amt"],
+        _mean(F.col("price_u"), F.col("days"), 1_000_000, MEAN10).alias("avg_sales_price"),
+        money["eop_stock_on_hand_qty"], money["eop_ordered_stock_qty"], money["wk_sales_cost"],
+        money["potential_low_stock_impact"], money["no_stock_impact"],
+        "low_stock_times", "out_of_stock_times",
+        _from_units(F.col("disc_u"), 1_000_000, MEAN6).alias("wk_discount"),
+        money["wk_sales_mgrn"], "in_stock_times",
         (F.lit(1.0) - F.col("out_of_stock_times").cast(DoubleType()) / F.lit(7.0))
         .alias("in_stock_percentage"),
         (F.col("out_of_stock_times") + F.col("low_stock_times"))
         .cast(LongType()).alias("low_stock_impact"),
-        F.try_divide(F.col("eop_stock_on_hand_qty"), F.col("wk_sales_qty"))
+        F.try_divide(F.col("eop_h").cast("decimal(38,0)"), F.col("qty_h").cast("decimal(38,0)"))
         .cast(MEAN6).alias("weeks_to_supply"),
     )
 
@@ -164,7 +228,7 @@ def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def weekly_fact_from_inputs(
     txn: DataFrame, stock: DataFrame, calendar: DataFrame, closing_day: int = 6
 ) -> DataFrame:
-    return weekly_fact(daily_fact(txn, stock), calendar, closing_day)
+    return weekly_fact(daily_fact_units(txn, stock), calendar, closing_day)
 
 
 def as_of_inputs(
