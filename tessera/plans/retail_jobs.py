@@ -15,7 +15,7 @@ from tessera import schemas
 from tessera.operators.upsert import table_exists
 from tessera.plans import retail
 from tessera.session import with_dynamic_overwrite
-from tessera.sinks.catalog import register_table
+from tessera.sinks.catalog import ensure_database, register_table
 from tessera.sinks.files import EXACT_CSV, write_csv_folder, write_single_csv
 
 EXPORT_NAMES = ["calendar", "inventory", "product", "sales", "store"]
@@ -73,7 +73,7 @@ def bulk_load(spark: SparkSession, staged: dict[str, str], database: str,
     """Create the database if absent, drop and recreate each table with its
     declared types, and load every data row of its staged CSV (header
     skipped).  Returns the rows each table holds after the load."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    ensure_database(spark, database)
     counts = []
     for name, path in staged.items():
         schema = schemas.RETAIL_INPUTS[name]
