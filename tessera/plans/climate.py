@@ -34,6 +34,11 @@ KEPT_FIELDS = {"lon": "lon", "lat": "lat", "station_name": "station_name",
                "month": "month", "day": "day", "max_temp": "max_temp",
                "min_temp": "min_temp", "mean_temp": "mean_temp"}
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Positions (0-based) of the kept fields in a daily climate CSV file, as the
+# archive lays them out: longitude, latitude, station name, climate id, date,
+# year, month, day, then max, min and mean temperature.
+CSV_FIELDS = {0: "lon", 1: "lat", 2: "station_name", 3: "climateid", 4: "date", 5: "year",
+              6: "month", 7: "day", 9: "max_temp", 11: "min_temp", 13: "mean_temp"}
 
 
 def year_rows(rows: DataFrame, year: str) -> DataFrame:
@@ -56,6 +61,21 @@ def keyed_load(spark: SparkSession, rows: DataFrame, table_path: str, year: str,
                  ["year", "date"], order, ["year"], sort_within=["date"])
 
 
+def keyed_load_from_csv(spark: SparkSession, csv_path: str, table_path: str, year: str,
+                        load_seq: str | None = None) -> None:
+    """The keyed load straight from daily climate CSV files: fields are taken
+    by position (the header is skipped), kept as text, nulls made ''."""
+    from tessera.sources.csv_files import ordinal_csv_scan
+
+    rows = ordinal_csv_scan(spark, csv_path, CSV_FIELDS)
+    seq = load_seq or f"{time.time_ns():020d}"
+    incoming = rows.where(F.col("year").contains(year)).select(
+        *KEYED_COLUMNS, F.lit(seq).alias("_load_seq"))
+    order = ["_load_seq", *[c for c in KEYED_COLUMNS if c not in ("year", "date")]]
+    merge_latest(spark, incoming, table_path, ["year", "date"], order, ["year"],
+                 sort_within=["date"])
+
+
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed table with every column as text (no partition type guessing)."""
     return spark.read.schema(KEYED_SCHEMA).parquet(table_path).select(*KEYED_COLUMNS)

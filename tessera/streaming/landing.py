@@ -13,6 +13,8 @@ batch therefore reproduces exactly the same signals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,10 @@ def _first_arrival(df: DataFrame, batch_id: int) -> DataFrame:
         .withColumn("_arrival", -F.col("batch_id"))
 
 
-def readiness_batch(entries_path: str, readiness_path: str):
+def readiness_batch(entries_path: str, readiness_path: str,
+                    on_ready: Callable[[DataFrame, int], None] | None = None):
+    """Batch function of the readiness stream.  ``on_ready`` (optional) is
+    called with the (root, run_date) rows that became ready in this batch."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         entries = _first_arrival(landing.snapshot_entries(batch), batch_id)
@@ -52,13 +57,19 @@ def readiness_batch(entries_path: str, readiness_path: str):
         with with_dynamic_overwrite(spark):
             status.hint("rebalance", "root").write.mode("overwrite").partitionBy("root") \
                 .parquet(readiness_path)
+        if on_ready is not None:
+            ready_now = spark.read.parquet(readiness_path).where(
+                F.col("ready") & (F.col("ready_batch") == batch_id)).select("root", "run_date")
+            on_ready(ready_now, batch_id)
     return run
 
 
 def start_readiness(listing: DataFrame, entries_path: str, readiness_path: str,
-                    checkpoint: str, available_now: bool = False) -> StreamingQuery:
+                    checkpoint: str, available_now: bool = False,
+                    on_ready: Callable[[DataFrame, int], None] | None = None
+                    ) -> StreamingQuery:
     writer = (listing.writeStream.queryName("snapshot_readiness")
-              .foreachBatch(readiness_batch(entries_path, readiness_path))
+              .foreachBatch(readiness_batch(entries_path, readiness_path, on_ready))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -94,3 +94,21 @@ def test_download_requests_and_fetch(spark, scratch):
     got = {r.climate_id: (r.status, r.content) for r in
            fetch_urls(climate.download_requests(data, template)).collect()}
     assert got == {"A": (200, bytearray(b"x\n1\n")), "B": (404, None)}
+
+
+def test_keyed_load_from_csv_by_position(spark, scratch):
+    os.makedirs(f"{scratch}/csv")
+    # A made-up daily file: 14 fields, the kept ones picked by position.
+    header = "Lon,Lat,Station,ClimateID,Date,Year,Month,Day,Q,Max,MaxF,Min,MinF,Mean"
+    lines = ['-79.40,43.60,"NORTH, RIDGE",61X0H07,2021-03-01,2021,03,01,,5.0,,-1.0,,2.0',
+             "-79.40,43.60,NORTH RIDGE,61X0H07,2021-03-02, 2021,03,02,,,M,,M,",
+             "-79.40,43.60,NORTH RIDGE,61X0H07,2020-03-02,2020,03,02,,1,,1,,1"]
+    with open(f"{scratch}/csv/d.csv", "w") as fh:
+        fh.write(header + "\n" + "\n".join(lines) + "\n")
+    climate.keyed_load_from_csv(spark, f"{scratch}/csv", f"{scratch}/keyed", "2021")
+    got = {(r.year, r.date): r for r in climate.read_keyed(spark, f"{scratch}/keyed").collect()}
+    assert sorted(got) == [(" 2021", "2021-03-02"), ("2021", "2021-03-01")]
+    first = got[("2021", "2021-03-01")]
+    assert (first.station_name, first.max_temp, first.min_temp, first.mean_temp) == \
+        ("NORTH, RIDGE", "5.0", "-1.0", "2.0")
+    assert got[(" 2021", "2021-03-02")].max_temp == ""

@@ -152,13 +152,20 @@ def test_readiness_stream_equals_batch_check(spark, scratch, medium):
     _stage(spark, landed, f"{scratch}/src", 4)
     stream = folder_stream(spark, f"{scratch}/src", landed.schema, 1).select(
         "path", "modificationTime", "length")
+    signalled = []
+
+    def on_ready(rows, batch_id):
+        signalled.extend((r.root, r.run_date, batch_id) for r in rows.collect())
+
     landing_stream.start_readiness(stream, f"{scratch}/entries", f"{scratch}/ready",
-                                   f"{scratch}/ck", available_now=True).awaitTermination()
+                                   f"{scratch}/ck", available_now=True,
+                                   on_ready=on_ready).awaitTermination()
     got = spark.read.parquet(f"{scratch}/ready").select("root", "run_date", "ready", "missing")
     got_rows = canon_rows(got.collect())
     assert got_rows == canon_rows(landing.readiness_check(landed).collect())
     signals = landing_stream.ready_signals(spark, f"{scratch}/ready").collect()
     assert signals and all(0 <= r.batch_id < 4 for r in signals)
+    assert sorted(signalled) == sorted((r.root, r.run_date, r.batch_id) for r in signals)
     # a replayed batch leaves the same state
     batch = spark.read.parquet(f"{scratch}/src/b=001").select("path", "modificationTime", "length")
     landing_stream.readiness_batch(f"{scratch}/entries", f"{scratch}/ready")(batch, 1)
