@@ -17,9 +17,11 @@ as the retail team defined them, including their quirks:
 * ``weeks_to_supply`` is null when nothing sold in the week.
 
 Plan shape: one partial aggregation per day (map-side combine keeps a hot
-store cheap), one sort-merge full outer join on the daily key, a calendar join
-that Spark broadcasts when the calendar is under the size threshold, and one
-weekly aggregation holding all sixteen measures.
+store cheap); the full join of daily sales (one row per key) and snapshots
+(keys may repeat) built from a left join and a join of unique keys, so that a
+heavily repeated snapshot key can be split across tasks; a calendar join that
+Spark broadcasts when the calendar is under the size threshold; and one weekly
+aggregation holding all sixteen measures.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType
 
 from tessera.functions import flag_is_one
+from tessera.operators.joins import full_outer_join_unique
 
 MONEY = DecimalType(38, 2)
 MEAN6 = DecimalType(38, 6)
@@ -134,7 +137,7 @@ def daily_fact_units(txn: DataFrame, stock: DataFrame) -> DataFrame:
         *DAILY_KEYS, _hundredths("inventory_on_hand_qty").alias("on_hand_h"),
         _hundredths("inventory_on_order_qty").alias("on_order_h"),
         flag_is_one("out_of_stock_flg").alias("out_of_stock_flg"))
-    joined = sales.join(snaps, DAILY_KEYS, "full")
+    joined = full_outer_join_unique(snaps, sales, DAILY_KEYS)
     zero = F.lit(0).cast(LongType())
     out_of_stock = F.coalesce(F.col("out_of_stock_flg"), F.lit(False))
     on_hand = F.coalesce(F.col("on_hand_h"), zero)
