@@ -45,3 +45,18 @@ def test_url_decoding_keeps_literal_percent(spark):
     df = spark.createDataFrame([("a+b%2Bc%252F+50%",), ("%E2%82%AC",)], "k string")
     got = [r.d for r in df.select(url_decode_plus("k").alias("d")).collect()]
     assert got == ["a b+c%2F 50%", "€"]
+
+
+def test_full_join_with_unique_side_matches_plain_full_join(spark):
+    from helpers import canon_rows
+    from tessera.operators.joins import full_outer_join_unique
+    # one key repeated many times on the repeating side, plus null keys
+    many = spark.createDataFrame(
+        [(1, "x", i) for i in range(300)] + [(2, "y", 1), (None, "z", 2), (5, None, 3)],
+        "k int, j string, v int")
+    unique = spark.createDataFrame([(1, "x", 10.0), (3, "q", 30.0), (None, "z", 40.0)],
+                                   "k int, j string, w double")
+    got = full_outer_join_unique(many, unique, ["k", "j"])
+    want = many.join(unique, ["k", "j"], "full").select(*got.columns)
+    assert canon_rows(got.collect()) == canon_rows(want.collect())
+    assert got.count() == 305
