@@ -437,10 +437,11 @@ def demand_forecast(fact: DataFrame, calendar: DataFrame, horizon: int = 4,
     """Forecast weekly sales quantity for the next ``horizon`` weeks per store
     and product.
 
-    Each series is fitted with a least-squares line over its last
-    ``history_weeks`` weeks (Spark's ``regr_slope`` / ``regr_intercept``
-    aggregates, so no group is ever collected); a series with a single point
-    forecasts its level.  Forecasts below zero are clipped to zero.
+    Each series is fitted with a least-squares line over its most recent
+    ``history_weeks`` weeks (fewer when the series is younger); a week without
+    a fact row counts as zero demand.  The fit uses closed-form sums
+    computed by one aggregation per series, so no series is ever collected.
+    Forecasts below zero are clipped to zero.
     """
     week_start = calendar.groupBy("yr_num", "wk_num").agg(F.min("cal_dt").alias("week_start"))
     series = (
@@ -449,24 +450,32 @@ def demand_forecast(fact: DataFrame, calendar: DataFrame, horizon: int = 4,
                 F.col("wk_sales_qty").cast(DoubleType()).alias("qty"),
                 F.floor(F.unix_date("week_start") / F.lit(7)).alias("t"))
     )
-    last = series.groupBy("store_key", "prod_key").agg(F.max("t").alias("t_last"),
-                                                       F.max("week_start").alias("last_week"))
-    recent = series.join(last, ["store_key", "prod_key"], "inner").where(
-        F.col("t") > F.col("t_last") - F.lit(history_weeks))
-    fit = recent.groupBy("store_key", "prod_key", "t_last", "last_week").agg(
-        F.regr_slope("qty", "t").alias("slope"),
-        F.regr_intercept("qty", "t").alias("intercept"),
-        F.avg("qty").alias("level"),
-        F.count(F.lit(1)).alias("history_points"),
-    )
+    span = series.groupBy("store_key", "prod_key").agg(
+        F.max("t").alias("t_last"), F.min("t").alias("t_first"),
+        F.max("week_start").alias("last_week"))
+    span = span.withColumn("t_lo", F.greatest("t_first", F.col("t_last") - (history_weeks - 1)))
+    recent = (series.join(span, ["store_key", "prod_key"], "inner")
+              .where(F.col("t") >= F.col("t_lo"))
+              .withColumn("x", (F.col("t") - F.col("t_lo")).cast(DoubleType())))
+    sums = recent.groupBy("store_key", "prod_key", "t_last", "t_lo", "last_week").agg(
+        F.sum("qty").alias("sy"), F.sum(F.col("x") * F.col("qty")).alias("sxy"),
+        F.count(F.lit(1)).alias("weeks_with_rows"))
+    n = (F.col("t_last") - F.col("t_lo") + 1).cast(DoubleType())
+    sx = n * (n - 1) / 2            # sum of x over 0..n-1, missing weeks included
+    sxx = (n - 1) * n * (2 * n - 1) / 6
+    denom = n * sxx - sx * sx
+    slope = F.when(denom > 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(0.0)
+    fit = sums.select("*", n.alias("n"), slope.alias("slope"))
+    fit = fit.withColumn("intercept",
+                         (F.col("sy") - F.col("slope") * (F.col("n") * (F.col("n") - 1) / 2))
+                         / F.col("n"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     out = fit.select("*", steps.alias("weeks_ahead"))
-    t_next = F.col("t_last") + F.col("weeks_ahead")
-    trend = F.col("intercept") + F.col("slope") * t_next
-    raw = F.when(F.col("slope").isNull(), F.col("level")).otherwise(trend)
+    x_next = F.col("n") - 1 + F.col("weeks_ahead")
     return out.select(
         "store_key", "prod_key", "weeks_ahead",
         F.date_add("last_week", F.col("weeks_ahead") * 7).alias("week_start"),
-        F.greatest(raw, F.lit(0.0)).alias("forecast_qty"),
-        "history_points",
+        F.greatest(F.col("intercept") + F.col("slope") * x_next, F.lit(0.0))
+        .alias("forecast_qty"),
+        F.col("n").cast(LongType()).alias("history_weeks"), "weeks_with_rows",
     )

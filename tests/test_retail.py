@@ -144,6 +144,19 @@ def test_demand_forecast_follows_a_line(spark):
     assert out[1] == pytest.approx(26.0) and out[2] == pytest.approx(28.0)
 
 
+def test_demand_forecast_counts_missing_weeks_as_zero(spark):
+    cal = _calendar(spark, "2001-01-01", 7 * 4)
+    # sales of 8, nothing, 8 and 4 in four consecutive weeks; week 1 has no row
+    rows = [(w, 1, 1, _d("2001-01-01") + dt.timedelta(days=7 * w), 1, _money(q), *[_money(1)] * 6)
+            for w, q in ((0, 8), (2, 8), (3, 4))]
+    fact = retail.weekly_fact_from_inputs(spark.createDataFrame(rows, schemas.SALES),
+                                          spark.createDataFrame([], schemas.INVENTORY), cal)
+    got = retail.demand_forecast(fact, cal, 1).first()
+    # points (0, 8), (1, 0), (2, 8), (3, 4): slope -0.4, intercept 5.6, next x = 4
+    assert got.history_weeks == 4 and got.weeks_with_rows == 3
+    assert got.forecast_qty == pytest.approx(5.6 - 0.4 * 4)
+
+
 def test_plan_pushes_as_of_filter_and_stays_in_jvm(spark, small):
     df = rq.weekly_fact_as_of_report(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
