@@ -12,7 +12,7 @@ one vehicle, so deletes remove nothing from the latest-state views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -148,6 +148,37 @@ def records_latest_by_arrival(unwrapped: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["record_id"], ["msg_offset"], ["msg_offset", *BUS_COLUMNS])
 
 
+def report_gaps(unwrapped: DataFrame) -> DataFrame:
+    """Per report, the milliseconds since the previous report on the same
+    route and direction (ordered by event time, then record id); null for a
+    route's first report.  Each record counts once, in its last version.
+
+    The ordering window runs per route, direction and UTC day, so a busy
+    route is spread over its days instead of one task.  The first report of
+    a day takes its predecessor from a per-day table of last reports (one row
+    per route, direction and day), carried forward over days without reports.
+    """
+    records = records_latest_by_arrival(unwrapped).where(
+        F.col("routeId").isNotNull() & F.col("directionId").isNotNull()
+        & F.col("event_time").isNotNull())
+    day = F.floor(F.col("event_time") / F.lit(86_400_000)).cast("long")
+    rows = records.select("record_id", "id", "routeId", "directionId", "event_time",
+                          day.alias("day"))
+    line = ["routeId", "directionId"]
+    within = Window.partitionBy(*line, "day").orderBy("event_time", "record_id")
+    prev_in_day = F.lag("event_time").over(within)
+    last_of_day = rows.groupBy(*line, "day").agg(F.max("event_time").alias("last_time"))
+    carried = last_of_day.select(
+        *line, "day",
+        F.max("last_time").over(Window.partitionBy(*line).orderBy("day")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+        .alias("before_day"))
+    out = rows.withColumn("prev_in_day", prev_in_day).join(carried, [*line, "day"], "left")
+    previous = F.coalesce(F.col("prev_in_day"), F.col("before_day"))
+    return out.select("routeId", "directionId", "record_id", "id", "event_time",
+                      (F.col("event_time") - previous).alias("gap_ms"))
+
+
 def sample_message(feed: DataFrame) -> DataFrame:
     """The create message with the smallest offset whose value parses."""
     p = parse_envelopes(feed).where(F.col("parsed") & (F.col("env.payload.op") == "c"))

@@ -56,6 +56,10 @@ def active_vehicles_approx_report(spark: SparkSession, root: str) -> DataFrame:
     return transit.active_vehicles_approx(transit.cdc_unwrap(_feed(spark, root)))
 
 
+def report_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+    return transit.report_gaps(transit.cdc_unwrap(_feed(spark, root)))
+
+
 def convoy_groups_report(spark: SparkSession, root: str) -> DataFrame:
     return transit.convoy_groups(spark, latest_per_key_report(spark, root))
 
@@ -198,3 +202,16 @@ records AS (
 SELECT "routeId", make_timestamp((event_time - event_time % 600000) * 1000) AS window_start,
   count(*)::BIGINT AS reports, avg(kph)::DOUBLE AS avg_kph
 FROM records GROUP BY ALL"""
+
+REPORT_GAPS_SQL = f"""WITH {_UNWRAP_CTE},
+records AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY msg_offset DESC) AS rn
+    FROM unwrapped WHERE op IN ('c', 'r', 'u') AND record_id IS NOT NULL
+  ) WHERE rn = 1 AND "routeId" IS NOT NULL AND "directionId" IS NOT NULL
+    AND event_time IS NOT NULL
+)
+SELECT "routeId", "directionId", record_id, id, event_time,
+  event_time - lag(event_time) OVER (PARTITION BY "routeId", "directionId"
+                                     ORDER BY event_time, record_id) AS gap_ms
+FROM records"""

@@ -22,6 +22,7 @@ CASES = [
     (tq.position_upsert_stream_report, tq.LATEST_PER_KEY_SQL),
     (tq.current_positions_report, tq.CURRENT_POSITIONS_SQL),
     (tq.route_speed_windows_report, tq.ROUTE_SPEED_WINDOWS_SQL),
+    (tq.report_gaps_report, tq.REPORT_GAPS_SQL),
 ]
 
 
@@ -202,3 +203,15 @@ def test_history_stream_keeps_first_copy_across_batches(spark, scratch):
     want = transit.vehicle_history(feed(spark, values))
     assert canon_rows(got.collect()) == canon_rows(want.collect())
     assert got.count() == 31
+
+
+def test_report_gaps_cross_day_and_quiet_days(spark):
+    day = 86_400_000
+    values = [envelope("c", report(1, 7, 3, 5 * day + 100)),
+              envelope("c", report(2, 8, 3, 5 * day + 400)),
+              envelope("c", report(3, 7, 3, 8 * day + 50)),   # two quiet days before
+              envelope("c", report(4, 9, 4, 8 * day + 60)),   # another route
+              envelope("u", report(2, 8, 3, 5 * day + 300))]  # record 2 moved earlier
+    got = {r.record_id: r.gap_ms for r in
+           transit.report_gaps(transit.cdc_unwrap(feed(spark, values))).collect()}
+    assert got == {1: None, 2: 200, 3: 3 * day + 50 - 300, 4: None}
