@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tessera.plans import climate

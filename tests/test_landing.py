@@ -1,11 +1,11 @@
 import datetime as dt
 import json
-import os
 import struct
 from urllib.parse import quote
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, canon_rows
@@ -139,7 +139,7 @@ def test_thumbnails_match_box_filter_by_hand(spark):
 
 def _stage(spark, df, folder, n):
     ordered = df.withColumn("_i", F.row_number().over(
-        __import__("pyspark.sql").sql.Window.orderBy("modificationTime", "path")))
+        Window.orderBy("modificationTime", "path")))
     total = ordered.count()
     step = -(-total // n)
     for b in range(n):

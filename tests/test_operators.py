@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from tessera.functions import url_decode_plus
@@ -31,14 +33,14 @@ def test_merge_is_idempotent_and_keeps_untouched_partitions(spark, scratch):
     path = f"{scratch}/t"
     base = spark.createDataFrame([(1, 1, 10), (1, 2, 10), (2, 1, 10)], "p int, k int, t int")
     merge_latest(spark, base, path, ["p", "k"], ["t"], ["p"])
-    untouched = sorted(f for f in __import__("os").listdir(f"{scratch}/t/p=2"))
+    untouched = sorted(os.listdir(f"{scratch}/t/p=2"))
     batch = spark.createDataFrame([(1, 1, 20), (1, 2, 5), (1, 3, 1)], "p int, k int, t int")
     for _ in range(2):
         merge_latest(spark, batch, path, ["p", "k"], ["t"], ["p"])
         got = sorted(tuple(r) for r in spark.read.schema(base.schema).parquet(path)
                      .select("p", "k", "t").collect())
         assert got == [(1, 1, 20), (1, 2, 10), (1, 3, 1), (2, 1, 10)]
-    assert sorted(__import__("os").listdir(f"{scratch}/t/p=2")) == untouched
+    assert sorted(os.listdir(f"{scratch}/t/p=2")) == untouched
 
 
 def test_url_decoding_keeps_literal_percent(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, canon_rows
 from tessera import schemas
-from tessera.plans import retail, retail_jobs
+from tessera.plans import retail_jobs
 from tessera.plans import retail_queries as rq
 from tessera.sinks.files import write_single_csv
 from tessera.sources.streams import folder_stream
