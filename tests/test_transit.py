@@ -215,3 +215,12 @@ def test_report_gaps_cross_day_and_quiet_days(spark):
     got = {r.record_id: r.gap_ms for r in
            transit.report_gaps(transit.cdc_unwrap(feed(spark, values))).collect()}
     assert got == {1: None, 2: 200, 3: 3 * day + 50 - 300, 4: None}
+
+
+def test_unwrap_plan_prunes_and_stays_in_jvm(spark, small):
+    df = tq.latest_per_key_report(spark, small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+    scan = [line for line in plan.splitlines() if "bus_change_feed" in line][0]
+    assert "ReadSchema: struct<msg_offset:bigint,value:string>" in scan
+    assert "partial_max_by" in plan  # reduced per key before the shuffle
