@@ -1,9 +1,9 @@
 """Keyed merges into partitioned Parquet tables.
 
 Plain Parquet has no MERGE, so a merge rewrites only the partitions the
-incoming rows touch: it reads the stored rows of those partitions (dynamic
-partition pruning keeps the scan to them), combines them with the incoming
-rows, and writes the result with dynamic partition overwrite.  Untouched
+incoming rows touch: it reads the stored rows of those partitions (the scan
+is pruned to them by their listed partition values), combines them with the
+incoming rows, and writes the result with dynamic partition overwrite.  Untouched
 partitions keep their files.
 
 Limits: the table needs a single writer at a time, and a reader may see a
@@ -15,8 +15,10 @@ again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.latest import latest_per_key
 from tessera.session import with_dynamic_overwrite
@@ -29,6 +31,44 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# Partition values listed explicitly for pruning; beyond this many, a batch
+# touches so much of the table that reading it whole costs little more.
+MAX_PRUNED_VALUES = 10_000
+
+
+def partition_filter(touched: DataFrame, columns: Sequence[str],
+                     max_values: int = MAX_PRUNED_VALUES) -> Column | None:
+    """A predicate on partition columns matching exactly the partition values
+    in ``touched`` (null included), for static partition pruning of a stored
+    table.  Only the distinct partition values reach the driver; None when
+    there are more than ``max_values`` of them."""
+    cols = list(columns)
+    rows = touched.select(*cols).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        return None
+    if not rows:
+        return F.lit(False)
+    if len(cols) == 1:
+        column = F.col(cols[0])
+        values = [r[0] for r in rows if r[0] is not None]
+        cond = column.isin(values) if values else F.lit(False)
+        return cond | column.isNull() if len(values) < len(rows) else cond
+    terms = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(r[c])) for c in cols])
+             for r in rows]
+    return reduce(lambda a, b: a | b, terms)
+
+
+def touched_partitions(stored: DataFrame, touched: DataFrame,
+                       columns: Sequence[str]) -> DataFrame:
+    """Rows of ``stored`` in the partitions named by ``touched``: a pruned
+    scan when the partition values are few enough to list, a semi-join
+    otherwise."""
+    cond = partition_filter(touched, columns)
+    if cond is not None:
+        return stored.where(cond)
+    return stored.join(touched.select(*columns).distinct(), list(columns), "left_semi")
+
+
 def replace_partitions(
     spark: SparkSession,
     incoming: DataFrame,
@@ -50,8 +90,7 @@ def replace_partitions(
         # The incoming schema is the table's: partition values are read with
         # their declared types instead of guessed from folder names.
         stored = spark.read.schema(incoming.schema).parquet(path)
-        touched = incoming.select(*parts).distinct()
-        current = stored.join(touched, parts, "left_semi")
+        current = touched_partitions(stored, incoming, parts)
         merged = combine(current.unionByName(incoming))
     else:
         merged = combine(incoming)

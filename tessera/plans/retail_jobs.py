@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera import schemas
-from tessera.operators.upsert import table_exists
+from tessera.operators.upsert import table_exists, touched_partitions
 from tessera.plans import retail
 from tessera.session import with_dynamic_overwrite
 from tessera.sinks.catalog import ensure_database, register_table
@@ -162,7 +162,7 @@ def stored_lines(spark: SparkSession, lines_path: str, weeks: DataFrame | None =
     when given; the semi-join prunes the store to those week partitions."""
     rows = spark.read.parquet(lines_path)
     if weeks is not None:
-        rows = rows.join(weeks, "week_start", "left_semi")
+        rows = touched_partitions(rows, weeks, ["week_start"])
     return rows.select(*[f.name for f in schemas.SALES.fields])
 
 
@@ -199,8 +199,7 @@ def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines
                                     [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
     fresh = retail.weekly_fact_from_inputs(lines_of_keys, stock_of_keys, calendar)
     stored = spark.read.schema(schemas.WEEKLY_FACT).parquet(fact_path)
-    touched_weeks = keys.select(*WEEK).distinct()
-    kept = stored.join(touched_weeks, WEEK, "left_semi")
+    kept = touched_partitions(stored, keys, WEEK)
     kept = kept.join(keys, [kept[c].eqNullSafe(keys[c]) for c in
                             [*WEEK, "store_key", "prod_key"]], "left_anti")
     merged = kept.unionByName(fresh.select(*retail.WEEKLY_COLUMNS))

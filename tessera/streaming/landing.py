@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.upsert import merge_latest, table_exists
+from tessera.operators.upsert import merge_latest, table_exists, touched_partitions
 from tessera.plans import images, landing
 from tessera.session import new_work_dir, with_dynamic_overwrite
 from tessera.sources.streams import table_stream
@@ -41,11 +41,10 @@ def readiness_batch(entries_path: str, readiness_path: str,
         entries = _first_arrival(landing.snapshot_entries(batch), batch_id)
         if entries.isEmpty():
             return
-        merge_latest(spark, entries, entries_path, ["run_date", "path"], ["_arrival"],
-                     ["run_date"])
+        merge_latest(spark, entries, entries_path, ["root", "run_date", "path"], ["_arrival"],
+                     ["root", "run_date"])
         stored = spark.read.schema(entries.schema).parquet(entries_path)
-        touched = entries.select("root").distinct()
-        mine = stored.join(touched, "root", "left_semi")
+        mine = touched_partitions(stored, entries, ["root"])
         required = F.col("name").isin(*landing.REQUIRED_FILES) & F.col("nonempty")
         present = mine.where(required).groupBy("root", "run_date", "name") \
             .agg(F.min("batch_id").alias("since"))

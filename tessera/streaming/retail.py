@@ -12,6 +12,8 @@ Each micro-batch:
    stored rows of those weeks (the scans are pruned to those partitions);
 3. replaces those week partitions of the fact table.
 
+Reads of the stores are pruned to the touched weeks' partitions.
+
 No row is dropped for arriving late: a line dated a year back simply
 touches, and rewrites, that year-old week.  ISO weeks start on Monday, so the
 store partitions line up with the calendar's weeks.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera import schemas
-from tessera.operators.upsert import table_exists
+from tessera.operators.upsert import table_exists, touched_partitions
 from tessera.plans import retail
 from tessera.plans.retail_jobs import read_weekly_fact
 from tessera.session import new_work_dir, with_dynamic_overwrite
@@ -74,7 +76,7 @@ def weekly_fact_batch(lines_path: str, stock_path: str, fact_path: str, calendar
             if not table_exists(spark, path):
                 return spark.createDataFrame([], schema)
             rows = spark.read.parquet(path)
-            return rows.join(weeks, WEEK_START, "left_semi").select(*columns)
+            return touched_partitions(rows, weeks, [WEEK_START]).select(*columns)
 
         lines = stored(lines_path, SALES_COLUMNS, schemas.SALES)
         snaps = stored(stock_path, STOCK_COLUMNS, schemas.INVENTORY)

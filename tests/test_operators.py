@@ -62,3 +62,16 @@ def test_full_join_with_unique_side_matches_plain_full_join(spark):
     want = many.join(unique, ["k", "j"], "full").select(*got.columns)
     assert canon_rows(got.collect()) == canon_rows(want.collect())
     assert got.count() == 305
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch):
+    from tessera.operators.upsert import touched_partitions
+    base = spark.range(0, 200).select((F.col("id") % 20).cast("int").alias("p"),
+                                      F.col("id").alias("k"))
+    base.write.partitionBy("p").parquet(f"{scratch}/t")
+    incoming = spark.createDataFrame([(3, 1), (7, 2), (None, 3)], "p int, k long")
+    stored = spark.read.schema(incoming.schema).parquet(f"{scratch}/t")
+    current = touched_partitions(stored, incoming, ["p"])
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(p#" in plan and "IN (3,7)" in plan
+    assert current.count() == 20
