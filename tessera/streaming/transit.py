@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.upsert import merge_latest
+from tessera.operators.upsert import merge_latest, table_exists, touched_partitions
 from tessera.plans import transit
 from tessera.schemas import BUS_COLUMNS
 from tessera.session import with_dynamic_overwrite
@@ -86,28 +86,58 @@ def start_route_speed(feed: DataFrame, records_path: str, rejects_path: str,
     return writer.start()
 
 
-def start_vehicle_history(feed: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
-    """Append every reported vehicle state once to a history table.
+HISTORY_BUCKETS = 64
+HISTORY_COLUMNS = ["msg_offset", "op", "record_id", "id", "routeId", "event_time", "lat",
+                   "lon", "kph"]
+
+
+def vehicle_history_batch(table_path: str):
+    """Batch function: append each new reported state once.
 
-    Messages whose value text is byte-identical (replays) are dropped by the
-    streaming deduplication on the text's SHA-256, whose state lives in the
-    checkpoint; the first copy in offset order is kept.  The Parquet file
-    sink's commit log makes the append exactly-once across restarts.
+    Within the batch, byte-identical values collapse to their smallest offset
+    (a partial aggregation on the exact text).  Values already stored are
+    found by their SHA-256 in the hash buckets the batch touches, so a replayed
+    batch, or a replay of an older message, appends nothing.
     """
-    keyed = (feed.where(F.col("value").isNotNull())
-             .withColumn("value_key", F.sha2(F.col("value"), 256))
-             .dropDuplicates(["value_key"]))
-    rows = transit.cdc_unwrap(keyed).select(
-        "msg_offset", "op", "record_id", "id", "routeId", "event_time", "lat", "lon", "kph")
-    writer = (rows.writeStream.queryName("bus_vehicle_history").format("parquet")
-              .option("path", table_path).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = (batch.where(F.col("value").isNotNull())
+                  .groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
+                  .withColumn("value_key", F.sha2(F.col("value"), 256))
+                  .withColumn("bucket", F.pmod(F.xxhash64("value_key"),
+                                               F.lit(HISTORY_BUCKETS))))
+        firsts = firsts.persist()
+        if table_exists(spark, table_path):
+            stored = spark.read.parquet(table_path).select("bucket", "value_key")
+            seen = touched_partitions(stored, firsts, ["bucket"])
+            firsts_new = firsts.join(seen, ["bucket", "value_key"], "left_anti")
+        else:
+            firsts_new = firsts
+        rows = transit.cdc_unwrap(firsts_new.select("msg_offset", "value", "value_key",
+                                                    "bucket"))
+        keyed = firsts_new.select("msg_offset", "value_key", "bucket")
+        (rows.join(keyed, "msg_offset").select(*HISTORY_COLUMNS, "value_key", "bucket")
+         .write.mode("append").partitionBy("bucket").parquet(table_path))
+        firsts.unpersist()
+    return run
+
+
+def start_vehicle_history(feed: DataFrame, table_path: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Append every reported vehicle state once to a history table; replays
+    (byte-identical values) add nothing, whichever batch they arrive in."""
+    writer = (feed.writeStream.queryName("bus_vehicle_history")
+              .foreachBatch(vehicle_history_batch(table_path))
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_vehicle_history(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*HISTORY_COLUMNS)
+
+
 def route_speed_windows(spark: SparkSession, records_path: str,
                         window_millis: int = 600_000) -> DataFrame:
     """Ten-minute windows per route over the current record state.  Windows

@@ -193,16 +193,22 @@ def test_history_stream_keeps_first_copy_across_batches(spark, scratch):
     values = [envelope("c", report(i, i % 4, 1, 1000 + i)) for i in range(30)]
     values += values[5:15]              # replays arriving in a later batch
     values += [envelope("u", report(3, 3, 1, 5000)), None]
-    _write_batches(spark, f"{scratch}/src", values, [30, 12])
+    values += [envelope("c", report(99, 1, 1, 7000))] * 2  # a copy inside the same batch
+    _write_batches(spark, f"{scratch}/src", values[:30], [30])
+    later = feed(spark, values).where("msg_offset >= 30").repartition(3)
+    later.write.parquet(f"{scratch}/src/batch=001")
     schema = feed(spark, values).schema
     for _ in range(2):                  # a restart adds nothing
         transit_stream.start_vehicle_history(
             folder_stream(spark, f"{scratch}/src", schema, 1), f"{scratch}/history",
             f"{scratch}/ck", available_now=True).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/history")
+    got = transit_stream.read_vehicle_history(spark, f"{scratch}/history")
     want = transit.vehicle_history(feed(spark, values))
     assert canon_rows(got.collect()) == canon_rows(want.collect())
-    assert got.count() == 31
+    assert got.count() == 32
+    # replaying a batch appends nothing
+    transit_stream.vehicle_history_batch(f"{scratch}/history")(later, 1)
+    assert transit_stream.read_vehicle_history(spark, f"{scratch}/history").count() == 32
 
 
 def test_report_gaps_cross_day_and_quiet_days(spark):
