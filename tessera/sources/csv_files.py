@@ -3,9 +3,10 @@
 Spark's CSV reader applies one header to every file of a read, which would
 silently misalign files whose columns are in another order.  The files are
 therefore grouped by their header line (only the first line of each file is
-read for that), each group is read by one parallel CSV scan with its own
-column names, and the groups are stacked by column name; a column a file
-lacks is null there.  Every value is kept as text.
+read for that, in parallel on the executors), each group is read by one
+parallel CSV scan with its own column names, and the groups are stacked by
+column name; a column a file lacks is null there.  Every value is kept as
+text.  Only the file list and the header lines pass through the driver.
 """
 
 from __future__ import annotations
@@ -47,6 +48,62 @@ def read_header(spark: SparkSession, path: str, encoding: str = "utf-8") -> list
     return next(csv.reader(io.StringIO(line.lstrip("﻿"))), [])
 
 
+def _first_line_arrow(path: str) -> str | None:
+    """First line of a file through Arrow's file systems (local, HDFS, S3
+    where configured); None when the scheme is not available there."""
+    try:
+        from pyarrow import fs as pafs
+    except ImportError:
+        return None
+    try:
+        filesystem, inner = pafs.FileSystem.from_uri(path)
+    except Exception:
+        if path.startswith("file:"):
+            filesystem, inner = pafs.LocalFileSystem(), path.split(":", 1)[1]
+        else:
+            return None
+    try:
+        with filesystem.open_input_stream(inner) as stream:
+            head = b""
+            while b"\n" not in head:
+                chunk = stream.read(1 << 16)
+                if not chunk:
+                    break
+                head += chunk
+    except Exception:
+        return None
+    return head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", errors="replace")
+
+
+def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Header columns of many files, read in parallel on the executors (one
+    short read per file); a file Arrow cannot open is read on the driver."""
+    from tessera.session import ship_package
+
+    if not paths:
+        return {}
+    ship_package(spark)
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    listing = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4)))
+
+    def heads(frames):
+        import pandas as pd
+        for frame in frames:
+            yield pd.DataFrame({"path": frame["path"],
+                                "line": [_first_line_arrow(p) for p in frame["path"]]})
+
+    lines = {r.path: r.line for r in listing.mapInPandas(heads, "path string, line string")
+             .collect()}
+    out = {}
+    for path in paths:
+        line = lines.get(path)
+        if line is None:
+            out[path] = read_header(spark, path)
+        else:
+            out[path] = next(csv.reader(io.StringIO(line.lstrip("\ufeff"))), [])
+    return out
+
+
 def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
     """All rows of all ``suffix`` files in ``folder``, aligned by column name.
 
@@ -55,10 +112,10 @@ def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> D
     position in file-name and file order.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in list_files(spark, folder, suffix):
-        header = tuple(read_header(spark, path))
+    paths = list_files(spark, folder, suffix)
+    for path, header in read_headers(spark, paths).items():
         if header:
-            groups.setdefault(header, []).append(path)
+            groups.setdefault(tuple(header), []).append(path)
     frames = []
     for header, paths in groups.items():
         schema = StructType([StructField(n, StringType()) for n in header])
