@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.upsert import table_exists
 from tessera.plans import transit
 from tessera.schemas import BUS_COLUMNS
 from tessera.sinks.catalog import read_fresh, register_table
@@ -49,7 +50,17 @@ def route_changes_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicle_history_report(spark: SparkSession, root: str) -> DataFrame:
-    return transit.vehicle_history(_feed(spark, root))
+    """Run the history stream over the whole feed and return the appended
+    history (the same rows as ``transit.vehicle_history`` on the feed)."""
+    work = new_work_dir(spark, "bus-history")
+    transit_stream.start_vehicle_history(
+        table_stream(spark, root, FEED), f"{work}/history", f"{work}/checkpoint",
+        available_now=True).awaitTermination()
+    if not table_exists(spark, f"{work}/history"):
+        return spark.createDataFrame([], "msg_offset bigint, op string, record_id bigint, "
+                                         "id int, routeId int, event_time bigint, lat double, "
+                                         "lon double, kph int")
+    return transit_stream.read_vehicle_history(spark, f"{work}/history")
 
 
 def active_vehicles_approx_report(spark: SparkSession, root: str) -> DataFrame:
