@@ -46,27 +46,35 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     return feed.withColumn("env", env).withColumn("parsed", parsed)
 
 
+def unwrap_parsed(p: DataFrame) -> DataFrame:
+    """``cdc_unwrap`` over rows already passed through ``parse_envelopes``."""
+    return p.where(F.col("parsed") & F.col("env.payload.after").isNotNull()).select(
+        "msg_offset", F.col("env.payload.op").alias("op"),
+        *[F.col(f"env.payload.after.{c}").alias(c) for c in BUS_COLUMNS])
+
+
 def cdc_unwrap(feed: DataFrame) -> DataFrame:
     """One row per message whose ``payload.after`` is an object: the message
     offset, the operation and the after-image as typed columns.  A field that
     is missing, null or of another type is null.  Nothing is deduplicated."""
-    p = parse_envelopes(feed)
-    return p.where(F.col("parsed") & F.col("env.payload.after").isNotNull()).select(
-        "msg_offset", F.col("env.payload.op").alias("op"),
-        *[F.col(f"env.payload.after.{c}").alias(c) for c in BUS_COLUMNS])
+    return unwrap_parsed(parse_envelopes(feed))
 
 
-def quarantine_rows(feed: DataFrame) -> DataFrame:
-    """Feed messages without a usable after-image, whole, with the first
-    reason that applies: tombstone, unparseable, delete or no_after."""
-    p = parse_envelopes(feed)
+def quarantine_parsed(p: DataFrame, columns: list[str]) -> DataFrame:
+    """``quarantine_rows`` over rows already passed through ``parse_envelopes``."""
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("parsed"), F.lit("unparseable"))
         .when(F.col("env.payload.op") == F.lit("d"), F.lit("delete"))
         .when(F.col("env.payload.after").isNull(), F.lit("no_after"))
     )
-    return p.select(*feed.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return p.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def quarantine_rows(feed: DataFrame) -> DataFrame:
+    """Feed messages without a usable after-image, whole, with the first
+    reason that applies: tombstone, unparseable, delete or no_after."""
+    return quarantine_parsed(parse_envelopes(feed), feed.columns)
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:

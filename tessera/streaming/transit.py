@@ -20,10 +20,10 @@ from tessera.session import with_dynamic_overwrite
 RECORD_BUCKETS = 64
 
 
-def _count_rejects(batch: DataFrame, batch_id: int, path: str) -> None:
-    counts = (transit.feed_rejects(batch).groupBy("reason").count()
+def _count_rejects(parsed: DataFrame, batch_id: int, path: str) -> None:
+    counts = (transit.quarantine_parsed(parsed, ["msg_offset"]).groupBy("reason").count()
               .withColumn("batch_id", F.lit(batch_id)))
-    with with_dynamic_overwrite(batch.sparkSession):
+    with with_dynamic_overwrite(parsed.sparkSession):
         counts.write.mode("overwrite").partitionBy("batch_id").parquet(path)
 
 
@@ -32,13 +32,15 @@ def position_upsert_batch(table_path: str, rejects_path: str):
     latest-state table (newest event time wins) and count the rejects."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        rows = transit.upsert_rows(transit.cdc_unwrap(batch)).select(
+        # each message is parsed once; the after-images and the rejects both
+        # come from the persisted parse
+        parsed = transit.parse_envelopes(batch).persist()
+        rows = transit.upsert_rows(transit.unwrap_parsed(parsed)).select(
             "msg_offset", *BUS_COLUMNS)
         merge_latest(spark, rows, table_path, transit.VEHICLE_KEY, transit.NEWEST_EVENT,
                      ["routeId"])
-        _count_rejects(batch, batch_id, rejects_path)
-        batch.unpersist()
+        _count_rejects(parsed, batch_id, rejects_path)
+        parsed.unpersist()
     return run
 
 
@@ -64,13 +66,13 @@ def record_state_batch(records_path: str, rejects_path: str):
     (greatest offset) in a table bucketed by record_id."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        rows = transit.records_latest_by_arrival(transit.cdc_unwrap(batch)).withColumn(
+        parsed = transit.parse_envelopes(batch).persist()
+        rows = transit.records_latest_by_arrival(transit.unwrap_parsed(parsed)).withColumn(
             "bucket", F.pmod(F.col("record_id"), F.lit(RECORD_BUCKETS)))
         merge_latest(spark, rows, records_path, ["bucket", "record_id"], ["msg_offset"],
                      ["bucket"])
-        _count_rejects(batch, batch_id, rejects_path)
-        batch.unpersist()
+        _count_rejects(parsed, batch_id, rejects_path)
+        parsed.unpersist()
     return run
 
 
