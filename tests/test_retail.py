@@ -163,3 +163,23 @@ def test_plan_pushes_as_of_filter_and_stays_in_jvm(spark, small):
     assert "Python" not in plan and "BatchEvalPython" not in plan
     scans = [line for line in plan.splitlines() if "retail_txn" in line and "ReadSchema" in line]
     assert scans and all("trans_id" not in s for s in scans)  # pruned column
+
+
+def test_stock_equal_to_sales_and_as_of_boundary(spark):
+    cal = _calendar(spark, "2001-01-01", 7)
+    sales = spark.createDataFrame([
+        (1, 1, 1, _d("2001-01-02"), 1, *[_money(v) for v in (5, 2, 10, 0, 6, 4, 0)]),
+        (2, 1, 1, _d("2001-01-03"), 1, *[_money(v) for v in (5, 2, 10, 0, 6, 4, 0)]),
+    ], schemas.SALES)
+    stock = spark.createDataFrame([
+        (_d("2001-01-02"), 1, 1, _money(5), _money(0), None, None, None, None),  # null flag
+        (_d("2001-01-03"), 1, 1, _money(4), _money(0), 0, None, None, None),
+    ], schemas.INVENTORY)
+    daily = {r.cal_dt: r for r in retail.daily_fact(sales, stock).collect()}
+    assert daily[_d("2001-01-02")].low_stock_flg is False      # equal is not low
+    assert daily[_d("2001-01-02")].out_of_stock_flg is False   # null flag is false
+    assert daily[_d("2001-01-03")].low_stock_flg is True
+    txn, snaps = retail.as_of_inputs(sales, stock, "2001-01-02")
+    assert txn.count() == 1 and snaps.count() == 1              # the as-of day is kept
+    week = retail.weekly_fact_from_inputs(txn, snaps, cal).first()
+    assert week.wk_sales_qty == Decimal("5.00") and week.low_stock_times == 0
