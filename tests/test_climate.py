@@ -67,7 +67,7 @@ def test_combine_aligns_columns_by_name(spark, scratch):
     files = {
         "a.csv": "x,y,z\n1,2,3\n4,,6\n",
         "b.csv": "z,x,y\n9,7,8\n",
-        "c.csv": 'x,y\n"10,5",11\n',
+        "c.csv": 'x,y\n"10,5",11\n"say ""hi""",12\n"say ""hi""",12\n',
         "d.csv": "x,y,z\n",
         "notes.txt": "ignored\n",
     }
@@ -77,7 +77,8 @@ def test_combine_aligns_columns_by_name(spark, scratch):
     out = climate.combine_csv_folder(spark, folder, f"{scratch}/out", f"{scratch}/bucket/all.csv")
     got = [tuple(r) for r in out.orderBy("row_index").collect()]
     assert got == [(0, "1", "2", "3"), (1, "4", None, "6"), (2, "7", "8", "9"),
-                   (3, "10,5", "11", None)]
+                   (3, "10,5", "11", None), (4, 'say "hi"', "12", None),
+                   (5, 'say "hi"', "12", None)]
     assert os.path.exists(f"{scratch}/bucket/all.csv")
 
 

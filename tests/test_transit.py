@@ -230,3 +230,13 @@ def test_unwrap_plan_prunes_and_stays_in_jvm(spark, small):
     scan = [line for line in plan.splitlines() if "bus_change_feed" in line][0]
     assert "ReadSchema: struct<msg_offset:bigint,value:string>" in scan
     assert "partial_max_by" in plan  # reduced per key before the shuffle
+
+
+def test_empty_batch_changes_nothing(spark, scratch):
+    values = [envelope("c", report(i, i % 3, 1, 100 + i)) for i in range(9)]
+    table, rejects = f"{scratch}/table", f"{scratch}/rejects"
+    run = transit_stream.position_upsert_batch(table, rejects)
+    run(feed(spark, values), 0)
+    before = canon_rows(spark.read.parquet(table).collect())
+    run(feed(spark, values).limit(0), 1)
+    assert canon_rows(spark.read.parquet(table).collect()) == before
