@@ -226,3 +226,27 @@ SELECT "routeId", "directionId", record_id, id, event_time,
   event_time - lag(event_time) OVER (PARTITION BY "routeId", "directionId"
                                      ORDER BY event_time, record_id) AS gap_ms
 FROM records"""
+
+CONVOY_GROUPS_SQL = f"""WITH RECURSIVE {_UNWRAP_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY "routeId", id
+      ORDER BY event_time DESC NULLS LAST, record_id DESC NULLS LAST, msg_offset DESC) AS rn
+    FROM unwrapped WHERE op IN ('c', 'r', 'u') AND "routeId" IS NOT NULL AND id IS NOT NULL
+  ) WHERE rn = 1
+),
+edges AS (
+  SELECT id AS a, "leadingVehicleId" AS b FROM latest
+  WHERE "leadingVehicleId" IS NOT NULL AND "leadingVehicleId" <> id
+  UNION SELECT "leadingVehicleId", id FROM latest
+  WHERE "leadingVehicleId" IS NOT NULL AND "leadingVehicleId" <> id
+),
+reach(v, r) AS (
+  SELECT a, a FROM edges
+  UNION
+  SELECT e.b, reach.r FROM reach JOIN edges e ON e.a = reach.v
+),
+groups AS (SELECT v AS id, min(r) AS group_id FROM reach GROUP BY v)
+SELECT id::INTEGER AS id, group_id::INTEGER AS group_id,
+  (count(*) OVER (PARTITION BY group_id))::BIGINT AS group_size
+FROM groups"""

@@ -23,6 +23,7 @@ CASES = [
     (tq.current_positions_report, tq.CURRENT_POSITIONS_SQL),
     (tq.route_speed_windows_report, tq.ROUTE_SPEED_WINDOWS_SQL),
     (tq.report_gaps_report, tq.REPORT_GAPS_SQL),
+    (tq.convoy_groups_report, tq.CONVOY_GROUPS_SQL),
 ]
 
 
