@@ -217,3 +217,12 @@ TOP_CUSTOMER_PAYLOAD_SQL = f"""
 SELECT c.customerID AS id, c.CustomerName AS name, '{RUN_DATE}' AS date FROM shop_customers c
 WHERE c.customerID IN (SELECT customerID FROM {_TOTALS} t
                        ORDER BY sum_sales DESC, customerID LIMIT 10)"""
+
+ID_FILE_SQL = f"""
+WITH top AS (
+  SELECT row_number() OVER (ORDER BY sum_sales DESC, customerID) - 1 AS position, customerID
+  FROM {_TOTALS} t ORDER BY sum_sales DESC, customerID LIMIT 10
+)
+SELECT '{{"customerID":{{' || coalesce(string_agg('"' || position || '":' || customerID, ','
+                                                  ORDER BY position), '') || '}}}}' AS json
+FROM top"""

@@ -17,6 +17,7 @@ CASES = [
     (c.customer_lookup_report, c.CUSTOMER_LOOKUP_SQL),
     (c.unknown_customers_report, c.UNKNOWN_CUSTOMERS_SQL),
     (c.id_file_read_report, c.ID_FILE_READ_SQL),
+    (c.id_file_report, c.ID_FILE_SQL),
     (c.top_customer_payload_report, c.TOP_CUSTOMER_PAYLOAD_SQL),
 ]
 
