@@ -278,3 +278,37 @@ SELECT c.yr_num, c.wk_num, c.store_key, c.week_start, c.amt AS wk_sales_amt,
   c.qty AS wk_sales_qty, p.qty AS prev_wk_sales_qty, (c.qty - p.qty)::DECIMAL(38,2) AS qty_change
 FROM per_store c LEFT JOIN per_store p
   ON p.week_start + INTERVAL 7 DAY = c.week_start AND c.store_key IS NOT DISTINCT FROM p.store_key"""
+
+DEMAND_FORECAST_SQL = f"""WITH {_WEEKLY_FACT_CTE},
+starts AS (SELECT yr_num, wk_num, min(cal_dt) AS week_start FROM retail_calendar GROUP BY ALL),
+series AS (
+  SELECT f.store_key, f.prod_key, s.week_start, f.wk_sales_qty::DOUBLE AS qty,
+    floor((s.week_start - DATE '1970-01-01') / 7)::BIGINT AS t
+  FROM weekly_fact f JOIN starts s ON f.yr_num = s.yr_num AND f.wk_num = s.wk_num
+),
+span AS (
+  SELECT store_key, prod_key, max(t) AS t_last, max(week_start) AS last_week,
+    greatest(min(t), max(t) - 11) AS t_lo
+  FROM series GROUP BY ALL
+),
+fit AS (
+  SELECT p.store_key, p.prod_key, p.last_week, (p.t_last - p.t_lo + 1)::DOUBLE AS n,
+    sum(s.qty) AS sy, sum((s.t - p.t_lo)::DOUBLE * s.qty) AS sxy,
+    count(*)::BIGINT AS weeks_with_rows
+  FROM series s JOIN span p ON s.store_key = p.store_key AND s.prod_key = p.prod_key
+  WHERE s.t >= p.t_lo
+  GROUP BY ALL
+),
+line AS (
+  SELECT *, n * (n - 1) / 2 AS sx, (n - 1) * n * (2 * n - 1) / 6 AS sxx FROM fit
+),
+coef AS (
+  SELECT *, CASE WHEN n * sxx - sx * sx > 0
+                 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0.0 END AS slope
+  FROM line
+)
+SELECT store_key, prod_key, k::INTEGER AS weeks_ahead,
+  (last_week + INTERVAL 7 DAY * k)::DATE AS week_start,
+  greatest((sy - slope * sx) / n + slope * (n - 1 + k), 0.0) AS forecast_qty,
+  n::BIGINT AS history_weeks, weeks_with_rows
+FROM coef, range(1, 5) r(k)"""

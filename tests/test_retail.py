@@ -19,6 +19,7 @@ CASES = [
     (rq.stock_coverage_report, rq.STOCK_COVERAGE_SQL),
     (rq.key_validation_report, rq.KEY_VALIDATION_SQL),
     (rq.week_over_week_report, rq.WEEK_OVER_WEEK_SQL),
+    (rq.demand_forecast_report, rq.DEMAND_FORECAST_SQL),
 ]
 
 
