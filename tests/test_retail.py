@@ -184,3 +184,10 @@ def test_stock_equal_to_sales_and_as_of_boundary(spark):
     assert txn.count() == 1 and snaps.count() == 1              # the as-of day is kept
     week = retail.weekly_fact_from_inputs(txn, snaps, cal).first()
     assert week.wk_sales_qty == Decimal("5.00") and week.low_stock_times == 0
+
+
+def test_snapshots_are_left_joined_to_daily_sales(spark, small):
+    # Snapshots reach the daily sales through a left join, which skew handling
+    # can split; a full outer join of the two could not be split.
+    plan = rq.daily_fact_report(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" in plan
