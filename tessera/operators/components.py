@@ -1,12 +1,13 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every vertex starts with its own
-id as label; each round a vertex takes the smallest label among itself and its
-neighbours, then jumps to the label of its label.  Rounds are joins and
-grouped minimums (partially aggregated, so a hub vertex with many edges is
-reduced map-side), and each round's labels are checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor costs at most
-one round.  The loop ends when a round changes no label.
+Min-label propagation with pointer jumping: every vertex starts with the
+smallest id among itself and its neighbours as label; each round a vertex takes
+the smallest label among its neighbours, then jumps to the label of its label.
+Rounds are joins and grouped minimums (partially aggregated, so a hub vertex
+with many edges is reduced map-side), and each round's labels are checkpointed
+to the shared checkpoint folder so lineage stays short and a lost executor
+costs at most one round.  Labels only ever shrink, so the loop ends: it stops
+when a round changes no label.
 """
 
 from __future__ import annotations
@@ -18,33 +19,27 @@ from tessera.session import shared_dir
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src",
-                         dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """Return ``(vertex, component)`` where component is the smallest vertex
     id of the vertex's component; every vertex at either end of an edge
     appears once."""
     shared_dir(spark)  # make sure a reliable checkpoint folder is set
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-            .distinct()).checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")) \
-        .withColumnRenamed("a", "vertex").checkpoint()
-    for _ in range(max_rounds):
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    both = (pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(
+        F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        .select("e.*").distinct().checkpoint())
+    labels = both.groupBy(F.col("a").alias("vertex")).agg(
+        F.least(F.min("b"), F.min("a")).alias("label")).checkpoint()
+    while True:
         # smallest label among the neighbours
         spread = (both.join(labels.withColumnRenamed("vertex", "b"), "b")
-                  .groupBy("a").agg(F.min("label").alias("nlabel"))
-                  .withColumnRenamed("a", "vertex"))
-        step = (labels.join(spread, "vertex", "left")
-                .select("vertex", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        # pointer jumping: adopt the label of the label
-        jump = step.alias("s").join(
-            step.select(F.col("vertex").alias("lv"), F.col("label").alias("ll")),
-            F.col("s.label") == F.col("lv"), "left")
-        nxt = jump.select("vertex", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        nxt = nxt.checkpoint()
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "vertex")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+                  .groupBy(F.col("a").alias("vertex")).agg(F.min("label").alias("nlabel")))
+        # pointer jumping: the label of the label, as of the round before
+        jumps = labels.toDF("label", "jump")
+        step = (labels.join(spread, "vertex").join(jumps, "label")
+                .select("vertex", F.least("label", "nlabel", "jump").alias("label"),
+                        F.col("label").alias("old"))).checkpoint()
+        labels = step.select("vertex", "label")
+        if step.where("label <> old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
