@@ -81,9 +81,14 @@ def order_minhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def likeness(a: Column, b: Column) -> Column:
     """Share of the slots, empty in both left out, in which two fingerprints
     agree; 1 for equal fingerprints."""
-    slots = [(F.substring(a, 1 + i * DIGITS, DIGITS), F.substring(b, 1 + i * DIGITS, DIGITS))
-             for i in range(SLOTS)]
     empty = F.lit("0" * DIGITS)
-    filled = sum(((x != empty) | (y != empty)).cast("int") for x, y in slots)
-    agree = sum(((x == y) & (x != empty)).cast("int") for x, y in slots)
+
+    def slots(keep) -> Column:
+        """Number of slots whose two values satisfy ``keep``."""
+        values = [lambda at, text=text: F.substring(text, at * DIGITS + 1, F.lit(DIGITS)) for text in (a, b)]
+        return F.size(F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)),
+                               lambda at: keep(values[0](at), values[1](at))))
+
+    filled = slots(lambda x, y: (x != empty) | (y != empty))
+    agree = slots(lambda x, y: (x == y) & (x != empty))
     return F.when(a == b, F.lit(1.0)).otherwise(agree / F.greatest(filled, F.lit(1)))
