@@ -21,13 +21,20 @@ from tessera.sources.tables import read_table
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_KEY_CHARS = 10
+ROWS_PER_BUCKET = 2_000_000  # line hashes in one file of a run
+MAX_BUCKETS = 4_096
+LINE_BYTES = 100  # assumed length of a line when the number of buckets is set
 KEY = ["h1", "h2"]
 
 
 class LineHistory:
-    """Levelled sorted runs of 128-bit line hashes below one folder."""
+    """Levelled sorted runs of 128-bit line hashes below one folder.
 
-    def __init__(self, spark: SparkSession, folder: str, fanout: int = 2, buckets: int = 32):
+    A run is bucketed by hash with one sorted file per bucket, so a look-up reads
+    it without moving or sorting it again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fanout: int = 2, buckets: int = 1):
         self.spark, self.folder, self.fanout, self.buckets = spark, folder, fanout, buckets
         self.levels: list[list[str]] = []
 
@@ -42,7 +49,7 @@ class LineHistory:
     def add(self, keys: DataFrame, level: int = 0) -> None:
         """Store the hashes of ``keys`` as a run and merge the level if it is full."""
         run = f"line_run_{uuid.uuid4().hex}"
-        (keys.select(*KEY).write.format("parquet").bucketBy(self.buckets, *KEY).sortBy(*KEY)
+        (keys.select(*KEY).repartition(self.buckets, *KEY).write.format("parquet").bucketBy(self.buckets, *KEY).sortBy(*KEY)
          .option("path", f"{self.folder}/{run}").saveAsTable(run))
         self.levels += [[] for _ in range(level + 1 - len(self.levels))]
         self.levels[level].append(run)
@@ -105,9 +112,11 @@ def dedup_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    history = LineHistory(spark, new_work_dir(spark, "line-runs"))
     ids, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     source = docs.select(ids.alias("doc_id"), text.alias("text"))
+    expected = source.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = min(MAX_BUCKETS, expected // (LINE_BYTES * ROWS_PER_BUCKET) + 1)
+    history = LineHistory(spark, new_work_dir(spark, "line-runs"), buckets=buckets)
     cuts = [k / batches for k in range(1, batches)]
     bounds = source.approxQuantile("doc_id", cuts, 0.01) if cuts else []
     edges = [None, *sorted({int(b) for b in bounds}), None]
