@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -71,24 +70,18 @@ def fingerprint(text: str | None) -> str:
     return tuples.astype(">u2").tobytes().hex()
 
 
+def likeness(a: str, b: str) -> float:
+    """Share of the slots, empty in both left out, in which two fingerprints
+    agree; 1 for equal fingerprints."""
+    if a == b:
+        return 1.0
+    pairs = [(a[i:i + DIGITS], b[i:i + DIGITS]) for i in range(0, len(a), DIGITS)]
+    filled = [p for p in pairs if p != ("0" * DIGITS,) * 2]
+    return sum(x == y for x, y in filled) / len(filled)
+
+
 @F.pandas_udf(StringType())
 def order_minhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Column function: the fingerprint of each text."""
     for batch in texts:
         yield batch.map(fingerprint)
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Share of the slots, empty in both left out, in which two fingerprints
-    agree; 1 for equal fingerprints."""
-    empty = F.lit("0" * DIGITS)
-
-    def slots(keep) -> Column:
-        """Number of slots whose two values satisfy ``keep``."""
-        values = [lambda at, text=text: F.substring(text, at * DIGITS + 1, F.lit(DIGITS)) for text in (a, b)]
-        return F.size(F.filter(F.sequence(F.lit(0), F.lit(SLOTS - 1)),
-                               lambda at: keep(values[0](at), values[1](at))))
-
-    filled = slots(lambda x, y: (x != empty) | (y != empty))
-    agree = slots(lambda x, y: (x == y) & (x != empty))
-    return F.when(a == b, F.lit(1.0)).otherwise(agree / F.greatest(filled, F.lit(1)))

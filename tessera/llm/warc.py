@@ -29,7 +29,9 @@ from tessera.sources.tables import read_table
 
 MAGIC = b"\x1f\x8b\x08"
 GZIP_FRAME = 31  # zlib window setting for one gzip member
-CHUNK = 1 << 20
+CHUNK = 1 << 20         # bytes searched for the magic at once
+MEMBER_BYTES = 16 << 10  # bytes read at once while a member is decoded
+BATCH_BYTES = 4 << 20    # payload bytes handed to Spark at once
 SPLIT_BYTES = 64 << 20
 MIN_REVISIT_BYTES = 100
 RECORD_SCHEMA = ("file string, offset long, record_type string, record_id string, target_uri string,"
@@ -106,7 +108,7 @@ def member_text(source, start: int, head_only: bool = False) -> tuple[bytes, int
     member, at, parts = zlib.decompressobj(GZIP_FRAME), start, []
     source.seek(start)
     while not member.eof:
-        data = source.read(4096 if head_only else CHUNK)
+        data = source.read(MEMBER_BYTES)
         if not data:
             return None
         at += len(data)
@@ -169,25 +171,38 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
         F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
     names = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
 
+    def rows(file: str, start: int, end: int) -> Iterator[tuple]:
+        store, name = fs.FileSystem.from_uri(file)
+        with store.open_input_file(name) as source:
+            for at, fields, block in records_in(source, start, end):
+                kind = fields.get("warc-type")
+                if kind not in ("response", "revisit"):
+                    continue
+                http, body = headers(block)
+                payload = body if kind == "response" else None
+                digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+                size = int(http.get("content-length", 0))
+                if payload is not None:
+                    digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
+                yield (file, at, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
+                       fields.get("warc-refers-to"), digest, size, payload)
+
+    def batch_of(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values, t) for values, t in zip(zip(*found), RECORD_TYPES)], names)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             for file, length, start in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                store, name = fs.FileSystem.from_uri(file)
-                with store.open_input_file(name) as source:
-                    for at, fields, block in records_in(source, start, min(start + split_bytes, length)):
-                        kind = fields.get("warc-type")
-                        if kind not in ("response", "revisit"):
-                            continue
-                        http, body = headers(block)
-                        payload = body if kind == "response" else None
-                        digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
-                        size = int(http.get("content-length", 0))
-                        if payload is not None:
-                            digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
-                        row = (file, at, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
-                               fields.get("warc-refers-to"), digest, size, payload)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([v], t) for v, t in zip(row, RECORD_TYPES)], names)
+                for row in rows(file, start, min(start + split_bytes, length)):
+                    found.append(row)
+                    held += 500 + len(row[-1] or b"")
+                    if held > BATCH_BYTES:
+                        yield batch_of(found)
+                        found, held = [], 0
+        if found:
+            yield batch_of(found)
 
     tasks = spark.sparkContext.defaultParallelism
     return (ranges.repartition(tasks * 4, "path", "start").select("path", "length", "start")
