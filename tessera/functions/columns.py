@@ -72,3 +72,16 @@ def url_decode_plus(c: Column | str) -> Column:
     # that the decoder leaves them as literal percent signs.
     escaped = F.regexp_replace(text, r"%(?![0-9A-Fa-f]{2})", "%25")
     return F.coalesce(F.try_url_decode(escaped), text)
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether a text is exactly one valid JSON value, white space around it
+    allowed; false for null.
+
+    The value is read as the first of two elements of an array.  Text behind the
+    value, or a bracket that closes the array early, changes the element count.
+    """
+    value = F.col(text) if isinstance(text, str) else text
+    framed = F.from_json(F.concat(F.lit("["), value, F.lit(',"~end"]')), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(framed) == 2) & (F.get(framed, 1) == "~end"), F.lit(False))

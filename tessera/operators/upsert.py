@@ -31,42 +31,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# Partition values listed explicitly for pruning; beyond this many, a batch
-# touches so much of the table that reading it whole costs little more.
-MAX_PRUNED_VALUES = 10_000
-
-
-def partition_filter(touched: DataFrame, columns: Sequence[str],
-                     max_values: int = MAX_PRUNED_VALUES) -> Column | None:
-    """A predicate on partition columns matching exactly the partition values
-    in ``touched`` (null included), for static partition pruning of a stored
-    table.  Only the distinct partition values reach the driver; None when
-    there are more than ``max_values`` of them."""
-    cols = list(columns)
-    rows = touched.select(*cols).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        return None
-    if not rows:
-        return F.lit(False)
-    if len(cols) == 1:
-        column = F.col(cols[0])
-        values = [r[0] for r in rows if r[0] is not None]
-        cond = column.isin(values) if values else F.lit(False)
-        return cond | column.isNull() if len(values) < len(rows) else cond
-    terms = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(r[c])) for c in cols])
-             for r in rows]
-    return reduce(lambda a, b: a | b, terms)
+def partition_filter(touched: DataFrame, columns: Sequence[str]) -> Column:
+    """A predicate that holds for the partition values in ``touched`` (null
+    included), column by column, for static pruning of a stored table.  Only the
+    distinct values of each partition column reach the driver, which are no more
+    than the folders that a listing of the table returns."""
+    found = touched.agg(*[F.collect_set(c).alias(c) for c in columns],
+                        *[F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in columns]).first()
+    return reduce(Column.__and__, [
+        F.col(c).isin(found[c]) | (F.lit(found[f"null {c}"] > 0) & F.col(c).isNull())
+        for c in columns])
 
 
 def touched_partitions(stored: DataFrame, touched: DataFrame,
                        columns: Sequence[str]) -> DataFrame:
-    """Rows of ``stored`` in the partitions named by ``touched``: a pruned
-    scan when the partition values are few enough to list, a semi-join
-    otherwise."""
-    cond = partition_filter(touched, columns)
-    if cond is not None:
-        return stored.where(cond)
-    return stored.join(touched.select(*columns).distinct(), list(columns), "left_semi")
+    """Rows of ``stored`` in the partitions named by ``touched``: a scan pruned by
+    each column's values, and where several columns name a partition an exact
+    semi-join on top."""
+    pruned = stored.where(partition_filter(touched, columns))
+    if len(columns) == 1:
+        return pruned
+    names = touched.select(*columns).distinct()
+    same = reduce(Column.__and__, [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in columns])
+    return pruned.alias("s").join(names.alias("t"), same, "left_semi")
 
 
 def replace_partitions(

@@ -20,7 +20,7 @@ from tessera.operators.ordinal import with_row_ordinal
 from tessera.operators.upsert import merge_latest, table_exists
 from tessera.session import new_work_dir
 from tessera.sinks.files import copy_file, write_single_csv
-from tessera.sources.csv_files import csv_folder_scan
+from tessera.sources.csv_files import POSITION, csv_folder_scan
 from tessera.sources.tables import read_table
 
 # Columns of the keyed table: key first, then the kept fields, all text.
@@ -122,11 +122,12 @@ def combine_csv_folder(spark: SparkSession, folder: str, output: str,
     write them as one CSV with a leading unnamed index column (copied to
     ``copy_to``).  Empty fields become null; values stay text."""
     rows = csv_folder_scan(spark, folder)
-    cols = [c for c in rows.columns if not c.startswith("_")]
-    cleaned = rows.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                            for c in cols], "_file", "_block", "_seq")
-    numbered = with_row_ordinal(cleaned, ["_file", "_block", "_seq"], "row_index")
-    numbered.select("row_index", *cols).write.mode("overwrite").parquet(f"{output}/rows")
+    cols = rows.columns[:-len(POSITION)]
+    quoted = [F.col("`" + c.replace("`", "``") + "`") for c in cols]
+    cleaned = rows.select(*[F.when(c == "", None).otherwise(c).alias(n)
+                            for c, n in zip(quoted, cols)], *POSITION)
+    numbered = with_row_ordinal(cleaned, POSITION, "row_index")
+    numbered.select("row_index", *quoted).write.mode("overwrite").parquet(f"{output}/rows")
     stored = spark.read.parquet(f"{output}/rows")
     export_with_index(stored.withColumnRenamed("row_index", "index"),
                       f"{output}/combined.csv", copy_to)

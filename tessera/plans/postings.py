@@ -15,12 +15,11 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
                                StructType)
 
 from tessera.functions import (before_first_comma, between_first_and_second_comma,
-                               date_prefix)
+                               date_prefix, is_json)
 from tessera.session import new_work_dir
 from tessera.sinks.files import copy_file, write_single_csv
 from tessera.sources.tables import read_table
 
-CORRUPT = "_corrupt"
 NAMED = StructType([StructField("name", StringType())])
 POSTING = StructType([
     StructField("id", LongType()),
@@ -30,28 +29,25 @@ POSTING = StructType([
     StructField("company", StructType([StructField("name", StringType())])),
     StructField("locations", ArrayType(NAMED)),
 ])
-PAGE = StructType([StructField("results", ArrayType(POSTING)),
-                   StructField(CORRUPT, StringType())])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+# each result keeps its own text, so that one of another type costs no other posting
+PAGE = StructType([StructField("results", ArrayType(StringType()))])
 FLAT_COLUMNS = ["publication_date", "job_type", "job", "company", "city", "country"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``doc`` (parsed body), ``json_ok`` (the body is JSON) and
     ``usable`` (status 200 and a results array)."""
-    doc = F.from_json(F.col("body"), PAGE, JSON_OPTIONS)
-    parsed = pages.withColumn("doc", doc)
-    json_ok = F.col("body").isNotNull() & (
-        F.col(f"doc.{CORRUPT}").isNull() | F.try_parse_json(F.col("body")).isNotNull())
-    usable = (F.col("http_status") == 200) & json_ok & F.col("doc.results").isNotNull()
-    return parsed.withColumn("json_ok", json_ok).withColumn("usable", usable)
+    parsed = pages.withColumn("doc", F.from_json("body", PAGE)).withColumn("json_ok", is_json("body"))
+    usable = (F.col("http_status") == 200) & F.col("json_ok") & F.col("doc.results").isNotNull()
+    return parsed.withColumn("usable", usable)
 
 
 def results(pages: DataFrame) -> DataFrame:
     """One row per result element of usable pages, with its 0-based position."""
     return (parse_pages(pages).where("usable")
             .select("page_no", "fetched_at", F.posexplode("doc.results").alias("position", "r"))
-            .withColumn("position", F.col("position").cast("int")))
+            .withColumn("position", F.col("position").cast("int"))
+            .withColumn("r", F.from_json("r", POSTING)))
 
 
 def _city_country(name: Column) -> list[Column]:

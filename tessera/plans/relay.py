@@ -13,6 +13,7 @@ passed the JVM-side filter.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,34 @@ DOC_INFO = StructType([
 ])
 
 
+def _integer(digits: str) -> int | float:
+    """An integral number; one far beyond 64 bits needs no exact value."""
+    return int(digits) if len(digits) < 100 else float("inf")
+
+
+def _value(text: str) -> object:
+    """The JSON value of a text, however deeply nested."""
+    try:
+        return json.loads(text, parse_int=_integer)
+    except RecursionError:
+        # the decoder's Python version, which is only bound by the recursion limit
+        decoder = json.JSONDecoder(parse_int=_integer)
+        decoder.parse_object, decoder.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 3 * len(text))
+        try:
+            return decoder.decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _info(text: str | None) -> tuple[bool, int | None, str | None]:
     if text is None:
         return False, None, None
     try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+        value = _value(text)
+    except ValueError:
         return False, None, None
     if not isinstance(value, dict):
         return True, None, None
@@ -52,9 +75,9 @@ def json_document_info(texts: pd.Series) -> pd.DataFrame:
     """Per text: whether it is one JSON value, its top-level integral ``id``
     and its top-level string ``user``."""
     rows = [_info(t) for t in texts]
-    out = pd.DataFrame(rows, columns=["valid", "doc_id", "user"])
-    out["doc_id"] = out["doc_id"].astype("Int64")
-    return out
+    return pd.DataFrame({"valid": [r[0] for r in rows],
+                         "doc_id": pd.array([r[1] for r in rows], dtype="Int64"),
+                         "user": pd.array([r[2] for r in rows], dtype=object)})
 
 
 def with_acceptance(events: DataFrame) -> DataFrame:

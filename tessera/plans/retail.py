@@ -32,16 +32,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType
 
-from tessera.functions import flag_is_one
+from tessera.functions import flag_is_one, zero_if_null
 from tessera.operators.joins import full_outer_join_unique
 
 MONEY = DecimalType(38, 2)
 MEAN6 = DecimalType(38, 6)
-MEAN10 = DecimalType(38, 10)
 
 DAILY_KEYS = ["cal_dt", "store_key", "prod_key"]
 WEEK_KEYS = ["yr_num", "wk_num", "store_key", "prod_key"]
-DAILY_SUMS = ["sales_qty", "sales_amt", "sales_cost", "sales_mgrn"]
+DAILY_MEASURES = ["sales_qty", "sales_price", "sales_amt", "discount", "sales_cost", "sales_mgrn",
+                  "stock_on_hand_qty", "ordered_stock_qty"]
 
 WEEKLY_COLUMNS = [
     "yr_num", "wk_num", "store_key", "prod_key", "wk_sales_qty", "wk_sales_amt",
@@ -57,62 +57,15 @@ DAILY_FACT_COLUMNS = [
 ]
 
 
-# Money and quantities are decimal(38,2), daily means carry 6 places.  The
-# aggregations add them as whole hundredths and millionths in 64-bit integers,
-# which is exact and avoids arbitrary-precision arithmetic for every line;
-# values become decimals again once per group, with Spark's half-up rounding.
-# Magnitudes up to 9.2e16 (hundredths) fit; beyond that the cast fails rather
-# than wraps under ANSI mode.
-
-def _hundredths(c: str) -> Column:
-    return (F.col(c) * F.lit(100)).cast(LongType())
-
-
-def _millionths(c: Column) -> Column:
-    return (c * F.lit(1_000_000)).cast(LongType())
-
-
-def _from_units(c: Column, per_unit: int, dtype: DecimalType) -> Column:
-    """Whole units back to a decimal; exact, since the scale fits."""
-    return (c.cast("decimal(38,0)") / F.lit(per_unit)).cast(dtype)
-
-
-def _mean(total: Column, count: Column, per_unit: int, dtype: DecimalType) -> Column:
-    """total / (count * per_unit) rounded half up to the scale of ``dtype``
-    (6 or more); null when count is 0.  Spark's decimal division keeps the
-    numerator's scale, at least 6, so one rounding happens, at that scale."""
-    numerator = total.cast(f"decimal(38,{dtype.scale if dtype.scale > 6 else 0})")
-    return F.try_divide(numerator, (count * F.lit(per_unit)).cast("decimal(20,0)")).cast(dtype)
-
-
-SALES_UNITS = {"sales_qty": "qty_h", "sales_amt": "amt_h", "sales_cost": "cost_h",
-               "sales_mgrn": "mgrn_h", "ship_cost": "ship_h"}
-
-
-def daily_sales_units(txn: DataFrame) -> DataFrame:
-    """Per date, store and product (null keys are groups of their own): sums
-    of the lines in hundredths, and the sums and counts behind the means."""
-    return txn.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
-        *[F.sum(_hundredths(c)).alias(u) for c, u in SALES_UNITS.items()],
-        F.sum(_hundredths("sales_price")).alias("price_h"),
-        F.count("sales_price").alias("price_n"),
-        F.sum(_hundredths("discount")).alias("disc_h"),
-        F.count("discount").alias("disc_n"),
-    )
-
-
 def daily_sales(txn: DataFrame) -> DataFrame:
     """Sales lines summed per date, store and product (null keys form their
     own groups); prices and discounts are unweighted means of the lines,
     rounded half up to 6 places."""
-    u = daily_sales_units(txn)
-    sums = {c: _from_units(F.col(h), 100, MONEY).alias(c) for c, h in SALES_UNITS.items()}
-    return u.select(
-        "cal_dt", "store_key", "prod_key", sums["sales_qty"],
-        _mean(F.col("price_h"), F.col("price_n"), 100, MEAN6).alias("sales_price"),
-        sums["sales_amt"],
-        _mean(F.col("disc_h"), F.col("disc_n"), 100, MEAN6).alias("discount"),
-        sums["sales_cost"], sums["sales_mgrn"], sums["ship_cost"])
+    return txn.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
+        F.sum("sales_qty").alias("sales_qty"), F.avg("sales_price").alias("sales_price"),
+        F.sum("sales_amt").alias("sales_amt"), F.avg("discount").alias("discount"),
+        F.sum("sales_cost").alias("sales_cost"), F.sum("sales_mgrn").alias("sales_mgrn"),
+        F.sum("ship_cost").alias("ship_cost"))
 
 
 def stock_snapshots(stock: DataFrame) -> DataFrame:
@@ -126,100 +79,58 @@ def stock_snapshots(stock: DataFrame) -> DataFrame:
     )
 
 
-def daily_fact_units(txn: DataFrame, stock: DataFrame) -> DataFrame:
-    """The daily fact in whole units: money and quantities in hundredths,
-    mean price and discount in millionths, gaps zero-filled, flags set."""
-    sales = daily_sales_units(txn).select(
-        *DAILY_KEYS, "qty_h", "amt_h", "cost_h", "mgrn_h",
-        _millionths(_mean(F.col("price_h"), F.col("price_n"), 100, MEAN6)).alias("price_u"),
-        _millionths(_mean(F.col("disc_h"), F.col("disc_n"), 100, MEAN6)).alias("disc_u"))
-    snaps = stock.select(
-        *DAILY_KEYS, _hundredths("inventory_on_hand_qty").alias("on_hand_h"),
-        _hundredths("inventory_on_order_qty").alias("on_order_h"),
-        flag_is_one("out_of_stock_flg").alias("out_of_stock_flg"))
-    joined = full_outer_join_unique(snaps, sales, DAILY_KEYS)
-    zero = F.lit(0).cast(LongType())
-    out_of_stock = F.coalesce(F.col("out_of_stock_flg"), F.lit(False))
-    on_hand = F.coalesce(F.col("on_hand_h"), zero)
-    sold = F.coalesce(F.col("qty_h"), zero)
-    return joined.select(
-        *DAILY_KEYS, sold.alias("qty_h"),
-        *[F.coalesce(F.col(c), zero).alias(c)
-          for c in ("price_u", "amt_h", "disc_u", "cost_h", "mgrn_h")],
-        on_hand.alias("on_hand_h"), F.coalesce(F.col("on_order_h"), zero).alias("on_order_h"),
-        out_of_stock.alias("out_of_stock_flg"), (~out_of_stock).alias("in_stock_flg"),
-        (on_hand < sold).alias("low_stock_flg"))
-
-
 def daily_fact(txn: DataFrame, stock: DataFrame) -> DataFrame:
     """Daily sales joined in full to inventory snapshots, zero-filled, flagged."""
-    u = daily_fact_units(txn, stock)
-    return u.select(
-        *DAILY_KEYS,
-        _from_units(F.col("qty_h"), 100, MONEY).alias("sales_qty"),
-        _from_units(F.col("price_u"), 1_000_000, MEAN6).alias("sales_price"),
-        _from_units(F.col("amt_h"), 100, MONEY).alias("sales_amt"),
-        _from_units(F.col("disc_u"), 1_000_000, MEAN6).alias("discount"),
-        _from_units(F.col("cost_h"), 100, MONEY).alias("sales_cost"),
-        _from_units(F.col("mgrn_h"), 100, MONEY).alias("sales_mgrn"),
-        _from_units(F.col("on_hand_h"), 100, MONEY).alias("stock_on_hand_qty"),
-        _from_units(F.col("on_order_h"), 100, MONEY).alias("ordered_stock_qty"),
-        "out_of_stock_flg", "in_stock_flg", "low_stock_flg")
-
-
-def weekly_fact(daily_units: DataFrame, calendar: DataFrame, closing_day: int = 6) -> DataFrame:
+    joined = full_outer_join_unique(stock_snapshots(stock), daily_sales(txn).drop("ship_cost"),
+                                    DAILY_KEYS)
+    types = {"sales_price": MEAN6, "discount": MEAN6}
+    filled = {c: zero_if_null(c, types.get(c, MONEY)) for c in DAILY_MEASURES}
+    out_of_stock = F.coalesce("out_of_stock_flg", F.lit(False))
+    return joined.withColumns({**filled, "out_of_stock_flg": out_of_stock}).select(
+        *DAILY_FACT_COLUMNS[:-2], (~F.col("out_of_stock_flg")).alias("in_stock_flg"),
+        (F.col("stock_on_hand_qty") < F.col("sales_qty")).alias("low_stock_flg"))
+
+
+def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) -> DataFrame:
     """Sixteen weekly measures per ISO year, week, store and product, from
-    the daily fact in whole units (``daily_fact_units``).
+    the daily fact.
 
     Daily rows whose date is not in the calendar are dropped.  All measures
     come from one aggregation, so Spark plans one partial and one final pass.
     """
     cal = calendar.select("cal_dt", "yr_num", "wk_num", "day_of_wk_num")
     closing = F.col("day_of_wk_num") == F.lit(closing_day)
-    low = F.col("low_stock_flg")
-    out = F.col("out_of_stock_flg")
-    zero = F.lit(0).cast(LongType())
+    low, out = F.col("low_stock_flg"), F.col("out_of_stock_flg")
 
     def sum_when(cond: Column, value: Column) -> Column:
-        return F.sum(F.when(cond, value).otherwise(zero))
+        return F.sum(F.when(cond, value).otherwise(F.lit(0)).cast(MONEY))
 
     weekly = (
-        daily_units.join(cal, "cal_dt", "inner")
+        daily.join(cal, "cal_dt", "inner")
         .groupBy(*WEEK_KEYS)
         .agg(
-            F.sum("qty_h").alias("qty_h"), F.sum("amt_h").alias("amt_h"),
-            F.sum("price_u").alias("price_u"), F.count(F.lit(1)).alias("days"),
-            sum_when(closing, F.col("on_hand_h")).alias("eop_h"),
-            sum_when(closing, F.col("on_order_h")).alias("eop_order_h"),
-            F.sum("cost_h").alias("cost_h"),
-            sum_when(low, F.col("amt_h") - F.col("on_hand_h")).alias("pls_h"),
-            sum_when(out, F.col("amt_h")).alias("nsi_h"),
+            F.sum("sales_qty").alias("wk_sales_qty"), F.sum("sales_amt").alias("wk_sales_amt"),
+            F.avg("sales_price").alias("avg_sales_price"),
+            sum_when(closing, F.col("stock_on_hand_qty")).alias("eop_stock_on_hand_qty"),
+            sum_when(closing, F.col("ordered_stock_qty")).alias("eop_ordered_stock_qty"),
+            F.sum("sales_cost").alias("wk_sales_cost"),
+            sum_when(low, F.col("sales_amt") - F.col("stock_on_hand_qty"))
+            .alias("potential_low_stock_impact"),
+            sum_when(out, F.col("sales_amt")).alias("no_stock_impact"),
             F.count_if(low).alias("low_stock_times"),
             F.count_if(out).alias("out_of_stock_times"),
-            F.sum("disc_u").alias("disc_u"), F.sum("mgrn_h").alias("mgrn_h"),
+            F.sum("discount").alias("wk_discount"), F.sum("sales_mgrn").alias("wk_sales_mgrn"),
             F.count_if(F.col("in_stock_flg")).alias("in_stock_times"),
         )
     )
-    money = {name: _from_units(F.col(h), 100, MONEY).alias(name) for name, h in (
-        ("wk_sales_qty", "qty_h"), ("wk_sales_amt", "amt_h"), ("eop_stock_on_hand_qty", "eop_h"),
-        ("eop_ordered_stock_qty", "eop_order_h"), ("wk_sales_cost", "cost_h"),
-        ("potential_low_stock_impact", "pls_h"), ("no_stock_impact", "nsi_h"),
-        ("wk_sales_mgrn", "mgrn_h"))}
-    return weekly.select(
-        *WEEK_KEYS, money["wk_sales_qty"], money["wk_sales_amt"],
-        _mean(F.col("price_u"), F.col("days"), 1_000_000, MEAN10).alias("avg_sales_price"),
-        money["eop_stock_on_hand_qty"], money["eop_ordered_stock_qty"], money["wk_sales_cost"],
-        money["potential_low_stock_impact"], money["no_stock_impact"],
-        "low_stock_times", "out_of_stock_times",
-        _from_units(F.col("disc_u"), 1_000_000, MEAN6).alias("wk_discount"),
-        money["wk_sales_mgrn"], "in_stock_times",
-        (F.lit(1.0) - F.col("out_of_stock_times").cast(DoubleType()) / F.lit(7.0))
-        .alias("in_stock_percentage"),
-        (F.col("out_of_stock_times") + F.col("low_stock_times"))
-        .cast(LongType()).alias("low_stock_impact"),
-        F.try_divide(F.col("eop_h").cast("decimal(38,0)"), F.col("qty_h").cast("decimal(38,0)"))
-        .cast(MEAN6).alias("weeks_to_supply"),
-    )
+    return weekly.withColumns({
+        "in_stock_percentage":
+            F.lit(1.0) - F.col("out_of_stock_times").cast(DoubleType()) / F.lit(7.0),
+        "low_stock_impact":
+            (F.col("out_of_stock_times") + F.col("low_stock_times")).cast(LongType()),
+        "weeks_to_supply":
+            F.try_divide(F.col("eop_stock_on_hand_qty"), F.col("wk_sales_qty")).cast(MEAN6),
+    }).select(*WEEKLY_COLUMNS)
 
 
 def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -231,7 +142,7 @@ def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def weekly_fact_from_inputs(
     txn: DataFrame, stock: DataFrame, calendar: DataFrame, closing_day: int = 6
 ) -> DataFrame:
-    return weekly_fact(daily_fact_units(txn, stock), calendar, closing_day)
+    return weekly_fact(daily_fact(txn, stock), calendar, closing_day)
 
 
 def as_of_inputs(
@@ -401,6 +312,13 @@ def sales_quantiles_approx(txn: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def week_starts(calendar: DataFrame) -> DataFrame:
+    """The Monday of every ISO week in the calendar, also where the calendar
+    begins in the middle of it."""
+    monday = F.date_trunc("week", F.min("cal_dt")).cast("date")
+    return calendar.groupBy("yr_num", "wk_num").agg(monday.alias("week_start"))
+
+
 def week_over_week(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales per store and ISO week next to the same store's previous week.
 
@@ -409,7 +327,7 @@ def week_over_week(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     Changes are null when there is no previous week; the percentage is also
     null when the previous amount is zero.
     """
-    starts = calendar.groupBy("yr_num", "wk_num").agg(F.min("cal_dt").alias("week_start"))
+    starts = week_starts(calendar)
     per_store = (fact.groupBy("yr_num", "wk_num", "store_key")
                  .agg(F.sum("wk_sales_amt").alias("wk_sales_amt"),
                       F.sum("wk_sales_qty").alias("wk_sales_qty"))
@@ -433,33 +351,38 @@ def week_over_week(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def demand_forecast(fact: DataFrame, calendar: DataFrame, horizon: int = 4,
-                    history_weeks: int = 12) -> DataFrame:
+                    history_weeks: int | None = None) -> DataFrame:
     """Forecast weekly sales quantity for the next ``horizon`` weeks per store
     and product.
 
-    Each series is fitted with a least-squares line over its most recent
-    ``history_weeks`` weeks (fewer when the series is younger); a week without
-    a fact row counts as zero demand.  The fit uses closed-form sums
-    computed by one aggregation per series, so no series is ever collected.
-    Forecasts below zero are clipped to zero.
+    Each series is fitted with a least-squares line from its first week to the
+    calendar's last week, or over the last ``history_weeks`` weeks only; a week
+    without a fact row counts as zero demand.  Forecasts start after the
+    calendar's last week.  The fit uses closed-form sums computed by one
+    aggregation per series, so no series is ever collected.  Forecasts below
+    zero are clipped to zero.
     """
-    week_start = calendar.groupBy("yr_num", "wk_num").agg(F.min("cal_dt").alias("week_start"))
+    starts = week_starts(calendar)
+    last_week = F.lit(starts.agg(F.max("week_start")).first()[0]).cast("date")
     series = (
-        fact.join(week_start, ["yr_num", "wk_num"], "inner")
-        .select("store_key", "prod_key", "week_start",
-                F.col("wk_sales_qty").cast(DoubleType()).alias("qty"),
+        fact.join(starts, ["yr_num", "wk_num"], "inner")
+        .select("store_key", "prod_key", F.col("wk_sales_qty").cast(DoubleType()).alias("qty"),
                 F.floor(F.unix_date("week_start") / F.lit(7)).alias("t"))
     )
-    span = series.groupBy("store_key", "prod_key").agg(
-        F.max("t").alias("t_last"), F.min("t").alias("t_first"),
-        F.max("week_start").alias("last_week"))
-    span = span.withColumn("t_lo", F.greatest("t_first", F.col("t_last") - (history_weeks - 1)))
-    recent = (series.join(span, ["store_key", "prod_key"], "inner")
-              .where(F.col("t") >= F.col("t_lo"))
-              .withColumn("x", (F.col("t") - F.col("t_lo")).cast(DoubleType())))
+    span = series.groupBy("store_key", "prod_key").agg(F.min("t").alias("t_first"))
+    span = span.withColumn("last_week", last_week).withColumn(
+        "t_last", F.floor(F.unix_date("last_week") / F.lit(7)))
+    first = F.col("t_first") if history_weeks is None else F.greatest(
+        "t_first", F.col("t_last") - (history_weeks - 1))
+    span = span.withColumn("t_lo", first)
+    same_series = (F.col("s.store_key").eqNullSafe(F.col("p.store_key"))
+                   & F.col("s.prod_key").eqNullSafe(F.col("p.prod_key")))
+    recent = (span.alias("p").join(series.alias("s"), same_series & (F.col("s.t") >= F.col("p.t_lo")), "left")
+              .select("p.*", "s.qty", "s.t").na.fill(0.0, ["qty"])
+              .withColumn("x", F.coalesce(F.col("t") - F.col("t_lo"), F.lit(0)).cast(DoubleType())))
     sums = recent.groupBy("store_key", "prod_key", "t_last", "t_lo", "last_week").agg(
         F.sum("qty").alias("sy"), F.sum(F.col("x") * F.col("qty")).alias("sxy"),
-        F.count(F.lit(1)).alias("weeks_with_rows"))
+        F.count("t").alias("weeks_with_rows"))
     n = (F.col("t_last") - F.col("t_lo") + 1).cast(DoubleType())
     sx = n * (n - 1) / 2            # sum of x over 0..n-1, missing weeks included
     sxx = (n - 1) * n * (2 * n - 1) / 6

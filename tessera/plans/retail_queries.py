@@ -265,7 +265,7 @@ WITH rows AS (
 SELECT * FROM flagged WHERE len(reasons) > 0"""
 
 WEEK_OVER_WEEK_SQL = f"""WITH {_WEEKLY_FACT_CTE},
-starts AS (SELECT yr_num, wk_num, min(cal_dt) AS week_start FROM retail_calendar GROUP BY ALL),
+starts AS (SELECT yr_num, wk_num, date_trunc('week', min(cal_dt))::DATE AS week_start FROM retail_calendar GROUP BY ALL),
 per_store AS (
   SELECT f.yr_num, f.wk_num, f.store_key, s.week_start,
     sum(f.wk_sales_amt)::DECIMAL(38,2) AS amt, sum(f.wk_sales_qty)::DECIMAL(38,2) AS qty
@@ -280,22 +280,23 @@ FROM per_store c LEFT JOIN per_store p
   ON p.week_start + INTERVAL 7 DAY = c.week_start AND c.store_key IS NOT DISTINCT FROM p.store_key"""
 
 DEMAND_FORECAST_SQL = f"""WITH {_WEEKLY_FACT_CTE},
-starts AS (SELECT yr_num, wk_num, min(cal_dt) AS week_start FROM retail_calendar GROUP BY ALL),
+starts AS (SELECT yr_num, wk_num, date_trunc('week', min(cal_dt))::DATE AS week_start FROM retail_calendar GROUP BY ALL),
 series AS (
   SELECT f.store_key, f.prod_key, s.week_start, f.wk_sales_qty::DOUBLE AS qty,
     floor((s.week_start - DATE '1970-01-01') / 7)::BIGINT AS t
   FROM weekly_fact f JOIN starts s ON f.yr_num = s.yr_num AND f.wk_num = s.wk_num
 ),
 span AS (
-  SELECT store_key, prod_key, max(t) AS t_last, max(week_start) AS last_week,
-    greatest(min(t), max(t) - 11) AS t_lo
+  SELECT store_key, prod_key, min(t) AS t_lo, (SELECT max(week_start) FROM starts) AS last_week,
+    floor(((SELECT max(week_start) FROM starts) - DATE '1970-01-01') / 7)::BIGINT AS t_last
   FROM series GROUP BY ALL
 ),
 fit AS (
   SELECT p.store_key, p.prod_key, p.last_week, (p.t_last - p.t_lo + 1)::DOUBLE AS n,
     sum(s.qty) AS sy, sum((s.t - p.t_lo)::DOUBLE * s.qty) AS sxy,
     count(*)::BIGINT AS weeks_with_rows
-  FROM series s JOIN span p ON s.store_key = p.store_key AND s.prod_key = p.prod_key
+  FROM series s JOIN span p ON s.store_key IS NOT DISTINCT FROM p.store_key
+    AND s.prod_key IS NOT DISTINCT FROM p.prod_key
   WHERE s.t >= p.t_lo
   GROUP BY ALL
 ),

@@ -14,16 +14,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from tessera.functions import epoch_millis_floor
+from tessera.functions import epoch_millis_floor, is_json
 from tessera.operators.components import connected_components
 from tessera.operators.latest import latest_per_key
 from tessera.schemas import BUS_COLUMNS, BUS_ROW
 
+# directionId keeps its JSON type, so that only a JSON string counts as one
+AFTER_IMAGE = StructType([StructField("directionId", VariantType()) if f.name == "directionId" else f
+                          for f in BUS_ROW.fields])
 ENVELOPE = StructType([
     StructField("payload", StructType([
-        StructField("after", BUS_ROW),
+        StructField("after", AFTER_IMAGE),
         StructField("op", StringType()),
     ])),
 ])
@@ -36,21 +39,21 @@ UPSERT_OPS = ["c", "r", "u"]
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
     """Feed rows with ``env`` (the parsed envelope) and ``parsed`` (true when
-    the value is a JSON object).
-
-    Validity is judged by listing the object's top-level keys, which fails on
-    broken text only; the typed parse returns partial results, so a field of
-    the wrong type becomes null without losing the rest of the row."""
-    env = F.from_json(F.col("value"), ENVELOPE)
-    parsed = F.col("value").isNotNull() & F.json_object_keys(F.col("value")).isNotNull()
-    return feed.withColumn("env", env).withColumn("parsed", parsed)
+    the value is one valid JSON value).  The typed parse returns partial results,
+    so a field of the wrong type becomes null without losing the rest."""
+    env = F.from_json(F.col("value"), ENVELOPE, {"allowNonNumericNumbers": "false"})
+    return feed.withColumn("env", env).withColumn("parsed", is_json("value"))
 
 
 def unwrap_parsed(p: DataFrame) -> DataFrame:
     """``cdc_unwrap`` over rows already passed through ``parse_envelopes``."""
+    fields = {c: F.col(f"env.payload.after.{c}") for c in BUS_COLUMNS}
+    direction = fields["directionId"]
+    fields["directionId"] = F.when(F.schema_of_variant(direction) == "STRING",
+                                   F.variant_get(direction, "$", "string"))
     return p.where(F.col("parsed") & F.col("env.payload.after").isNotNull()).select(
         "msg_offset", F.col("env.payload.op").alias("op"),
-        *[F.col(f"env.payload.after.{c}").alias(c) for c in BUS_COLUMNS])
+        *[value.alias(c) for c, value in fields.items()])
 
 
 def cdc_unwrap(feed: DataFrame) -> DataFrame:
@@ -65,8 +68,9 @@ def quarantine_parsed(p: DataFrame, columns: list[str]) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
         .when(~F.col("parsed"), F.lit("unparseable"))
+        .when(F.col("env.payload.after").isNotNull(), None)
         .when(F.col("env.payload.op") == F.lit("d"), F.lit("delete"))
-        .when(F.col("env.payload.after").isNull(), F.lit("no_after"))
+        .otherwise(F.lit("no_after"))
     )
     return p.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -81,7 +81,7 @@ def feed_schema_infer_report(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "bus-sample")
     transit.sample_message(_feed(spark, root)).where("value IS NOT NULL") \
         .coalesce(1).write.text(path)
-    schema = spark.read.json(path).schema
+    schema = spark.read.json(path, multiLine=True).schema
     return spark.createDataFrame(transit.leaf_fields(schema), "field string, data_type string")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,21 +32,31 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 
 def write_single_csv(df: DataFrame, path: str,
                      order_by: Sequence[Column | str] | None = None) -> str:
-    """Write ``df`` as one headed CSV part file in the Spark output folder
-    ``path`` (replacing an earlier output) and return the part file's path.
+    """Write ``df`` as one headed CSV file at ``path``, replacing an earlier file.
 
     Sorting runs in parallel (range partitioning); only the final write is a
-    single task, which is what one file requires.
+    single task, which is what one file requires.  Spark writes into a folder
+    beside the target, whose one part is then moved into place.  For large tables
+    ``write_csv_folder`` writes in parallel.
     """
     spark = df.sparkSession
+    staging = f"{path}-{uuid.uuid4().hex[:12]}.writing"
     staged = df.orderBy(*order_by) if order_by else df
-    staged.coalesce(1).write.mode("overwrite").options(**EXACT_CSV).csv(path)
-    fs, folder = _fs(spark, path)
+    staged.coalesce(1).write.options(**EXACT_CSV).csv(staging)
+    fs, folder = _fs(spark, staging)
     produced = [s.getPath() for s in fs.listStatus(folder)
                 if s.getPath().getName().startswith("part-")]
     if len(produced) != 1:
-        raise RuntimeError(f"expected one CSV part in {path}, found {len(produced)}")
-    return produced[0].toString()
+        raise RuntimeError(f"expected one CSV part for {path}, found {len(produced)}")
+    jvm, target = spark.sparkContext._jvm, _fs(spark, path)[1]
+    renames = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(renames, 1)
+    replace[0] = renames.OVERWRITE
+    qualified = fs.makeQualified(folder)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        qualified.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(produced[0], target, replace)
+    fs.delete(folder, True)
+    return target.toString()
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> str:

@@ -104,12 +104,16 @@ def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     return out
 
 
+# Where a row stands; names that a CSV header is unlikely to hold.
+POSITION = ["__source_file", "__split_start", "__split_row"]
+
+
 def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
     """All rows of all ``suffix`` files in ``folder``, aligned by column name.
 
-    Adds ``_file`` (file name), ``_block`` (start of the file split) and
-    ``_seq`` (increasing within a split), which together give each row's
-    position in file-name and file order.
+    The last three columns, ``POSITION``, are the file name, the start of the
+    file split and a number that increases within a split; together they give
+    each row's position in file-name and file order.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     paths = list_files(spark, folder, suffix)
@@ -122,19 +126,19 @@ def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> D
         frame = (spark.read.schema(schema).option("header", "true")
                  .option("enforceSchema", "true").option("multiLine", "true")
                  .option("escape", '"').csv(paths)
-                 .select("*", F.col("_metadata.file_name").alias("_file"),
-                         F.col("_metadata.file_block_start").alias("_block"),
-                         F.monotonically_increasing_id().alias("_seq")))
+                 .select("*", F.col("_metadata.file_name").alias(POSITION[0]),
+                         F.col("_metadata.file_block_start").alias(POSITION[1]),
+                         F.monotonically_increasing_id().alias(POSITION[2])))
         frames.append(frame)
     if not frames:
-        return spark.createDataFrame([], "_file string, _block long, _seq long")
+        return spark.createDataFrame([], f"`{POSITION[0]}` string, `{POSITION[1]}` long, `{POSITION[2]}` long")
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     first_seen: list[str] = []
     for header in groups:
         first_seen.extend(c for c in header if c not in first_seen)
-    return out.select(*first_seen, "_file", "_block", "_seq")
+    return out.select(*["`" + c.replace("`", "``") + "`" for c in first_seen], *POSITION)
 
 
 def ordinal_csv_scan(spark: SparkSession, path: str, fields: dict[int, str],

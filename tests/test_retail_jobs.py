@@ -1,5 +1,4 @@
 import csv
-import glob
 import os
 
 import pytest
@@ -20,10 +19,10 @@ def test_snapshot_export_counts_and_files(spark, small, scratch):
         counts = retail_jobs.snapshot_export(spark, inputs, "2023-06-30", scratch)
     assert_same_rows(counts, retail_jobs.SNAPSHOT_EXPORT_SQL, small)
     rows = {r.table: r.rows for r in counts.collect()}
+    assert {f for f in os.listdir(f"{scratch}/2023-06-30") if f[0] != "."} == {
+        f"{name}.csv" for name in retail_jobs.EXPORT_NAMES}
     for name in retail_jobs.EXPORT_NAMES:
-        parts = glob.glob(f"{scratch}/2023-06-30/{name}.csv/part-*.csv")
-        assert len(parts) == 1
-        with open(parts[0], newline="", encoding="utf-8") as fh:
+        with open(f"{scratch}/2023-06-30/{name}.csv", newline="", encoding="utf-8") as fh:
             lines = list(csv.reader(fh))
         assert lines[0] == [f.name for f in schemas.RETAIL_INPUTS[name].fields]
         assert len(lines) - 1 == rows[name]
