@@ -28,6 +28,7 @@ DOC_INFO = StructType([
     StructField("valid", BooleanType()),
     StructField("doc_id", LongType()),
     StructField("user", StringType()),
+    StructField("namespace", LongType()),
 ])
 
 
@@ -53,31 +54,35 @@ def _value(text: str) -> object:
             sys.setrecursionlimit(limit)
 
 
-def _info(text: str | None) -> tuple[bool, int | None, str | None]:
+def _long(value: object) -> int | None:
+    """An integral JSON number that fits 64 bits, else None."""
+    fits = isinstance(value, int) and not isinstance(value, bool) and INT64_MIN <= value <= INT64_MAX
+    return value if fits else None
+
+
+def _info(text: str | None) -> tuple[bool, int | None, str | None, int | None]:
     if text is None:
-        return False, None, None
+        return False, None, None, None
     try:
         value = _value(text)
     except ValueError:
-        return False, None, None
+        return False, None, None, None
     if not isinstance(value, dict):
-        return True, None, None
-    doc_id = value.get("id")
-    if isinstance(doc_id, bool) or not isinstance(doc_id, int) \
-            or not INT64_MIN <= doc_id <= INT64_MAX:
-        doc_id = None
+        return True, None, None, None
     user = value.get("user")
-    return True, doc_id, user if isinstance(user, str) else None
+    return (True, _long(value.get("id")), user if isinstance(user, str) else None,
+            _long(value.get("namespace")))
 
 
 @F.pandas_udf(DOC_INFO)
 def json_document_info(texts: pd.Series) -> pd.DataFrame:
-    """Per text: whether it is one JSON value, its top-level integral ``id``
-    and its top-level string ``user``."""
+    """Per text: whether it is one JSON value, its top-level integral ``id`` and
+    ``namespace`` and its top-level string ``user``."""
     rows = [_info(t) for t in texts]
     return pd.DataFrame({"valid": [r[0] for r in rows],
                          "doc_id": pd.array([r[1] for r in rows], dtype="Int64"),
-                         "user": pd.array([r[2] for r in rows], dtype=object)})
+                         "user": pd.array([r[2] for r in rows], dtype=object),
+                         "namespace": pd.array([r[3] for r in rows], dtype="Int64")})
 
 
 def with_acceptance(events: DataFrame) -> DataFrame:
@@ -103,6 +108,14 @@ def documents(events: DataFrame) -> DataFrame:
         F.col("data").alias("doc"))
 
 
+def user_activity(events: DataFrame) -> DataFrame:
+    """Accepted events per user, namespace and UTC hour of receipt; events whose
+    data names no user are left out, a missing namespace is a group of its own."""
+    a = with_acceptance(events).where(F.col("is_message") & F.col("info.valid") & F.col("info.user").isNotNull())
+    return (a.groupBy("info.user", "info.namespace", F.date_trunc("hour", "recv_ts").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("events")))
+
+
 def reject_counts(events: DataFrame) -> DataFrame:
     """Events dropped because they are not messages or their data is not
     valid JSON; both reasons are always listed."""
@@ -120,5 +133,9 @@ def valid_events_report(spark: SparkSession, root: str) -> DataFrame:
     return valid_events(read_table(spark, root, "relay_events"))
 
 
+def user_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    return user_activity(read_table(spark, root, "relay_events"))
+
+
 def reject_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return reject_counts(read_table(spark, root, "relay_events"))

@@ -402,3 +402,49 @@ def demand_forecast(fact: DataFrame, calendar: DataFrame, horizon: int = 4,
         .alias("forecast_qty"),
         F.col("n").cast(LongType()).alias("history_weeks"), "weeks_with_rows",
     )
+
+
+def promotion_lift(txn: DataFrame, stock: DataFrame) -> DataFrame:
+    """Mean daily sales quantity on promotion days against other days, per store
+    and product.  The days are those with a stock snapshot that says whether there
+    was a promotion; a day without sales counts as zero."""
+    days = (stock.dropna(subset=DAILY_KEYS).groupBy(*DAILY_KEYS)
+            .agg(F.max("promotion_flg").alias("promo")).where("promo IS NOT NULL"))
+    sold = txn.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
+        F.sum("sales_qty").alias("qty"))
+    promo, qty = F.col("promo"), zero_if_null("qty")
+    totals = days.join(sold, DAILY_KEYS, "left").groupBy("store_key", "prod_key").agg(
+        F.count_if(promo).alias("promo_days"), F.count_if(~promo).alias("other_days"),
+        F.sum(F.when(promo, qty)).cast("double").alias("promo_qty"),
+        F.sum(F.when(~promo, qty)).cast("double").alias("other_qty"))
+    means = totals.select("store_key", "prod_key", "promo_days", "other_days",
+                          F.try_divide("promo_qty", "promo_days").alias("promo_avg_qty"),
+                          F.try_divide("other_qty", "other_days").alias("other_avg_qty"))
+    return means.withColumn("lift", F.try_divide("promo_avg_qty", "other_avg_qty"))
+
+
+def weekly_waste(stock: DataFrame, calendar: DataFrame, product: DataFrame) -> DataFrame:
+    """Waste quantity per ISO week, store and product category.  Unknown products
+    fall into the null category, so no waste is lost."""
+    return (stock.join(calendar.select("cal_dt", "yr_num", "wk_num"), "cal_dt")
+            .join(product.select("prod_key", "category_key"), "prod_key", "left")
+            .groupBy("yr_num", "wk_num", "store_key", "category_key")
+            .agg(zero_if_null(F.sum("waste_qty")).alias("waste_qty")))
+
+
+def basket_pairs(txn: DataFrame) -> DataFrame:
+    """Products bought in one transaction: per pair, the baskets with both, with
+    either, and how much more often they meet than by chance (``lift``).  Returned
+    lines are left out."""
+    items = txn.where("sales_qty > 0 AND trans_id IS NOT NULL AND prod_key IS NOT NULL").select(
+        "trans_id", "prod_key").distinct()
+    baskets = items.agg(F.count_distinct("trans_id")).first()[0]
+    single = items.groupBy("prod_key").agg(F.count(F.lit(1)).alias("n"))
+    a, b = items.withColumnRenamed("prod_key", "prod_a"), items.withColumnRenamed("prod_key", "prod_b")
+    pairs = (a.join(b, "trans_id").where("prod_a < prod_b").groupBy("prod_a", "prod_b")
+             .agg(F.count(F.lit(1)).alias("baskets_both")))
+    counted = (pairs.join(single.toDF("prod_a", "baskets_a"), "prod_a")
+               .join(single.toDF("prod_b", "baskets_b"), "prod_b"))
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    return counted.select("prod_a", "prod_b", "baskets_both", "baskets_a", "baskets_b",
+                          (F.col("baskets_both") * F.lit(float(baskets)) / by_chance).alias("lift"))

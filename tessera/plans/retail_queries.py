@@ -96,6 +96,20 @@ def demand_forecast_report(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "retail_calendar"))
 
 
+def promotion_lift_report(spark: SparkSession, root: str) -> DataFrame:
+    txn, stock, _ = _inputs(spark, root)
+    return retail.promotion_lift(txn, stock)
+
+
+def waste_report(spark: SparkSession, root: str) -> DataFrame:
+    _, stock, cal = _inputs(spark, root)
+    return retail.weekly_waste(stock, cal, read_table(spark, root, "retail_product"))
+
+
+def basket_pairs_report(spark: SparkSession, root: str) -> DataFrame:
+    return retail.basket_pairs(read_table(spark, root, "retail_txn"))
+
+
 # --- SQL statements of the same results --------------------------------------
 # Decimal means are computed on integers (hundredths and millionths) and
 # rounded half away from zero, as Spark rounds decimal division.
@@ -313,3 +327,39 @@ SELECT store_key, prod_key, k::INTEGER AS weeks_ahead,
   greatest((sy - slope * sx) / n + slope * (n - 1 + k), 0.0) AS forecast_qty,
   n::BIGINT AS history_weeks, weeks_with_rows
 FROM coef, range(1, 5) r(k)"""
+
+
+PROMOTION_LIFT_SQL = """
+WITH days AS (
+  SELECT cal_dt, store_key, prod_key, bool_or(promotion_flg) AS promo FROM retail_stock
+  WHERE cal_dt IS NOT NULL AND store_key IS NOT NULL AND prod_key IS NOT NULL
+  GROUP BY ALL HAVING bool_or(promotion_flg) IS NOT NULL
+), sold AS (
+  SELECT trans_dt, store_key, prod_key, sum(sales_qty) AS qty FROM retail_txn GROUP BY ALL
+), t AS (
+  SELECT d.store_key, d.prod_key, count(*) FILTER (promo) AS np, count(*) FILTER (NOT promo) AS no,
+    sum(coalesce(qty, 0)) FILTER (promo)::DOUBLE AS qp, sum(coalesce(qty, 0)) FILTER (NOT promo)::DOUBLE AS qo
+  FROM days d LEFT JOIN sold s
+    ON d.cal_dt = s.trans_dt AND d.store_key = s.store_key AND d.prod_key = s.prod_key
+  GROUP BY ALL
+)
+SELECT store_key, prod_key, np AS promo_days, no AS other_days, qp / np AS promo_avg_qty,
+  qo / no AS other_avg_qty, (qp / np) / nullif(qo / no, 0) AS lift
+FROM t"""
+
+WASTE_SQL = """
+SELECT c.yr_num, c.wk_num, s.store_key, p.category_key,
+  coalesce(sum(s.waste_qty), 0)::DECIMAL(38,2) AS waste_qty
+FROM retail_stock s JOIN retail_calendar c ON s.cal_dt = c.cal_dt
+LEFT JOIN retail_product p ON s.prod_key = p.prod_key
+GROUP BY ALL"""
+
+BASKET_PAIRS_SQL = """
+WITH items AS (SELECT DISTINCT trans_id, prod_key FROM retail_txn
+               WHERE sales_qty > 0 AND trans_id IS NOT NULL AND prod_key IS NOT NULL),
+     single AS (SELECT prod_key, count(*) AS n FROM items GROUP BY ALL),
+     pairs AS (SELECT a.prod_key AS prod_a, b.prod_key AS prod_b, count(*) AS n
+               FROM items a JOIN items b ON a.trans_id = b.trans_id AND a.prod_key < b.prod_key GROUP BY ALL)
+SELECT prod_a, prod_b, p.n AS baskets_both, a.n AS baskets_a, b.n AS baskets_b,
+  p.n * (SELECT count(DISTINCT trans_id) FROM items)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN single a ON prod_a = a.prod_key JOIN single b ON prod_b = b.prod_key"""

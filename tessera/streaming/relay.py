@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.upsert import table_exists
 from tessera.plans import relay
-from tessera.session import with_dynamic_overwrite
+from tessera.session import new_work_dir, ship_package, with_dynamic_overwrite
+from tessera.sources.streams import table_stream, topic_stream
 
 
 def _published_before(spark: SparkSession, log_path: str, batch_id: int) -> int:
@@ -114,13 +115,34 @@ def start_document_store(events: DataFrame, table_path: str, checkpoint: str,
     return writer.start()
 
 
+def start_publisher(events: DataFrame, topic_path: str | None, checkpoint: str,
+                    kafka_options: dict[str, str] | None = None,
+                    available_now: bool = False) -> StreamingQuery:
+    """Publish every accepted event to a topic, one unkeyed message each."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        publish(relay.valid_events(batch).withColumn("batch_id", F.lit(batch_id)),
+                topic_path, kafka_options)
+
+    writer = events.writeStream.queryName("event_publisher").foreachBatch(run).option(
+        "checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_topic_documents(messages: DataFrame, table_path: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Append every message of a topic as a document (doc, doc_id, user)."""
+    ship_package(messages.sparkSession)
+    docs = messages.withColumn("info", relay.json_document_info("value")).select(
+        F.col("value").alias("doc"), "info.doc_id", "info.user")
+    writer = (docs.writeStream.queryName("topic_documents").format("parquet")
+              .option("path", table_path).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 # --- queries over a tables folder -------------------------------------------
 
 def relay_stream_report(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
     """Relay the ``relay_events`` table as a stream; returns what was published."""
-    from tessera.session import new_work_dir
-    from tessera.sources.streams import table_stream
-
     work = new_work_dir(spark, "relay")
     run_relay(table_stream(spark, root, "relay_events"), f"{work}/published",
               f"{work}/rejects", f"{work}/checkpoint", limit, topic_path=f"{work}/topic",
@@ -132,10 +154,19 @@ def relay_stream_report(spark: SparkSession, root: str, limit: int = 100) -> Dat
 
 def document_store_report(spark: SparkSession, root: str) -> DataFrame:
     """Store every accepted ``relay_events`` row as a document; returns the table."""
-    from tessera.session import new_work_dir
-    from tessera.sources.streams import table_stream
-
     work = new_work_dir(spark, "documents")
     start_document_store(table_stream(spark, root, "relay_events"), f"{work}/table",
                          f"{work}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{work}/table")
+
+
+def topic_documents_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish ``relay_events`` to a topic, then read the topic from its earliest
+    message into a document table; returns the table."""
+    work = new_work_dir(spark, "topic")
+    start_publisher(table_stream(spark, root, "relay_events"), f"{work}/topic",
+                    f"{work}/publisher", available_now=True).awaitTermination()
+    messages = topic_stream(spark, "events", folder=f"{work}/topic")
+    start_topic_documents(messages, f"{work}/documents", f"{work}/consumer",
+                          available_now=True).awaitTermination()
+    return spark.read.schema("doc string, doc_id long, user string").parquet(f"{work}/documents")
