@@ -27,7 +27,7 @@ MAX_REPEATED_PERCENT = 30
 MEASURES = {
     "symbol_rate": 0.01,      # symbols per character
     "dup_line_rate": 0.10,    # repeated lines per line
-    "repeat_rate": 0.05,      # words in repeated passages per word
+    "repeat_rate": 0.06,      # words in repeated passages per word
     "word_length": 1.0,       # characters per word
 }
 FENCE = 5.0       # how many spreads (90 % quantile less median) above the median pass
