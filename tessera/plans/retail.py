@@ -27,6 +27,7 @@ aggregation holding all sixteen measures.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,48 +58,52 @@ DAILY_FACT_COLUMNS = [
 ]
 
 
-def daily_sales(txn: DataFrame) -> DataFrame:
+def daily_sales(txn: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales lines summed per date, store and product (null keys form their
     own groups); prices and discounts are unweighted means of the lines,
-    rounded half up to 6 places."""
-    return txn.groupBy(F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
+    rounded half up to 6 places.
+
+    Here and below, ``by`` names columns that keep independent inputs apart,
+    such as the snapshots of several nights in one table."""
+    return txn.groupBy(*by, F.col("trans_dt").alias("cal_dt"), "store_key", "prod_key").agg(
         F.sum("sales_qty").alias("sales_qty"), F.avg("sales_price").alias("sales_price"),
         F.sum("sales_amt").alias("sales_amt"), F.avg("discount").alias("discount"),
         F.sum("sales_cost").alias("sales_cost"), F.sum("sales_mgrn").alias("sales_mgrn"),
         F.sum("ship_cost").alias("ship_cost"))
 
 
-def stock_snapshots(stock: DataFrame) -> DataFrame:
+def stock_snapshots(stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Inventory rows renamed to the daily fact's names, flag made boolean.
     Rows are not deduplicated: a repeated key repeats the sales it meets."""
     return stock.select(
-        "cal_dt", "store_key", "prod_key",
+        *by, "cal_dt", "store_key", "prod_key",
         F.col("inventory_on_hand_qty").alias("stock_on_hand_qty"),
         F.col("inventory_on_order_qty").alias("ordered_stock_qty"),
         flag_is_one("out_of_stock_flg").alias("out_of_stock_flg"),
     )
 
 
-def daily_fact(txn: DataFrame, stock: DataFrame) -> DataFrame:
+def daily_fact(txn: DataFrame, stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Daily sales joined in full to inventory snapshots, zero-filled, flagged."""
-    joined = full_outer_join_unique(stock_snapshots(stock), daily_sales(txn).drop("ship_cost"),
-                                    DAILY_KEYS)
+    joined = full_outer_join_unique(stock_snapshots(stock, by),
+                                    daily_sales(txn, by).drop("ship_cost"), [*by, *DAILY_KEYS])
     types = {"sales_price": MEAN6, "discount": MEAN6}
     filled = {c: zero_if_null(c, types.get(c, MONEY)) for c in DAILY_MEASURES}
     out_of_stock = F.coalesce("out_of_stock_flg", F.lit(False))
     return joined.withColumns({**filled, "out_of_stock_flg": out_of_stock}).select(
-        *DAILY_FACT_COLUMNS[:-2], (~F.col("out_of_stock_flg")).alias("in_stock_flg"),
+        *by, *DAILY_FACT_COLUMNS[:-2], (~F.col("out_of_stock_flg")).alias("in_stock_flg"),
         (F.col("stock_on_hand_qty") < F.col("sales_qty")).alias("low_stock_flg"))
 
 
-def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) -> DataFrame:
+def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6,
+                by: Sequence[str] = ()) -> DataFrame:
     """Sixteen weekly measures per ISO year, week, store and product, from
     the daily fact.
 
     Daily rows whose date is not in the calendar are dropped.  All measures
     come from one aggregation, so Spark plans one partial and one final pass.
     """
-    cal = calendar.select("cal_dt", "yr_num", "wk_num", "day_of_wk_num")
+    cal = calendar.select(*by, "cal_dt", "yr_num", "wk_num", "day_of_wk_num")
     closing = F.col("day_of_wk_num") == F.lit(closing_day)
     low, out = F.col("low_stock_flg"), F.col("out_of_stock_flg")
 
@@ -106,8 +111,8 @@ def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) ->
         return F.sum(F.when(cond, value).otherwise(F.lit(0)).cast(MONEY))
 
     weekly = (
-        daily.join(cal, "cal_dt", "inner")
-        .groupBy(*WEEK_KEYS)
+        daily.join(cal, [*by, "cal_dt"], "inner")
+        .groupBy(*by, *WEEK_KEYS)
         .agg(
             F.sum("sales_qty").alias("wk_sales_qty"), F.sum("sales_amt").alias("wk_sales_amt"),
             F.avg("sales_price").alias("avg_sales_price"),
@@ -130,7 +135,7 @@ def weekly_fact(daily: DataFrame, calendar: DataFrame, closing_day: int = 6) ->
             (F.col("out_of_stock_times") + F.col("low_stock_times")).cast(LongType()),
         "weeks_to_supply":
             F.try_divide(F.col("eop_stock_on_hand_qty"), F.col("wk_sales_qty")).cast(MEAN6),
-    }).select(*WEEKLY_COLUMNS)
+    }).select(*by, *WEEKLY_COLUMNS)
 
 
 def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -140,9 +145,10 @@ def sort_by_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def weekly_fact_from_inputs(
-    txn: DataFrame, stock: DataFrame, calendar: DataFrame, closing_day: int = 6
+    txn: DataFrame, stock: DataFrame, calendar: DataFrame, closing_day: int = 6,
+    by: Sequence[str] = ()
 ) -> DataFrame:
-    return weekly_fact(daily_fact(txn, stock), calendar, closing_day)
+    return weekly_fact(daily_fact(txn, stock, by), calendar, closing_day, by)
 
 
 def as_of_inputs(

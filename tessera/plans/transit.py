@@ -12,7 +12,7 @@ one vehicle, so deletes remove nothing from the latest-state views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -35,6 +35,7 @@ VEHICLE_KEY = ["routeId", "id"]
 NEWEST_EVENT = ["event_time", "record_id", "msg_offset"]
 LAST_ARRIVAL = ["msg_offset"]
 UPSERT_OPS = ["c", "r", "u"]
+EARTH_RADIUS_KM = 6371.0
 
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
@@ -160,35 +161,99 @@ def records_latest_by_arrival(unwrapped: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["record_id"], ["msg_offset"], ["msg_offset", *BUS_COLUMNS])
 
 
+def with_previous(reports: DataFrame, group: list[str], order: list[str],
+                  columns: list[str]) -> DataFrame:
+    """Add ``previous``: ``columns`` of the report before in ``order`` within the
+    group, null for its first one.
+
+    The ordering window runs per group and UTC day of ``event_time``, which must
+    come first in ``order``, so a busy group is spread over its days instead of
+    one task.  The first report of a day takes its predecessor from a table of
+    last reports (one row per group and day).
+    """
+    value = F.struct(*columns)
+    rows = reports.withColumn("day", F.floor(F.col("event_time") / F.lit(86_400_000)))
+    last = rows.groupBy(*group, "day").agg(F.max_by(value, F.struct(*order)).alias("last"))
+    days = Window.partitionBy(*group).orderBy("day")
+    carried = last.select(*group, "day", F.lag("last").over(days).alias("carried"))
+    within = Window.partitionBy(*group, "day").orderBy(*order)
+    return (rows.withColumn("in_day", F.lag(value).over(within))
+            .join(carried, [*group, "day"], "left")
+            .withColumn("previous", F.coalesce("in_day", "carried"))
+            .drop("day", "in_day", "carried"))
+
+
 def report_gaps(unwrapped: DataFrame) -> DataFrame:
     """Per report, the milliseconds since the previous report on the same
     route and direction (ordered by event time, then record id); null for a
-    route's first report.  Each record counts once, in its last version.
-
-    The ordering window runs per route, direction and UTC day, so a busy
-    route is spread over its days instead of one task.  The first report of
-    a day takes its predecessor from a per-day table of last reports (one row
-    per route, direction and day), carried forward over days without reports.
+    route's first report.  Each record counts once, in its last version."""
+    records = records_latest_by_arrival(unwrapped).dropna(
+        subset=["routeId", "directionId", "event_time"])
+    return with_previous(records, ["routeId", "directionId"], ["event_time", "record_id"],
+                         ["event_time"]).select(
+        "routeId", "directionId", "record_id", "id", "event_time",
+        (F.col("event_time") - F.col("previous.event_time")).alias("gap_ms"))
+
+
+def route_headways(unwrapped: DataFrame) -> DataFrame:
+    """Time between the passes of successive different vehicles on each route
+    and direction.
+
+    A pass is a run of successive reports by one vehicle and starts with its
+    first report.  Each row gives a pass, the vehicle before and the milliseconds
+    between the two starts; the first pass of a route and direction has no row.
+    """
+    line, order = ["routeId", "directionId"], ["event_time", "id"]
+    reports = records_latest_by_arrival(unwrapped).select(*line, *order).dropna()
+    vehicle_before = F.col("previous.id")
+    starts = (with_previous(reports, line, order, ["id"])
+              .where(vehicle_before.isNull() | (vehicle_before != F.col("id"))).drop("previous"))
+    return with_previous(starts, line, order, order).where(vehicle_before.isNotNull()).select(
+        *line, "id", F.col("event_time").alias("pass_start"), vehicle_before.alias("previous_id"),
+        (F.col("event_time") - F.col("previous.event_time")).alias("headway_ms"))
+
+
+def distance_km(a: Column, b: Column) -> Column:
+    """Great-circle distance of two (lat, lon) structs in degrees, on a sphere."""
+    lat_a, lat_b = F.radians(a["lat"]), F.radians(b["lat"])
+    half_lat, half_lon = (lat_b - lat_a) / 2, F.radians(b["lon"] - a["lon"]) / 2
+    chord = F.sin(half_lat) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin(half_lon) ** 2
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
+def vehicle_trips(unwrapped: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each vehicle's trips: successive reports on one route without a pause of
+    more than ``pause_minutes``, with their number and the distance driven.
+
+    Reports without a position count, but don't change the distance.  A trip is
+    known by its first report, which each later report finds by looking back.
     """
-    records = records_latest_by_arrival(unwrapped).where(
-        F.col("routeId").isNotNull() & F.col("directionId").isNotNull()
-        & F.col("event_time").isNotNull())
-    day = F.floor(F.col("event_time") / F.lit(86_400_000)).cast("long")
-    rows = records.select("record_id", "id", "routeId", "directionId", "event_time",
-                          day.alias("day"))
-    line = ["routeId", "directionId"]
-    within = Window.partitionBy(*line, "day").orderBy("event_time", "record_id")
-    prev_in_day = F.lag("event_time").over(within)
-    last_of_day = rows.groupBy(*line, "day").agg(F.max("event_time").alias("last_time"))
-    carried = last_of_day.select(
-        *line, "day",
-        F.max("last_time").over(Window.partitionBy(*line).orderBy("day")
-                                .rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_day"))
-    out = rows.withColumn("prev_in_day", prev_in_day).join(carried, [*line, "day"], "left")
-    previous = F.coalesce(F.col("prev_in_day"), F.col("before_day"))
-    return out.select("routeId", "directionId", "record_id", "id", "event_time",
-                      (F.col("event_time") - previous).alias("gap_ms"))
+    order = ["event_time", "routeId", "record_id"]
+    reports = (records_latest_by_arrival(unwrapped).dropna(subset=["id", *order])
+               .select("id", *order, "lat", "lon"))
+    before = F.col("previous")
+    starts = (before.isNull() | (before["routeId"] != F.col("routeId"))
+              | (F.col("event_time") - before["event_time"] > pause_minutes * 60_000))
+    marked = with_previous(reports, ["id"], order, order).withColumn("starts", starts)
+    day = F.floor(F.col("event_time") / F.lit(86_400_000))
+    marked = marked.withColumn("day", day).drop("previous")
+    # trips are numbered per vehicle: those begun on earlier days, then within the day
+    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (marked.groupBy("id", "day").agg(F.count_if("starts").alias("begun"))
+             .select("id", "day", F.coalesce(F.sum("begun").over(earlier), F.lit(0)).alias("begun")))
+    today = Window.partitionBy("id", "day").orderBy(*order)
+    trips = (marked.withColumn("today", F.sum(F.col("starts").cast("long")).over(today))
+             .join(begun, ["id", "day"]).withColumn("trip", F.col("begun") + F.col("today")))
+    position = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon"))
+    so_far = Window.partitionBy("id", "trip").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    moved = (trips.withColumn("position", position)
+             .withColumn("from", F.last("position", ignorenulls=True).over(so_far)))
+    return (moved.groupBy("id", "trip", "routeId")
+            .agg(F.min("event_time").alias("trip_start"), F.max("event_time").alias("trip_end"),
+                 F.count("*").alias("reports"),
+                 F.coalesce(F.sum(distance_km(F.col("from"), F.col("position"))), F.lit(0.0))
+                 .alias("distance_km"))
+            .select("id", "routeId", "trip_start", "trip_end", "reports", "distance_km"))
 
 
 def sample_message(feed: DataFrame) -> DataFrame:

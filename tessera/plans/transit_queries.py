@@ -71,6 +71,14 @@ def report_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     return transit.report_gaps(transit.cdc_unwrap(_feed(spark, root)))
 
 
+def route_headways_report(spark: SparkSession, root: str) -> DataFrame:
+    return transit.route_headways(transit.cdc_unwrap(_feed(spark, root)))
+
+
+def vehicle_trips_report(spark: SparkSession, root: str) -> DataFrame:
+    return transit.vehicle_trips(transit.cdc_unwrap(_feed(spark, root)))
+
+
 def convoy_groups_report(spark: SparkSession, root: str) -> DataFrame:
     return transit.convoy_groups(spark, latest_per_key_report(spark, root))
 
@@ -227,6 +235,50 @@ SELECT "routeId", "directionId", record_id, id, event_time,
                                      ORDER BY event_time, record_id) AS gap_ms
 FROM records"""
 
+_LAST_VERSIONS_CTE = f"""{_UNWRAP_CTE},
+versions AS (
+  SELECT * FROM unwrapped WHERE op IN ('c', 'r', 'u') AND record_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY msg_offset DESC) = 1
+)"""
+
+ROUTE_HEADWAYS_SQL = f"""WITH {_LAST_VERSIONS_CTE},
+passes AS (
+  SELECT "routeId", "directionId", id, event_time FROM versions
+  WHERE id IS NOT NULL AND "routeId" IS NOT NULL AND "directionId" IS NOT NULL
+    AND event_time IS NOT NULL
+  QUALIFY id IS DISTINCT FROM lag(id) OVER (PARTITION BY "routeId", "directionId"
+                                            ORDER BY event_time, id)
+)
+SELECT "routeId", "directionId", id, event_time AS pass_start,
+  lag(id) OVER line AS previous_id, event_time - lag(event_time) OVER line AS headway_ms
+FROM passes
+WINDOW line AS (PARTITION BY "routeId", "directionId" ORDER BY event_time, id)
+QUALIFY previous_id IS NOT NULL"""
+
+VEHICLE_TRIPS_SQL = f"""WITH {_LAST_VERSIONS_CTE},
+marked AS (
+  SELECT *, coalesce("routeId" <> lag("routeId") OVER vehicle
+    OR event_time - lag(event_time) OVER vehicle > 1800000, true)::INTEGER AS starts
+  FROM versions WHERE id IS NOT NULL AND "routeId" IS NOT NULL AND event_time IS NOT NULL
+  WINDOW vehicle AS (PARTITION BY id ORDER BY event_time, "routeId", record_id)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY event_time, "routeId", record_id) AS trip
+  FROM marked
+),
+steps AS (
+  SELECT id, trip, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lag(lat) OVER t) / 2), 2)
+    + cos(radians(lat)) * cos(radians(lag(lat) OVER t))
+      * pow(sin(radians(lon - lag(lon) OVER t) / 2), 2)))) AS km
+  FROM numbered WHERE lat IS NOT NULL AND lon IS NOT NULL
+  WINDOW t AS (PARTITION BY id, trip ORDER BY event_time, "routeId", record_id)
+)
+SELECT n.id, "routeId", trip_start, trip_end, reports, coalesce(km, 0)::DOUBLE AS distance_km
+FROM (SELECT id, trip, "routeId", min(event_time) AS trip_start, max(event_time) AS trip_end,
+             count(*) AS reports FROM numbered GROUP BY ALL) n
+LEFT JOIN (SELECT id, trip, sum(km) AS km FROM steps GROUP BY ALL) s
+  ON n.id = s.id AND n.trip = s.trip"""
+
 CONVOY_GROUPS_SQL = f"""WITH RECURSIVE {_UNWRAP_CTE},
 latest AS (
   SELECT * FROM (

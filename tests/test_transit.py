@@ -27,6 +27,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("query,sql", [(tq.route_headways_report, tq.ROUTE_HEADWAYS_SQL),
+                                       (tq.vehicle_trips_report, tq.VEHICLE_TRIPS_SQL)])
+def test_headways_and_trips(spark, medium, odd, query, sql):
+    for tables in (medium, odd):
+        assert assert_same_rows(query(spark, tables), sql, tables, digits=6) > 0
+
+
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_sql(spark, request, which, query, sql):
