@@ -3,9 +3,9 @@ all rows into one partition.
 
 The rows are range-sorted and checkpointed, so each partition holds one
 contiguous slice of the order.  Per-partition totals (one row per partition,
-a size bounded by the partition count) give each slice its starting offset;
-inside a slice a window over that partition alone adds the local running
-total.  No window ever spans the whole data set.
+a size bounded by the partition count) give each slice its starting offset.
+Inside a slice a row's position is known from its increasing id; only weighted
+totals need a window, over that partition alone.
 """
 
 from __future__ import annotations
@@ -35,10 +35,14 @@ def with_prefix_total(df: DataFrame, order_by: Sequence[Column | str],
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", F.coalesce(F.sum("_part_total").over(before),
                                                F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy("_seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    out = staged.join(F.broadcast(offsets), "_pid").withColumn(
-        name, F.col("_offset") + F.coalesce(F.sum("_w").over(local), F.lit(0)))
+    if weight is None:
+        # the lower 33 bits of an increasing id count the rows of its partition
+        inside = F.col("_seq").bitwiseAND((1 << 33) - 1)
+    else:
+        local = Window.partitionBy("_pid").orderBy("_seq").rowsBetween(
+            Window.unboundedPreceding, -1)
+        inside = F.coalesce(F.sum("_w").over(local), F.lit(0))
+    out = staged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + inside)
     return out.drop("_w", "_pid", "_seq", "_offset")
 
 

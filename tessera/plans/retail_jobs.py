@@ -9,10 +9,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tessera import schemas
-from tessera.operators.upsert import table_exists, touched_partitions
+from tessera.operators.upsert import partition_filter, table_exists, touched_partitions
 from tessera.plans import retail
 from tessera.session import with_dynamic_overwrite
 from tessera.sinks.catalog import ensure_database, register_table
@@ -22,7 +22,7 @@ EXPORT_NAMES = ["calendar", "inventory", "product", "sales", "store"]
 SOURCE_TABLES = {"sales": "retail_txn", "inventory": "retail_stock",
                  "calendar": "retail_calendar", "store": "retail_store",
                  "product": "retail_product"}
-CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+CSV_READ = {"header": "true", "escape": '"', "quote": '"',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "mode": "FAILFAST"}
 
@@ -59,8 +59,10 @@ def snapshot_export(spark: SparkSession, inputs: dict[str, DataFrame], as_of: dt
 def typed_csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV read with a declared schema.  The header must name the
     declared columns in order (``enforceSchema`` off), so a file with swapped
-    columns is rejected instead of silently misread."""
-    return (spark.read.schema(schema).options(**CSV_READ)
+    columns is rejected instead of silently misread.  Only text can hold line
+    breaks, so a file without text columns is split among several tasks."""
+    has_text = any(isinstance(f.dataType, StringType) for f in schema)
+    return (spark.read.schema(schema).options(**CSV_READ).option("multiLine", has_text)
             .option("enforceSchema", "false").csv(path))
 
 
@@ -195,7 +197,10 @@ def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines
     lines_of_keys = _null_safe_semi(
         all_lines.join(cal.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt"),
         keys, [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
-    stock_of_keys = _null_safe_semi(stock.join(cal, "cal_dt"), keys,
+    # the dates of the touched weeks reach the stock scan as a pushed filter
+    days = cal.join(keys.select(*WEEK).distinct(), WEEK, "left_semi")
+    stock_of_weeks = stock.where(partition_filter(days, ["cal_dt"]))
+    stock_of_keys = _null_safe_semi(stock_of_weeks.join(cal, "cal_dt"), keys,
                                     [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
     fresh = retail.weekly_fact_from_inputs(lines_of_keys, stock_of_keys, calendar)
     stored = spark.read.schema(schemas.WEEKLY_FACT).parquet(fact_path)

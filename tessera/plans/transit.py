@@ -12,6 +12,8 @@ one vehicle, so deletes remove nothing from the latest-state views.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
@@ -46,15 +48,16 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     return feed.withColumn("env", env).withColumn("parsed", is_json("value"))
 
 
-def unwrap_parsed(p: DataFrame) -> DataFrame:
-    """``cdc_unwrap`` over rows already passed through ``parse_envelopes``."""
+def unwrap_parsed(p: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``cdc_unwrap`` over rows already passed through ``parse_envelopes``, with
+    the columns ``keep`` carried along."""
     fields = {c: F.col(f"env.payload.after.{c}") for c in BUS_COLUMNS}
     direction = fields["directionId"]
     fields["directionId"] = F.when(F.schema_of_variant(direction) == "STRING",
                                    F.variant_get(direction, "$", "string"))
     return p.where(F.col("parsed") & F.col("env.payload.after").isNotNull()).select(
         "msg_offset", F.col("env.payload.op").alias("op"),
-        *[value.alias(c) for c, value in fields.items()])
+        *[value.alias(c) for c, value in fields.items()], *keep)
 
 
 def cdc_unwrap(feed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streams over landed objects: snapshot readiness as files land, and
 thumbnails of arriving images.
 
-Both keep their state in Parquet tables merged per micro-batch with
-idempotent keyed merges, so a replayed batch changes nothing, and both
+Both keep their state in Parquet tables of which a micro-batch replaces only
+the partitions it concerns, so a replayed batch changes nothing, and both
 remember each object by path, so a path that arrives again is handled once.
 
 Readiness signals are derived, not emitted as side effects: each file entry
@@ -24,7 +24,7 @@ from tessera.plans import images, landing
 from tessera.session import new_work_dir, with_dynamic_overwrite
 from tessera.sources.streams import table_stream
 
-PATH_BUCKETS = 16
+SNAPSHOT = ["root", "run_date"]
 
 
 def _first_arrival(df: DataFrame, batch_id: int) -> DataFrame:
@@ -34,35 +34,44 @@ def _first_arrival(df: DataFrame, batch_id: int) -> DataFrame:
 
 def readiness_batch(entries_path: str, readiness_path: str,
                     on_ready: Callable[[DataFrame, int], None] | None = None):
-    """Batch function of the readiness stream.  ``on_ready`` (optional) is
-    called with the (root, run_date) rows that became ready in this batch."""
+    """Batch function of the readiness stream.  It keeps the required files
+    present per root and date, and reads and replaces only the dates for which
+    the batch brought files.  ``on_ready`` (optional) is called with the
+    (root, run_date) rows that became ready in this batch."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         entries = _first_arrival(landing.snapshot_entries(batch), batch_id)
         if entries.isEmpty():
             return
-        merge_latest(spark, entries, entries_path, ["root", "run_date", "path"], ["_arrival"],
-                     ["root", "run_date"])
+        merge_latest(spark, entries, entries_path, [*SNAPSHOT, "path"], ["_arrival"], SNAPSHOT)
         stored = spark.read.schema(entries.schema).parquet(entries_path)
-        mine = touched_partitions(stored, entries, ["root"])
+        mine = touched_partitions(stored, entries, SNAPSHOT)
         required = F.col("name").isin(*landing.REQUIRED_FILES) & F.col("nonempty")
-        present = mine.where(required).groupBy("root", "run_date", "name") \
-            .agg(F.min("batch_id").alias("since"))
-        ready_at = present.groupBy("root", "run_date").agg(F.max("since").alias("ready_batch"))
-        status = (landing.readiness(landing.presence(mine))
-                  .join(ready_at, ["root", "run_date"], "left")
-                  .withColumn("ready_batch", F.when(F.col("ready"), F.col("ready_batch"))))
-        # touched roots are recomputed from all their entries and replaced whole
+        since = (mine.where(required).groupBy(*SNAPSHOT, "name").agg(F.min("batch_id").alias("since"))
+                 .groupBy(*SNAPSHOT).agg(F.max("since").alias("since")))
+        complete = F.size("present") == len(landing.REQUIRED_FILES)
+        dates = (landing.presence(mine).join(since, SNAPSHOT, "left")
+                 .select(*SNAPSHOT, "present", F.when(complete, F.col("since")).alias("ready_batch")))
         with with_dynamic_overwrite(spark):
-            status.hint("rebalance", "root").write.mode("overwrite").partitionBy("root") \
+            dates.hint("rebalance", *SNAPSHOT).write.mode("overwrite").partitionBy(*SNAPSHOT) \
                 .parquet(readiness_path)
         if on_ready is not None:
-            ready_now = spark.read.parquet(readiness_path).where(
-                F.col("ready") & (F.col("ready_batch") == batch_id)).select("root", "run_date")
-            on_ready(ready_now, batch_id)
+            stored_dates = _stored_dates(spark, readiness_path)
+            on_ready(touched_partitions(stored_dates, entries, SNAPSHOT)
+                     .where(F.col("ready_batch") == batch_id).select(*SNAPSHOT), batch_id)
     return run
 
 
+def _stored_dates(spark: SparkSession, readiness_path: str) -> DataFrame:
+    return spark.read.schema("root string, run_date string, present array<string>, "
+                             "ready_batch long").parquet(readiness_path)
+
+
+def stored_readiness(spark: SparkSession, readiness_path: str) -> DataFrame:
+    """Readiness of every day of each root, days without any file included."""
+    return landing.readiness(_stored_dates(spark, readiness_path))
+
+
 def start_readiness(listing: DataFrame, entries_path: str, readiness_path: str,
                     checkpoint: str, available_now: bool = False,
                     on_ready: Callable[[DataFrame, int], None] | None = None
@@ -77,25 +86,25 @@ def start_readiness(listing: DataFrame, entries_path: str, readiness_path: str,
 
 def ready_signals(spark: SparkSession, readiness_path: str) -> DataFrame:
     """(root, run_date, batch) for each snapshot, in the batch it became ready."""
-    return spark.read.parquet(readiness_path).where("ready").select(
-        "root", "run_date", F.col("ready_batch").alias("batch_id"))
+    return _stored_dates(spark, readiness_path).where("ready_batch IS NOT NULL").select(
+        *SNAPSHOT, F.col("ready_batch").alias("batch_id"))
 
 
 def thumbnail_batch(attempts_path: str):
+    """Batch function: thumbnails of the paths that no earlier batch held, in the
+    batch's own partition.  Earlier thumbnails are neither read nor rewritten;
+    only their paths are compared."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = batch.where(F.col("path").endswith(".bmp")).select("path", "content") \
             .dropDuplicates(["path"])
         if table_exists(spark, attempts_path):
-            seen = spark.read.parquet(attempts_path).select("path")
-            arrived = arrived.join(seen, "path", "left_anti")
-        made = (images.thumbnails(arrived)
-                .withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS))))
-        made = _first_arrival(made, batch_id)
-        made = made.persist()
+            seen = spark.read.schema("path string, batch_id long").parquet(attempts_path)
+            arrived = arrived.join(seen.where(F.col("batch_id") != batch_id), "path", "left_anti")
+        made = images.thumbnails(arrived).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         if not made.isEmpty():
-            merge_latest(spark, made, attempts_path, ["bucket", "path"], ["_arrival"],
-                         ["bucket"])
+            with with_dynamic_overwrite(spark):
+                made.write.mode("overwrite").partitionBy("batch_id").parquet(attempts_path)
         made.unpersist()
     return run
 
@@ -133,8 +142,7 @@ def readiness_stream_report(spark: SparkSession, root: str) -> DataFrame:
     if not table_exists(spark, f"{work}/readiness"):
         return spark.createDataFrame([], "root string, run_date string, ready boolean, "
                                          "missing array<string>")
-    return spark.read.parquet(f"{work}/readiness").select("root", "run_date", "ready",
-                                                          "missing")
+    return stored_readiness(spark, f"{work}/readiness")
 
 
 def thumbnail_stream_report(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,15 @@ from tessera.plans import transit
 from tessera.schemas import BUS_COLUMNS
 from tessera.session import with_dynamic_overwrite
 
-RECORD_BUCKETS = 64
+RECORDS_PER_RANGE = 1_000_000
+
+
+def with_record_range(rows: DataFrame) -> DataFrame:
+    """Add ``record_range``, by which the record tables are partitioned.  Record
+    ids grow with time, so a batch touches the newest range and the few that its
+    updates fall into, however long the stored history is."""
+    return rows.withColumn("record_range",
+                           F.floor(F.col("record_id") / F.lit(RECORDS_PER_RANGE)))
 
 
 def _count_rejects(parsed: DataFrame, batch_id: int, path: str) -> None:
@@ -63,14 +71,13 @@ def start_position_upsert(feed: DataFrame, table_path: str, rejects_path: str,
 
 def record_state_batch(records_path: str, rejects_path: str):
     """Batch function: keep each record_id's after-image from its last message
-    (greatest offset) in a table bucketed by record_id."""
+    (greatest offset) in a table partitioned by ranges of record_id."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = transit.parse_envelopes(batch).persist()
-        rows = transit.records_latest_by_arrival(transit.unwrap_parsed(parsed)).withColumn(
-            "bucket", F.pmod(F.col("record_id"), F.lit(RECORD_BUCKETS)))
-        merge_latest(spark, rows, records_path, ["bucket", "record_id"], ["msg_offset"],
-                     ["bucket"])
+        rows = with_record_range(transit.records_latest_by_arrival(transit.unwrap_parsed(parsed)))
+        merge_latest(spark, rows, records_path, ["record_range", "record_id"], ["msg_offset"],
+                     ["record_range"])
         _count_rejects(parsed, batch_id, rejects_path)
         parsed.unpersist()
     return run
@@ -88,7 +95,6 @@ def start_route_speed(feed: DataFrame, records_path: str, rejects_path: str,
     return writer.start()
 
 
-HISTORY_BUCKETS = 64
 HISTORY_COLUMNS = ["msg_offset", "op", "record_id", "id", "routeId", "event_time", "lat",
                    "lon", "kph"]
 
@@ -97,30 +103,24 @@ def vehicle_history_batch(table_path: str):
     """Batch function: append each new reported state once.
 
     Within the batch, byte-identical values collapse to their smallest offset
-    (a partial aggregation on the exact text).  Values already stored are
-    found by their SHA-256 in the hash buckets the batch touches, so a replayed
-    batch, or a replay of an older message, appends nothing.
+    (a partial aggregation on the exact text).  Equal values hold the same record,
+    so values already stored are found by their SHA-256 in the record ranges the
+    batch touches, and a replayed batch or message appends nothing.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = (batch.where(F.col("value").isNotNull())
                   .groupBy("value").agg(F.min("msg_offset").alias("msg_offset"))
-                  .withColumn("value_key", F.sha2(F.col("value"), 256))
-                  .withColumn("bucket", F.pmod(F.xxhash64("value_key"),
-                                               F.lit(HISTORY_BUCKETS))))
-        firsts = firsts.persist()
+                  .withColumn("value_key", F.sha2(F.col("value"), 256)))
+        rows = with_record_range(transit.unwrap_parsed(transit.parse_envelopes(firsts), ["value_key"]))
+        rows = rows.select(*HISTORY_COLUMNS, "value_key", "record_range").persist()
+        new = rows
         if table_exists(spark, table_path):
-            stored = spark.read.parquet(table_path).select("bucket", "value_key")
-            seen = touched_partitions(stored, firsts, ["bucket"])
-            firsts_new = firsts.join(seen, ["bucket", "value_key"], "left_anti")
-        else:
-            firsts_new = firsts
-        rows = transit.cdc_unwrap(firsts_new.select("msg_offset", "value", "value_key",
-                                                    "bucket"))
-        keyed = firsts_new.select("msg_offset", "value_key", "bucket")
-        (rows.join(keyed, "msg_offset").select(*HISTORY_COLUMNS, "value_key", "bucket")
-         .write.mode("append").partitionBy("bucket").parquet(table_path))
-        firsts.unpersist()
+            stored = spark.read.schema("value_key string, record_range long").parquet(table_path)
+            seen = touched_partitions(stored, rows, ["record_range"])
+            new = rows.join(seen.select("value_key"), "value_key", "left_anti")
+        new.write.mode("append").partitionBy("record_range").parquet(table_path)
+        rows.unpersist()
     return run
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import pathlib
 import struct
 from urllib.parse import quote
 
@@ -160,7 +161,7 @@ def test_readiness_stream_equals_batch_check(spark, scratch, medium):
     landing_stream.start_readiness(stream, f"{scratch}/entries", f"{scratch}/ready",
                                    f"{scratch}/ck", available_now=True,
                                    on_ready=on_ready).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/ready").select("root", "run_date", "ready", "missing")
+    got = landing_stream.stored_readiness(spark, f"{scratch}/ready")
     got_rows = canon_rows(got.collect())
     assert got_rows == canon_rows(landing.readiness_check(landed).collect())
     signals = landing_stream.ready_signals(spark, f"{scratch}/ready").collect()
@@ -169,7 +170,7 @@ def test_readiness_stream_equals_batch_check(spark, scratch, medium):
     # a replayed batch leaves the same state
     batch = spark.read.parquet(f"{scratch}/src/b=001").select("path", "modificationTime", "length")
     landing_stream.readiness_batch(f"{scratch}/entries", f"{scratch}/ready")(batch, 1)
-    again = spark.read.parquet(f"{scratch}/ready").select("root", "run_date", "ready", "missing")
+    again = landing_stream.stored_readiness(spark, f"{scratch}/ready")
     assert canon_rows(again.collect()) == got_rows
 
 
@@ -185,3 +186,24 @@ def test_thumbnail_stream_processes_each_path_once(spark, scratch, small):
     assert canon_rows(got.drop("target_path").collect()) == canon_rows(want.collect())
     assert all(r.target_path.startswith("s3a://") and "-resized/" in r.target_path
                for r in got.collect())
+
+
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in pathlib.Path(folder).rglob("*.parquet")}
+
+
+def test_a_batch_leaves_other_dates_and_thumbnails_alone(spark, scratch, small):
+    landed = spark.read.parquet(f"{small}/landed_files.parquet")
+    listing = landed.select("path", "modificationTime", "length")
+    ready = landing_stream.readiness_batch(f"{scratch}/entries", f"{scratch}/ready")
+    made = landing_stream.thumbnail_batch(f"{scratch}/made")
+    ready(listing, 0)
+    made(landed, 0)
+    before = _files(scratch)
+    # made up for the test: one more file of a date that is already there
+    day = landing.snapshot_entries(listing).select("root", "run_date").first()
+    ready(listing.limit(1).withColumn("path", F.lit(f"{day.root}/input/{day.run_date}/extra.csv")), 1)
+    made(landed.where("path LIKE '%.bmp'").limit(1).withColumn("path", F.lit("s3a://drop/new.bmp")), 1)
+    after = _files(scratch)
+    gone = [str(p) for p in before if after.get(p) != before[p]]
+    assert gone and all(f"run_date={day.run_date}" in p for p in gone)

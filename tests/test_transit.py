@@ -1,5 +1,6 @@
 import json
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -219,6 +220,22 @@ def test_history_stream_keeps_first_copy_across_batches(spark, scratch):
     assert transit_stream.read_vehicle_history(spark, f"{scratch}/history").count() == 32
 
 
+def test_a_batch_leaves_other_record_ranges_alone(spark, scratch):
+    size = transit_stream.RECORDS_PER_RANGE
+    old = feed(spark, [envelope("c", report(i, 1, 1, 1000)) for i in (1, size + 1)])
+    new = feed(spark, [envelope("u", report(size + 1, 1, 1, 2000))]).withColumn("msg_offset", F.lit(9).cast("long"))
+    history = transit_stream.vehicle_history_batch(f"{scratch}/history")
+    records = transit_stream.record_state_batch(f"{scratch}/records", f"{scratch}/rejects")
+    for run in (history, records):
+        run(old, 0)
+    files = {p: p.stat().st_mtime_ns for p in pathlib.Path(scratch).rglob("record_range=0/*.parquet")}
+    for run in (history, records):
+        run(new, 1)
+    assert len(files) == 2 and all(p.stat().st_mtime_ns == t for p, t in files.items())
+    assert spark.read.parquet(f"{scratch}/records").where("event_time = 2000").count() == 1
+    assert transit_stream.read_vehicle_history(spark, f"{scratch}/history").count() == 3
+
+
 def test_report_gaps_cross_day_and_quiet_days(spark):
     day = 86_400_000
     values = [envelope("c", report(1, 7, 3, 5 * day + 100)),
