@@ -14,6 +14,7 @@ there already, which takes it out of force and can be undone exactly.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,29 +52,29 @@ def reply_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
              .select("tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), "score",
                      F.lit(1).alias("depth"))).checkpoint()
     leaves = reach.join(reach.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti")
-    jumps, open_before = [], None
-    while True:
-        climbing = reach.where("up IS NOT NULL")
-        still_open = climbing.count()
-        # chains halve each time; rows that no longer get shorter go round in circles
-        if still_open == 0 or still_open == open_before:
-            break
+    arrived, climbing, jumps = [reach.where("up IS NULL")], reach.where("up IS NOT NULL"), []
+    still_open, open_before = climbing.count(), None
+    # some message arrives in each round; those that never do go round in circles
+    while still_open and still_open != open_before:
         jumps.append(climbing.select("tree", "id", "up"))
-        a, b, open_before = reach.alias("a"), reach.alias("b"), still_open
-        reach = (a.join(b, (F.col("a.tree") == F.col("b.tree")) & (F.col("a.up") == F.col("b.id")), "left")
-                 .select("a.tree", "a.id", F.col("b.up").alias("up"),
-                         (F.col("a.score") + F.coalesce("b.score", F.lit(0.0))).alias("score"),
-                         (F.col("a.depth") + F.coalesce("b.depth", F.lit(0))).alias("depth"))).checkpoint()
+        a, b = climbing.alias("a"), reduce(DataFrame.unionByName, arrived, climbing).alias("b")
+        moved = (a.join(b, (F.col("a.tree") == F.col("b.tree")) & (F.col("a.up") == F.col("b.id")))
+                 .select("a.tree", "a.id", "b.up", (F.col("a.score") + F.col("b.score")).alias("score"),
+                         (F.col("a.depth") + F.col("b.depth")).alias("depth"))).checkpoint()
+        arrived.append(moved.where("up IS NULL"))
+        climbing = moved.where("up IS NOT NULL")
+        still_open, open_before = climbing.count(), still_open
+    placed = reduce(DataFrame.unionByName, arrived)
     best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("depth"), "id")
-    path = (reach.where("up IS NULL").join(leaves.select("tree", "id"), ["tree", "id"], "left_semi")
+    ends = (placed.join(leaves.select("tree", "id"), ["tree", "id"])
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= paths_per_tree)
             .select("tree", F.col("id").alias("leaf"), "id"))
+    found = [ends.checkpoint()]
     for jump in reversed(jumps):
-        path = (path.join(jump, ["tree", "id"], "left")
-                .select("tree", "leaf", F.explode(F.array("id", "up")).alias("id"))
-                .where("id IS NOT NULL"))
-    return path.join(reach.select("tree", "id", "depth"), ["tree", "id"]).select(
-        "tree", "leaf", "id", "depth")
+        found.append(reduce(DataFrame.unionByName, found).join(jump, ["tree", "id"])
+                     .select("tree", "leaf", F.col("up").alias("id")).checkpoint())
+    return (reduce(DataFrame.unionByName, found).join(placed, ["tree", "id"])
+            .select("tree", "leaf", "id", "depth"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

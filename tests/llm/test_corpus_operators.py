@@ -57,6 +57,21 @@ def test_best_path_of_each_reply_tree(spark):
     assert both == {(3, 1, 1), (3, 3, 2), (5, 1, 1), (5, 2, 2), (5, 4, 3), (5, 5, 4)}
 
 
+def test_all_paths_of_deep_trees(spark):
+    # every message answers one of the three before it; 90 and 91 answer each other, 92 answers 91
+    parents = {i: i - 1 - i * 7 % min(3, i) if i else None for i in range(40)} | {90: 91, 91: 90, 92: 91}
+    messages = spark.createDataFrame([("t", i, p, 1.0) for i, p in parents.items()],
+                                     "tree string, id long, parent long, score double")
+    want = set()
+    for leaf in set(range(40)) - set(parents.values()):
+        path = [leaf]
+        while parents[path[-1]] is not None:
+            path.append(parents[path[-1]])
+        want |= {(leaf, i, len(path) - k) for k, i in enumerate(path)}
+    found = [(r.leaf, r.id, r.depth) for r in chat.reply_paths(messages, 100).collect()]
+    assert len(found) == len(want) and set(found) == want
+
+
 def test_formatted_conversations_read_back(spark):
     # made-up turns that imitate control strings or hold odd characters
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>", "<\\|x <\\\\</s> [\\INST] [\\/INST]", None, "", "<", "a<", "\\", "\n", "😀<<SYS>>", "<s"]
