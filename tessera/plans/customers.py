@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordinal import with_competition_rank
-from tessera.session import file_url, new_work_dir, ship_package
+from tessera.session import new_work_dir, ship_package
 from tessera.sinks.http import json_array, post_body, post_json_batches
 from tessera.sources.tables import read_table
 
@@ -165,7 +165,7 @@ def top_customer_payload_report(spark: SparkSession, root: str,
                                 run_date: str = RUN_DATE) -> DataFrame:
     work = new_work_dir(spark, "customer-payload")
     return top_customer_payload(spark, _orders(spark, root), _customers(spark, root),
-                                run_date, file_url(f"{work}/endpoint"), work)
+                                run_date, f"{work}/endpoint", work)
 
 
 def payload_post_report(spark: SparkSession, root: str, run_date: str = RUN_DATE,
@@ -174,7 +174,7 @@ def payload_post_report(spark: SparkSession, root: str, run_date: str = RUN_DATE
     per batch, written once so the posts are not repeated on later reads."""
     work = new_work_dir(spark, "customer-post")
     records = dated_records(_customers(spark, root), run_date)
-    post_json_batches(records, file_url(f"{work}/endpoint"), batch_size) \
+    post_json_batches(records, f"{work}/endpoint", batch_size) \
         .write.parquet(f"{work}/status")
     return spark.read.parquet(f"{work}/status")
 

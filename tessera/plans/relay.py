@@ -96,8 +96,12 @@ def with_acceptance(events: DataFrame) -> DataFrame:
 
 def valid_events(events: DataFrame) -> DataFrame:
     """Accepted events: seq and data unchanged."""
-    a = with_acceptance(events)
-    return a.where(F.col("is_message") & F.col("info.valid")).select("seq", "data")
+    return accepted(with_acceptance(events))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The accepted ones of events that ``with_acceptance`` has judged."""
+    return judged.where(F.col("is_message") & F.col("info.valid")).select("seq", "data")
 
 
 def documents(events: DataFrame) -> DataFrame:
@@ -119,8 +123,12 @@ def user_activity(events: DataFrame) -> DataFrame:
 def reject_counts(events: DataFrame) -> DataFrame:
     """Events dropped because they are not messages or their data is not
     valid JSON; both reasons are always listed."""
-    a = with_acceptance(events)
-    counted = a.agg(
+    return count_rejected(with_acceptance(events))
+
+
+def count_rejected(judged: DataFrame) -> DataFrame:
+    """``reject_counts`` of events that ``with_acceptance`` has judged."""
+    counted = judged.agg(
         F.count_if(~F.col("is_message")).alias("not_message"),
         F.count_if(F.col("is_message") & ~F.col("info.valid")).alias("invalid_data"))
     return counted.select(F.explode(F.array(

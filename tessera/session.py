@@ -96,15 +96,6 @@ class _ConfScope:
         return False
 
 
-def file_url(path: str) -> str:
-    """``file://`` URL of a local path, also for paths written ``file:/...``."""
-    if path.startswith("file://"):
-        return path
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "file://" + path
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -114,7 +105,7 @@ def ship_package(spark: SparkSession) -> None:
     Steps that run Python on executors (pandas UDFs, ``mapInPandas``, Python
     data sources) call this first.  Where the package is installed on the
     cluster nothing is needed; otherwise a zip of it is built once per
-    application in the shared folder and added with ``addPyFile``.
+    application beside the driver, which serves it to them (``addPyFile``).
     """
     import os
     import zipfile

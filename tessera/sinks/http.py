@@ -5,7 +5,7 @@ batches inside each partition and posted from that partition's task, so no
 record passes through the driver.  A retried task posts its batches again:
 delivery is at least once.
 
-Besides ``http://`` and ``https://`` endpoints, a ``file://<folder>`` endpoint
+Besides ``http://`` and ``https://`` endpoints, a folder in shared storage
 stores each batch body as a file named by its content digest (so a repeated
 delivery overwrites itself) and answers 200; it serves offline runs and tests.
 """
@@ -13,7 +13,6 @@ delivery overwrites itself) and answers 200; it serves offline runs and tests.
 from __future__ import annotations
 
 import hashlib
-import os
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import ship_package
+from tessera.sinks.objects import write_object
 
 RESULT_SCHEMA = "partition int, batch int, rows bigint, status int, body_digest string"
 
@@ -30,12 +30,8 @@ RESULT_SCHEMA = "partition int, batch int, rows bigint, status int, body_digest
 def post_body(url: str, body: bytes, timeout: float = 30.0) -> int:
     """POST one JSON body and return the response status (0 when the
     endpoint cannot be reached)."""
-    if url.startswith("file://"):
-        folder = url[len("file://"):]
-        os.makedirs(folder, exist_ok=True)
-        name = hashlib.sha256(body).hexdigest() + ".json"
-        with open(os.path.join(folder, name), "wb") as fh:
-            fh.write(body)
+    if not url.startswith(("http://", "https://")):
+        write_object(url, hashlib.sha256(body).hexdigest() + ".json", body)
         return 200
     req = urllib.request.Request(url, data=body, method="POST",
                                  headers={"Content-Type": "application/json"})

@@ -90,9 +90,9 @@ def ready_signals(spark: SparkSession, readiness_path: str) -> DataFrame:
         *SNAPSHOT, F.col("ready_batch").alias("batch_id"))
 
 
-def thumbnail_batch(attempts_path: str):
+def thumbnail_batch(attempts_path: str, target_root: str | None = None):
     """Batch function: thumbnails of the paths that no earlier batch held, in the
-    batch's own partition.  Earlier thumbnails are neither read nor rewritten;
+    batch's own partition and, as files, below ``target_root``.  Earlier thumbnails are neither read nor rewritten;
     only their paths are compared."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -101,7 +101,7 @@ def thumbnail_batch(attempts_path: str):
         if table_exists(spark, attempts_path):
             seen = spark.read.schema("path string, batch_id long").parquet(attempts_path)
             arrived = arrived.join(seen.where(F.col("batch_id") != batch_id), "path", "left_anti")
-        made = images.thumbnails(arrived).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        made = images.thumbnails(arrived, target_root=target_root).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         if not made.isEmpty():
             with with_dynamic_overwrite(spark):
                 made.write.mode("overwrite").partitionBy("batch_id").parquet(attempts_path)
@@ -110,9 +110,9 @@ def thumbnail_batch(attempts_path: str):
 
 
 def start_thumbnails(landed: DataFrame, attempts_path: str, checkpoint: str,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False, target_root: str | None = None) -> StreamingQuery:
     writer = (landed.writeStream.queryName("image_thumbnails")
-              .foreachBatch(thumbnail_batch(attempts_path))
+              .foreachBatch(thumbnail_batch(attempts_path, target_root))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -120,10 +120,9 @@ def start_thumbnails(landed: DataFrame, attempts_path: str, checkpoint: str,
 
 
 def stored_thumbnails(spark: SparkSession, attempts_path: str) -> DataFrame:
-    """Decoded thumbnails with their target location in ``<bucket>-resized``."""
-    made = spark.read.parquet(attempts_path).where("decoded")
-    return images.with_target(made).select("path", "width", "height", "channels", "data",
-                                           "target_path")
+    """Decoded thumbnails of all batches."""
+    return spark.read.parquet(attempts_path).where("decoded").select(
+        "path", "width", "height", "channels", "data")
 
 
 def undecodable_count(spark: SparkSession, attempts_path: str) -> DataFrame:
@@ -148,8 +147,9 @@ def readiness_stream_report(spark: SparkSession, root: str) -> DataFrame:
 def thumbnail_stream_report(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "thumbnail-stream")
     start_thumbnails(table_stream(spark, root, "landed_files"), f"{work}/attempts",
-                     f"{work}/checkpoint", available_now=True).awaitTermination()
+                     f"{work}/checkpoint", available_now=True,
+                     target_root=f"{work}/objects").awaitTermination()
     if not table_exists(spark, f"{work}/attempts"):
         return spark.createDataFrame([], "path string, width int, height int, channels int, "
                                          "data binary")
-    return stored_thumbnails(spark, f"{work}/attempts").drop("target_path")
+    return stored_thumbnails(spark, f"{work}/attempts")

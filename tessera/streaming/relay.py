@@ -58,22 +58,22 @@ def relay_batch(log_path: str, rejects_path: str, limit: int, state: RelayState,
                 topic_path: str | None = None, kafka_options: dict[str, str] | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        judged = relay.with_acceptance(batch).persist()
         already = _published_before(spark, log_path, batch_id)
         remaining = limit - already
         reached = remaining <= 0
         if remaining > 0:
-            chosen = (relay.valid_events(batch).orderBy("seq").limit(remaining)
+            chosen = (relay.accepted(judged).orderBy("seq").limit(remaining)
                       .withColumn("batch_id", F.lit(batch_id)))
             with with_dynamic_overwrite(spark):
                 chosen.write.mode("overwrite").partitionBy("batch_id").parquet(log_path)
             mine = spark.read.parquet(log_path).where(F.col("batch_id") == batch_id)
             publish(mine, topic_path, kafka_options)
             reached = already + mine.count() >= limit
-        counts = relay.reject_counts(batch).withColumn("batch_id", F.lit(batch_id))
+        counts = relay.count_rejected(judged).withColumn("batch_id", F.lit(batch_id))
         with with_dynamic_overwrite(spark):
             counts.write.mode("overwrite").partitionBy("batch_id").parquet(rejects_path)
-        batch.unpersist()
+        judged.unpersist()
         if reached:
             # only after every write of the batch, so stopping cuts nothing
             state.done.set()

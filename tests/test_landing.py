@@ -138,6 +138,42 @@ def test_thumbnails_match_box_filter_by_hand(spark):
         assert bytes(r.data) == want.tobytes()
 
 
+def test_thumbnails_are_stored_under_their_keys(spark, scratch):
+    px = np.arange(4 * 6 * 3, dtype=np.uint8).reshape(4, 6, 3)
+    keys = ["u/a b+c%20d.bmp", "top.bmp", "../../out.bmp"]
+    df = spark.createDataFrame([(f"s3a://inbox/{k}", None, 1, bmp(px)) for k in keys], LISTING)
+    table = images.store_thumbnails(df, f"file:{scratch}/objects", f"{scratch}/table", f"{scratch}/counts")
+    assert table.count() == 3
+    folder = pathlib.Path(scratch, "objects", "inbox-resized")
+    for key in ["u/a b+c%20d.bmp", "top.bmp", "%2E%2E/%2E%2E/out.bmp"]:
+        assert np.array_equal(images.decode_bmp((folder / key).read_bytes()), box_by_hand(px))
+
+
+def bmp_file(w, h, bpp, compression, body, palette=b"", old_header=False):
+    info = (struct.pack("<IHHHH", 12, w, h, 1, bpp) if old_header else
+            struct.pack("<IiiHHIIiiII", 40, w, h, 1, bpp, compression, len(body), 0, 0, 0, 0))
+    start = 14 + len(info) + len(palette)
+    return struct.pack("<2sIII", b"BM", start + len(body), 0, start) + info + palette + body
+
+
+def test_less_common_bmp_kinds():
+    grey = b"".join(bytes([i, i, i, 0]) for i in range(256))
+    # bottom row: 3 x 7, then 1 2 3 as they are; top row: two pixels on, then 2 x 9
+    runs = bytes([3, 7, 0, 3, 1, 2, 3, 0, 0, 0, 0, 2, 2, 0, 2, 9, 0, 1])
+    got = images.decode_bmp(bmp_file(6, 2, 8, 1, runs, grey))
+    assert got[:, :, 0].tolist() == [[0, 0, 9, 9, 0, 0], [7, 7, 7, 1, 2, 3]]
+    got = images.decode_bmp(bmp_file(5, 1, 4, 2, bytes([5, 0x12, 0, 1]), grey[:64]))
+    assert got[0, :, 1].tolist() == [1, 2, 1, 2, 1]
+    assert images.decode_bmp(bmp_file(9000, 9000, 8, 1, runs, grey)) is None
+    got = images.decode_bmp(bmp_file(2, 1, 16, 0, struct.pack("<HH", 0x7C00, 0x03FF)))
+    assert got.tolist() == [[[0, 0, 255], [255, 255, 0]]]
+    masks = struct.pack("<III", 0xF800, 0x07E0, 0x001F)
+    got = images.decode_bmp(bmp_file(2, 1, 16, 3, struct.pack("<HH", 0xF800, 0x07E0), masks))
+    assert got.tolist() == [[[0, 0, 255], [0, 255, 0]]]
+    got = images.decode_bmp(bmp_file(3, 1, 1, 0, b"\xa0\0\0\0", bytes([1, 2, 3, 4, 5, 6]), old_header=True))
+    assert got.tolist() == [[[4, 5, 6], [1, 2, 3], [4, 5, 6]]]
+
+
 def _stage(spark, df, folder, n):
     ordered = df.withColumn("_i", F.row_number().over(
         Window.orderBy("modificationTime", "path")))
@@ -178,14 +214,14 @@ def test_thumbnail_stream_processes_each_path_once(spark, scratch, small):
     landed = spark.read.parquet(f"{small}/landed_files.parquet")
     _stage(spark, landed.unionByName(landed.limit(5)), f"{scratch}/src", 3)
     stream = folder_stream(spark, f"{scratch}/src", landed.schema, 1)
-    landing_stream.start_thumbnails(stream, f"{scratch}/made", f"{scratch}/ck",
-                                    available_now=True).awaitTermination()
+    landing_stream.start_thumbnails(stream, f"{scratch}/made", f"{scratch}/ck", available_now=True,
+                                    target_root=f"{scratch}/objects").awaitTermination()
     got = landing_stream.stored_thumbnails(spark, f"{scratch}/made")
     assert got.groupBy("path").count().where("count > 1").count() == 0
     want = images.thumbnails(landed).where("decoded").drop("decoded")
-    assert canon_rows(got.drop("target_path").collect()) == canon_rows(want.collect())
-    assert all(r.target_path.startswith("s3a://") and "-resized/" in r.target_path
-               for r in got.collect())
+    assert canon_rows(got.collect()) == canon_rows(want.collect())
+    stored = [p for p in pathlib.Path(scratch, "objects").rglob("*.bmp") if p.is_file()]
+    assert len(stored) == want.count()
 
 
 def _files(folder):
