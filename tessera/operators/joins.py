@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,22 +19,20 @@ def full_outer_join_unique(many: DataFrame, unique: DataFrame,
     in one task.  The join is therefore built from
     - ``many`` left-joined to ``unique``: every row of ``many``, matched or
       not; a hot key of ``many`` can be split across tasks; and
-    - the rows of ``unique`` whose key ``many`` lacks, found by a full join of
-      ``unique`` with the distinct keys of ``many`` (both sides unique, and
-      the distinct keys are reduced map-side however hot a key is).
-    ``unique`` is read by both parts: Spark pushes the left join's inferred
-    not-null key filters into one of them, so the two reads are not shared.
-    That second read is the price of splitting a hot key; a plain full outer
-    join reads each side once but keeps a hot key in one task.  Null keys
-    never match, as in SQL.
+    - the rows of ``unique`` whose key ``many`` lacks, found by an anti-join with
+      the distinct keys of ``many``, which are reduced map-side however hot a key is.
+    Both parts read the rows of ``unique`` with all keys set in the same way, so
+    that one shuffle of them serves both.  Rows with a null key match nothing, as
+    in SQL, and are added as they are.
     """
     keys = list(keys)
     mcols = [c for c in many.columns if c not in keys]
     ucols = [c for c in unique.columns if c not in keys]
     columns = [*keys, *mcols, *ucols]
-    with_many = many.join(unique, keys, "left").select(*columns)
-    present = many.select(*keys).distinct().withColumn("_present", F.lit(True))
-    unique_only = (unique.join(present, keys, "full").where(F.col("_present").isNull())
-                   .select(*keys, *[F.lit(None).cast(many.schema[c].dataType).alias(c)
-                                    for c in mcols], *ucols))
-    return with_many.unionByName(unique_only.select(*columns))
+    has_keys = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    keyed = unique.where(has_keys)
+    alone = (keyed.join(many.select(*keys).distinct(), keys, "left_anti")
+             .unionByName(unique.where(~has_keys)))
+    return many.join(keyed, keys, "left").select(*columns).unionByName(
+        alone.select(*keys, *[F.lit(None).cast(many.schema[c].dataType).alias(c) for c in mcols],
+                     *ucols))

@@ -1,8 +1,10 @@
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tessera.functions import url_decode_plus
+from tessera.operators.joins import full_outer_join_unique
 from tessera.operators.latest import latest_per_key
 from tessera.operators.ordinal import with_competition_rank, with_row_ordinal
 from tessera.operators.upsert import merge_latest
@@ -51,7 +53,6 @@ def test_url_decoding_keeps_literal_percent(spark):
 
 def test_full_join_with_unique_side_matches_plain_full_join(spark):
     from helpers import canon_rows
-    from tessera.operators.joins import full_outer_join_unique
     # one key repeated many times on the repeating side, plus null keys
     many = spark.createDataFrame(
         [(1, "x", i) for i in range(300)] + [(2, "y", 1), (None, "z", 2), (5, None, 3)],
@@ -75,3 +76,22 @@ def test_merge_reads_only_touched_partitions(spark, scratch):
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [(p#" in plan and "IN (3,7)" in plan
     assert current.count() == 20
+
+
+def test_full_join_shuffles_the_unique_side_once(spark, scratch):
+    spark.range(50).selectExpr("id % 7 AS k", "id AS a").write.parquet(f"{scratch}/many")
+    spark.range(90).selectExpr("nullif(id % 9, 8) AS k", "id AS b").write.parquet(f"{scratch}/lines")
+    many = spark.read.parquet(f"{scratch}/many")
+    unique = spark.read.parquet(f"{scratch}/lines").groupBy("k").agg(F.sum("b").alias("b"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = full_outer_join_unique(many, unique, ["k"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "FullOuter" not in plan and "ReusedExchange" in plan
+    assert Counter(joined.collect()) == Counter(many.join(unique, ["k"], "full").collect())
