@@ -30,7 +30,7 @@ MEASURES = {
     "repeat_rate": 0.06,      # words in repeated passages per word
     "word_length": 1.0,       # characters per word
 }
-FENCE = 5.0       # how many spreads (90 % quantile less median) above the median pass
+FENCE = 5.0       # how many spreads above the median pass
 MIN_GROUP = 200   # documents below which a source is judged by its language
 
 
@@ -101,7 +101,12 @@ def base_failed() -> Column:
 
 def fences(measured: DataFrame) -> DataFrame:
     """``(lang, source, <measure>_max...)``: the greatest value that passes, per
-    measure, from the documents that pass the fixed rules."""
+    measure, from the documents that pass the fixed rules.
+
+    The spread is the distance from the median to the 10 % or the 90 % quantile,
+    whichever is nearer: junk on one side of the median, up to nearly half of
+    the group, widens only that side.
+    """
     sketches = (measured.where(~F.col("base_failed")).groupBy("lang", "source")
                 .agg(F.count(F.lit(1)).alias("n"),
                      *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
@@ -109,9 +114,8 @@ def fences(measured: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES])
 
     def fence(sketch: Column, least: float) -> Column:
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.9))
-        return middle + FENCE * F.greatest(upper - middle, F.lit(least))
+        lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
+        return middle + FENCE * F.greatest(F.least(middle - lower, upper - middle), F.lit(least))
 
     own = sketches.alias("s").join(merged.alias("m"), F.col("s.lang").eqNullSafe(F.col("m.lang")))
     return own.select("s.lang", "s.source", *[

@@ -109,11 +109,16 @@ def test_quality_measures(documents, rows):
         assert not (r.base_failed and r.kept)
 
 
+def symbol_text(rng, symbols):
+    """A made-up text of 60 words, of which so many start with a symbol."""
+    words = [rng.choice("abcdefgh") * rng.randint(2, 7) + str(rng.random())[2:5] for _ in range(60)]
+    return " ".join(words[symbols:] + ["#" + w for w in words[:symbols]])
+
+
 def test_quality_thresholds_follow_the_source(spark):
     rng = random.Random(2)
     def text(symbols):
-        words = [rng.choice("abcdefgh") * rng.randint(2, 7) + str(rng.random())[2:5] for _ in range(60)]
-        return " ".join(words[symbols:] + ["#" + w for w in words[:symbols]])
+        return symbol_text(rng, symbols)
     # source b uses many symbols throughout; in source a that is unusual
     rows = ([(i, text(0), "en", "a") for i in range(300)] + [(1000 + i, text(40), "en", "b") for i in range(300)]
             + [(2000, text(40), "en", "a"), (2001, text(1), None, None)])
@@ -122,6 +127,15 @@ def test_quality_thresholds_follow_the_source(spark):
     assert [i for i, kept in got.items() if not kept] == [2000]
 
 
+@pytest.mark.parametrize("size", [90, 600])
+def test_quality_rejects_junk_that_is_a_third_of_its_source(spark, size):
+    rng = random.Random(6)
+    rows = [(i, symbol_text(rng, 0 if i % 3 else 40), "en", "a") for i in range(size)]
+    got = quality.quality_verdicts(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.kept == (r.doc_id % 3 > 0) for r in got)
+
+
 def test_simhash_groups(documents, rows):
     def plain(text):
         words = [w for w in re.split(SPACE + "+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
