@@ -27,7 +27,6 @@ MAX_REPEATED_PERCENT = 30
 MEASURES = {
     "symbol_rate": 0.01,      # symbols per character
     "dup_line_rate": 0.10,    # repeated lines per line
-    "repeat_rate": 0.06,      # words in repeated passages per word
     "word_length": 1.0,       # characters per word
 }
 FENCE = 5.0       # how many spreads above the median pass
@@ -135,7 +134,6 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         "base_failed": base_failed(),
         "symbol_rate": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
         "dup_line_rate": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        "repeat_rate": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
         "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
     }).checkpoint()
     limits = fences(measured)
