@@ -67,17 +67,24 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < n + 1, 0).otherwise(bind(bind(hashes, windows), count))
 
 
+def content_key() -> Column:
+    """Stands in for a missing ``doc_id``: a digest of all that a verdict depends
+    on.  Null for rows with an id."""
+    content = F.struct(*[F.col(c).cast("string").alias(c) for c in ("lang", "source", "text")])
+    return F.when(F.col("doc_id").isNull(), F.sha2(F.to_json(content), 256))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_lines)`` per row; a null text has no words.  Lines count
-    when they hold a word."""
+    """``(doc_id, content_key, lang, source, n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, n_lines)`` per row; a null text has no words.
+    Lines count when they hold a word."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.filter(F.split("text", SPACE), lambda w: w != "")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = (
-        docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"),
-                    F.col("source").cast("string"), text.alias("text"))
-        .select("doc_id", "lang", "source",
+        docs.select(F.col("doc_id").cast("long"), content_key().alias("content_key"),
+                    F.col("lang").cast("string"), F.col("source").cast("string"), text.alias("text"))
+        .select("doc_id", "content_key", "lang", "source",
                 F.regexp_count("text", F.lit(SYMBOL)).alias("n_symbols"),
                 bind(words, lambda w: F.struct(
                     F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"),
@@ -86,7 +93,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
                     F.size(x).alias("n"),
                     (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))).alias("lines")))
     return counted.select(
-        "doc_id", "lang", "source", F.col("words.n").cast("long").alias("n_words"),
+        "doc_id", "content_key", "lang", "source", F.col("words.n").cast("long").alias("n_words"),
         F.col("words.chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long"), F.col("lines.repeated").cast("long").alias("n_dup_lines"),
         F.col("words.repeated").cast("long").alias("n_repeat_words"),
@@ -122,13 +129,8 @@ def fences(measured: DataFrame) -> DataFrame:
         .alias(f"{m}_max") for m, least in MEASURES.items()])
 
 
-def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept)`` per row of ``docs``.
-
-    Null and empty texts fail.  A null language or source is a group like any
-    other.  Repeated rows are judged alike; an empty table gives no rows.
-    """
+def keyed_verdicts(docs: DataFrame) -> DataFrame:
+    """``quality_verdicts`` with the ``content_key`` of each row."""
     shared_dir(docs.sparkSession)
     measured = text_measures(docs).withColumns({
         "base_failed": base_failed(),
@@ -143,15 +145,28 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     for m in MEASURES:
         within = within & (F.col(m) <= F.col(f"{m}_max"))
     return (measured.alias("d").join(limits.alias("f"), same_group, "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+            .select("doc_id", "content_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.coalesce(within, F.lit(True))).alias("kept")))
 
 
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed, kept)`` per row of ``docs``.
+
+    Null and empty texts fail.  A null language or source is a group like any
+    other.  Repeated rows are judged alike; an empty table gives no rows.
+    """
+    return keyed_verdicts(docs).drop("content_key")
+
+
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document passes, with all their columns."""
-    rejected = quality_verdicts(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The rows of ``docs`` whose document passes, with all their columns.  A row
+    without a ``doc_id`` is a document of its own."""
+    rejected = (keyed_verdicts(docs).where(~F.col("kept"))
+                .select(F.col("doc_id").alias("rejected_id"), F.col("content_key").alias("rejected_key")).distinct())
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id"))
+                     & content_key().eqNullSafe(F.col("rejected_key")), "left_anti")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

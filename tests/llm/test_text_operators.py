@@ -136,6 +136,15 @@ def test_quality_rejects_junk_that_is_a_third_of_its_source(spark, size):
     assert all(r.kept == (r.doc_id % 3 > 0) for r in got)
 
 
+def test_quality_removes_rejected_documents_without_an_id(documents):
+    rng = random.Random(7)
+    good = [symbol_text(rng, 0) for _ in range(3)]
+    rows = [(None, good[0]), (None, "too short"), (None, None), (1, good[1]), (2, "too short"), (None, good[2])]
+    got = quality.keep_good_documents(documents(rows))
+    assert got.columns == documents(rows).columns
+    assert sorted(r.text for r in got.collect()) == sorted(good)
+
+
 def test_simhash_groups(documents, rows):
     def plain(text):
         words = [w for w in re.split(SPACE + "+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
