@@ -6,8 +6,9 @@ the order in which they stand in the text, and hashed as one tuple.  Two texts
 agree in a slot only if they share the k-mers and their order, which moving
 passages around changes while a plain MinHash wouldn't notice.
 
-Each k-mer's hash also decides which slot it stands for, so one pass over the
-text serves all slots.
+One hash per k-mer serves all slots: each slot starts at its own point of the
+hash range and takes the k-mers that follow, wrapping round at the end.  So every
+slot has a full tuple, in short texts too, where neighbouring slots share k-mers.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 def fingerprint(text: str | None) -> str:
     """The fingerprint of a whole text: ``SLOTS`` groups of ``DIGITS`` hex digits.
 
-    A text shorter than a k-mer is a single k-mer.  Slots that no k-mer stands
-    for are zero; a null or empty text has only such.
+    A text shorter than a k-mer is a single k-mer.  The fingerprint of a null or
+    empty text is all zeros.
     """
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     if not len(codes):
@@ -56,28 +57,20 @@ def fingerprint(text: str | None) -> str:
     ranks = np.sort((mix(kmers + occurrence.astype(np.uint64) * ODD) >> places << places) | at)
     slot_bits = np.uint64(64 - SLOTS.bit_length() + 1)
     starts = np.searchsorted(ranks, np.arange(SLOTS, dtype=np.uint64) << slot_bits)
-    ends = np.append(starts[1:], len(ranks))
-    chosen = starts[:, None] + np.arange(PER_SLOT)
-    there = chosen < ends[:, None]
-    places_in_text = np.where(there, (ranks & ((np.uint64(1) << places) - np.uint64(1)))[
-        np.minimum(chosen, len(ranks) - 1)], np.uint64(len(grams)))
-    in_order = np.sort(places_in_text, axis=1)
-    values = np.append(grams, np.uint64(0))[in_order.astype(np.int64)]
+    chosen = (starts[:, None] + np.arange(min(PER_SLOT, len(ranks)))) % len(ranks)
+    in_order = np.sort(ranks[chosen] & ((np.uint64(1) << places) - np.uint64(1)), axis=1)
+    values = np.zeros((SLOTS, PER_SLOT), np.uint64)
+    values[:, :in_order.shape[1]] = grams[in_order.astype(np.int64)]
     tuples = np.zeros(SLOTS, np.uint64)
     for k in range(PER_SLOT):
         tuples = mix(tuples * ODD + values[:, k] + np.uint64(k + 1))
-    tuples = np.where(there[:, 0], tuples >> np.uint64(64 - 4 * DIGITS) | np.uint64(1), np.uint64(0))
+    tuples = tuples >> np.uint64(64 - 4 * DIGITS) | np.uint64(1)
     return tuples.astype(">u2").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the slots, empty in both left out, in which two fingerprints
-    agree; 1 for equal fingerprints."""
-    if a == b:
-        return 1.0
-    pairs = [(a[i:i + DIGITS], b[i:i + DIGITS]) for i in range(0, len(a), DIGITS)]
-    filled = [p for p in pairs if p != ("0" * DIGITS,) * 2]
-    return sum(x == y for x, y in filled) / len(filled)
+    """Share of the slots in which two fingerprints agree."""
+    return sum(a[i:i + DIGITS] == b[i:i + DIGITS] for i in range(0, len(a), DIGITS)) / SLOTS
 
 
 @F.pandas_udf(StringType())

@@ -133,6 +133,16 @@ def test_fingerprints_follow_edits():
         assert len(order_minhash.fingerprint(odd)) == len(own)
 
 
+def test_fingerprints_of_short_texts_hold_the_order():
+    rng = random.Random(8)
+    alike = []
+    for _ in range(20):
+        text = "".join(rng.choices("abcdefghij ", k=100))
+        alike.append(order_minhash.likeness(*map(order_minhash.fingerprint, (text, text[50:] + text[:50]))))
+    # 86 of 93 k-mers are shared, and half of their pairs keep their order
+    assert 0.27 < sum(alike) / 20 < 0.47
+
+
 def made_up_windows(n, seed):
     """Made-up sentences with made-up personal data and numbers that aren't any."""
     rng = random.Random(seed)
