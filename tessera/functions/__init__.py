@@ -5,6 +5,7 @@ from tessera.functions.columns import (
     date_prefix,
     epoch_millis_floor,
     flag_is_one,
+    framed_json,
     is_json,
     url_decode_plus,
     zero_if_null,
@@ -17,6 +18,7 @@ __all__ = [
     "date_prefix",
     "epoch_millis_floor",
     "flag_is_one",
+    "framed_json",
     "is_json",
     "url_decode_plus",
     "zero_if_null",

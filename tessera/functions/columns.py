@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -74,14 +74,32 @@ def url_decode_plus(c: Column | str) -> Column:
     return F.coalesce(F.try_url_decode(escaped), text)
 
 
-def is_json(text: Column | str) -> Column:
+# JSON as its standard has it, without the parser's usual limits on long numbers,
+# long strings and deep nesting.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1))}
+
+
+def framed_json(text: Column | str, schema: StructType | None = None) -> Column:
+    """A text parsed as the first field of an object, ``{"value": …, "end": 1}``.
+
+    ``value`` is there only with a ``schema``; without one its text is skipped over,
+    however deep it is nested.  ``end`` is 1 if the parser came to the end.
+    """
+    fields = [StructField("value", schema)] if schema else []
+    return F.from_json(F.concat(F.lit('{"value":'), col_of(text), F.lit(',"end":1}')),
+                       StructType([*fields, StructField("end", IntegerType())]), STRICT_JSON)
+
+
+def is_json(text: Column | str, framed: Column | None = None) -> Column:
     """Whether a text is exactly one valid JSON value, white space around it
-    allowed; false for null.
+    allowed; false for null.  ``framed`` is its ``framed_json``, if there is one.
 
-    The value is read as the first of two elements of an array.  Text behind the
-    value, or a bracket that closes the array early, changes the element count.
+    The text is read once as the value of a field and once as the only element of
+    an array.  What could follow a value in one place is an error in the other.
     """
-    value = F.col(text) if isinstance(text, str) else text
-    framed = F.from_json(F.concat(F.lit("["), value, F.lit(',"~end"]')), "array<string>",
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(framed) == 2) & (F.get(framed, 1) == "~end"), F.lit(False))
+    end = framed_json(text)["end"]
+    if framed is not None:  # a field that couldn't be converted may have cost the end
+        end = F.coalesce(framed["end"], end)
+    element = framed_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    return F.coalesce((end == 1) & (element["end"] == 1), F.lit(False))

@@ -15,7 +15,8 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
                                StructType)
 
 from tessera.functions import (before_first_comma, between_first_and_second_comma,
-                               date_prefix, is_json)
+                               date_prefix, framed_json, is_json)
+from tessera.functions.columns import STRICT_JSON
 from tessera.session import new_work_dir
 from tessera.sinks.files import copy_file, write_single_csv
 from tessera.sources.tables import read_table
@@ -31,13 +32,18 @@ POSTING = StructType([
 ])
 # each result keeps its own text, so that one of another type costs no other posting
 PAGE = StructType([StructField("results", ArrayType(StringType()))])
+# text nested over a thousand levels deep can't be copied, only read past
+DEEP_PAGE = StructType([StructField("results", ArrayType(POSTING))])
 FLAT_COLUMNS = ["publication_date", "job_type", "job", "company", "city", "country"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``doc`` (parsed body), ``json_ok`` (the body is JSON) and
     ``usable`` (status 200 and a results array)."""
-    parsed = pages.withColumn("doc", F.from_json("body", PAGE)).withColumn("json_ok", is_json("body"))
+    deep = F.from_json("body", DEEP_PAGE, STRICT_JSON)["results"]
+    parsed = (pages.withColumn("doc", framed_json("body", PAGE))
+              .withColumn("json_ok", is_json("body", F.col("doc")))
+              .withColumn("doc", F.struct(F.coalesce("doc.value.results", F.transform(deep, lambda r: F.to_json(r))).alias("results"))))
     usable = (F.col("http_status") == 200) & F.col("json_ok") & F.col("doc.results").isNotNull()
     return parsed.withColumn("usable", usable)
 
@@ -47,7 +53,7 @@ def results(pages: DataFrame) -> DataFrame:
     return (parse_pages(pages).where("usable")
             .select("page_no", "fetched_at", F.posexplode("doc.results").alias("position", "r"))
             .withColumn("position", F.col("position").cast("int"))
-            .withColumn("r", F.from_json("r", POSTING)))
+            .withColumn("r", F.from_json("r", POSTING, STRICT_JSON)))
 
 
 def _city_country(name: Column) -> list[Column]:

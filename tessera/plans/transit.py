@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from tessera.functions import epoch_millis_floor, is_json
+from tessera.functions import epoch_millis_floor, framed_json, is_json
 from tessera.operators.components import connected_components
 from tessera.operators.latest import latest_per_key
 from tessera.schemas import BUS_COLUMNS, BUS_ROW
@@ -44,8 +44,9 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     """Feed rows with ``env`` (the parsed envelope) and ``parsed`` (true when
     the value is one valid JSON value).  The typed parse returns partial results,
     so a field of the wrong type becomes null without losing the rest."""
-    env = F.from_json(F.col("value"), ENVELOPE, {"allowNonNumericNumbers": "false"})
-    return feed.withColumn("env", env).withColumn("parsed", is_json("value"))
+    framed = feed.withColumn("env", framed_json("value", ENVELOPE))
+    return (framed.withColumn("parsed", is_json("value", F.col("env")))
+            .withColumn("env", F.col("env.value")))
 
 
 def unwrap_parsed(p: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,16 +1,11 @@
-import os
 import tempfile
 
 import pytest
 
+from helpers import tables_root
 from tessera.session import build_session
 
 
-def tables_root(scale: str = "sf0.01") -> str:
-    """Folder of the input tables at one scale, below TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tessera-tests", master="local[*]", shuffle_partitions=8)
@@ -33,7 +28,7 @@ def medium():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return tables_root("odd")
 
 
 @pytest.fixture()

@@ -7,7 +7,7 @@ from collections import defaultdict
 import duckdb
 import pandas as pd
 import pytest
-from helpers import canon, canon_rows
+from helpers import canon, canon_rows, tables_root
 
 from tessera.plans import landing, retail_queries, snapshots
 from tessera.schemas import PRODUCT, RETAIL_INPUTS
@@ -42,7 +42,6 @@ def in_duckdb(files):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def runs(request):
-    from conftest import tables_root
     tables = tables_root(request.param)
     return tables, {run: in_duckdb(files) for run, files in processed_runs(tables).items()}
 

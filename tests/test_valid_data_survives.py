@@ -75,3 +75,20 @@ def test_forecast_starts_after_the_calendar(spark):
     assert round(got[1, 1].forecast_qty, 6) == 50 and got[2, 1].forecast_qty == 0 and got[2, 1].history_weeks == 4
     second = retail.week_over_week(fact, calendar).where("wk_num = 2").first()
     assert second.prev_wk_sales_qty == 18
+
+
+# Values beyond the usual limits of JSON parsers: a long number, a long string, deep nesting.
+LIMITS = ["1" * 1500, '"' + "x" * 21_000_000 + '"', "[" * 1500 + "]" * 1500]
+
+
+def test_json_beyond_parser_limits_is_read(spark):
+    feed = spark.createDataFrame([(i, '{"payload": {"op": "c", "after": {"id": 7, "more": %s}}}' % v)
+                                  for i, v in enumerate(LIMITS)], FEED)
+    assert [r.id for r in transit.cdc_unwrap(feed).collect()] == [7, 7, 7]
+    assert transit.feed_rejects(feed).collect() == []
+    pages = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), 200, '{"results": [{"name": "a", "more": %s}, {"name": "b"}]}' % v)
+                                   for i, v in enumerate(LIMITS)],
+                                  "page_no long, fetched_at timestamp, http_status int, body string")
+    assert sorted((r.page_no, r.position, r.job) for r in postings.flatten_postings(pages).collect()) == [
+        (i, k, job) for i in range(3) for k, job in enumerate("ab")]
+    assert postings.fetch_errors(pages).collect() == []
