@@ -3,18 +3,20 @@
 Spark's CSV reader applies one header to every file of a read, which would
 silently misalign files whose columns are in another order.  The files are
 therefore grouped by their header line (only the first line of each file is
-read for that, in parallel on the executors), each group is read by one
-parallel CSV scan with its own column names, and the groups are stacked by
-column name; a column a file lacks is null there.  Every value is kept as
-text.  Only the file list and the header lines pass through the driver.
+read for that, in parallel on the executors), each group is read with its own
+column names, and the groups are stacked by column name; a column a file lacks
+is null there.  Every value is kept as text.  Several tasks share a large file,
+unless a quoted field in it may hold a line break.  Only the file list and the
+header lines pass through the driver.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -108,6 +110,41 @@ def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
 POSITION = ["__source_file", "__split_start", "__split_row"]
 
 
+def plain(name: str) -> Column:
+    """A field of a row's ``_metadata`` that names its file, without URL escapes."""
+    return F.url_decode(F.replace(F.col(f"_metadata.{name}"), F.lit("+"), F.lit("%2B")))
+
+
+def unsplittable_files(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of ``paths`` that must be read whole, because a quoted field may hold a
+    line break.
+
+    Where such a field begins, a line has an odd number of quotes.  So has a line
+    with a stray quote; its file is read whole as well, which is slower but right.
+    The same goes for files with lines of white space only, which a reader of
+    single lines would skip.  The lines are counted where they are read.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    whole = (quotes % 2 == 1) | line.rlike(r"^[\x00-\x20]+$")
+    files = spark.read.text(paths).where(whole).select(plain("file_path").alias("path")).distinct()
+    return {r.path for r in files.collect()}
+
+
+def scan_parts(spark: SparkSession, paths: list[str], schema: StructType, **options: str) -> list[DataFrame]:
+    """One scan of the headed files that several tasks can share, and one of those
+    that each need a task of their own."""
+    whole = unsplittable_files(spark, paths) if ascii_quotes(options.get("encoding", "utf-8")) else set(paths)
+    parts = [("false", [p for p in paths if p not in whole]), ("true", [p for p in paths if p in whole])]
+    return [spark.read.schema(schema).options(header="true", enforceSchema="true", escape='"', multiLine=multi_line, **options)
+            .csv(part) for multi_line, part in parts if part]
+
+
+def ascii_quotes(encoding: str) -> bool:
+    """Whether quotes and line breaks are single bytes, as in ASCII."""
+    return '"\n'.encode(encoding) == b'"\n'
+
+
 def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
     """All rows of all ``suffix`` files in ``folder``, aligned by column name.
 
@@ -123,13 +160,10 @@ def csv_folder_scan(spark: SparkSession, folder: str, suffix: str = ".csv") -> D
     frames = []
     for header, paths in groups.items():
         schema = StructType([StructField(n, StringType()) for n in header])
-        frame = (spark.read.schema(schema).option("header", "true")
-                 .option("enforceSchema", "true").option("multiLine", "true")
-                 .option("escape", '"').csv(paths)
-                 .select("*", F.col("_metadata.file_name").alias(POSITION[0]),
-                         F.col("_metadata.file_block_start").alias(POSITION[1]),
-                         F.monotonically_increasing_id().alias(POSITION[2])))
-        frames.append(frame)
+        frames += [part.select("*", plain("file_name").alias(POSITION[0]),
+                               F.col("_metadata.file_block_start").alias(POSITION[1]),
+                               F.monotonically_increasing_id().alias(POSITION[2]))
+                   for part in scan_parts(spark, paths, schema)]
     if not frames:
         return spark.createDataFrame([], f"`{POSITION[0]}` string, `{POSITION[1]}` long, `{POSITION[2]}` long")
     out = frames[0]
@@ -146,9 +180,10 @@ def ordinal_csv_scan(spark: SparkSession, path: str, fields: dict[int, str],
     """Headed, quoted CSV read by field position: ``fields`` maps 0-based
     positions to output names, every value stays text and nulls become ''.
     The header line is skipped, not used for names, so files whose header
-    spelling varies still line up."""
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("encoding", encoding).option("multiLine", "true").csv(path))
-    cols = raw.columns
-    return raw.select(*[F.coalesce(F.col(f"`{cols[i]}`"), F.lit("")).alias(name)
-                        for i, name in sorted(fields.items())])
+    spelling varies still line up.  ``path`` is a file or a folder of files."""
+    schema = (spark.read.options(header="true", escape='"', encoding=encoding, multiLine="true").csv(path)).schema
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    parts = [part.select(*[F.coalesce(F.col(f"`{schema[i].name}`"), F.lit("")).alias(name)
+                           for i, name in sorted(fields.items())])
+             for part in scan_parts(spark, files, schema, encoding=encoding)]
+    return reduce(DataFrame.unionAll, parts)
