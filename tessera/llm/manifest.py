@@ -18,13 +18,13 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tessera.operators.ordinal import with_row_ordinal
 from tessera.session import new_work_dir, ship_package
-from tessera.sources.tables import read_table
+from tessera.sources.tables import stored
 
 FANOUT = 3
 BLOCK_LEVELS = 7  # levels of a block: 2,187 leaves
@@ -126,12 +126,6 @@ def append_blocks(nodes: DataFrame, levels: int) -> DataFrame:
             .sortWithinPartitions("tree", "position").mapInArrow(fold, schema))
 
 
-def stored(df: DataFrame, folder: str) -> DataFrame:
-    """Write a table and read it back: it is computed once, and Spark knows its size."""
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def witnesses(nodes: DataFrame, folder: str, levels: int = BLOCK_LEVELS) -> tuple[DataFrame, DataFrame]:
     """``nodes`` with the witness of each (``siblings``), and the root of every tree.
 
