@@ -72,22 +72,22 @@ def line_key(line: Column) -> Column:
 
 
 def keyed_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, h1, h2)`` for every line whose key is long enough."""
+    """``(doc_id, content, at, h1, h2)`` for every line whose key is long enough."""
     return (docs.where("doc_id IS NOT NULL")
-            .select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .select("doc_id", "at", line_key(F.col("line")).alias("key"))
+            .select(F.col("doc_id").cast("long"), "content", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+            .select("doc_id", "content", "at", line_key(F.col("line")).alias("key"))
             .where(F.length("key") >= MIN_KEY_CHARS)
-            .select("doc_id", "at", F.xxhash64("key").alias("h1"),
+            .select("doc_id", "content", "at", F.xxhash64("key").alias("h1"),
                     F.xxhash64(F.lit(1), "key").alias("h2")))
 
 
 def repeated_lines(batch: DataFrame, history: LineHistory) -> DataFrame:
-    """``(doc_id, dropped)``: the positions of a batch's lines that an earlier
+    """``(doc_id, content, dropped)``: the positions of a batch's lines that an earlier
     batch or a smaller doc_id of this one holds.  Adds the batch to ``history``."""
     lines = keyed_lines(batch).checkpoint()
     first = history.unseen(lines.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"))).checkpoint()
     dropped = (lines.join(first, [*KEY, "doc_id"], "left_anti")
-               .groupBy("doc_id").agg(F.collect_list("at").alias("dropped")).checkpoint())
+               .groupBy("doc_id", "content").agg(F.collect_set("at").alias("dropped")).checkpoint())
     history.add(first)
     return dropped
 
@@ -107,13 +107,15 @@ def dedup_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     A line goes when its key has at least 10 characters and also occurs in a
     document with a smaller doc_id.  The table is worked off in batches of
     ascending doc_id.  A null or empty text is one empty line.  Rows with a null
-    doc_id keep all lines and take none from others; repeated rows of a document
-    are one document.  An empty table gives no rows.
+    doc_id keep all lines and take none from others.  Rows with one doc_id are parts
+    of one document, whatever their texts, and take no lines from each other.  An empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     ids, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    source = docs.select(ids.alias("doc_id"), text.alias("text"))
+    content = F.xxhash64(text).alias("content")  # tells apart texts with one doc_id
+    source = docs.select(ids.alias("doc_id"), text.alias("text"), content)
     expected = source.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = min(MAX_BUCKETS, expected // (LINE_BYTES * ROWS_PER_BUCKET) + 1)
     history = LineHistory(spark, new_work_dir(spark, "line-runs"), buckets=buckets)
@@ -126,8 +128,8 @@ def dedup_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
         dropped.append(repeated_lines(batch, history))
     history.forget(history.runs())
-    rows = docs.select(F.struct("*").alias("doc"), ids.alias("doc_id"), text.alias("text"))
-    return (rows.join(reduce(DataFrame.unionByName, dropped), "doc_id", "left")
+    rows = docs.select(F.struct("*").alias("doc"), ids.alias("doc_id"), text.alias("text"), content)
+    return (rows.join(reduce(DataFrame.unionByName, dropped), ["doc_id", "content"], "left")
             .select("doc", without_lines(F.col("text"), F.col("dropped")).alias("kept_text"),
                     F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
                     F.greatest(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")))

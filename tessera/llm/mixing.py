@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
-from tessera.sources.tables import read_table
+from tessera.session import new_work_dir, shared_dir
+from tessera.sources.tables import read_table, stored
 
 SLICE_BITS = 12  # an epoch's order is summed up in 4,096 slices before one is sorted
 LONG_FORM_CHARS = 8_000
@@ -98,7 +98,10 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column],
     total = light.agg(F.sum("tokens")).first()[0] or 0
     plan = (leaf_budgets(supply, names, weights, F.lit(budget_share * total), max_epochs)
             .withColumn("whole", F.floor(F.col("budget") / F.col("supply")).cast("int"))
-            .withColumn("rest", F.col("budget") - F.col("whole") * F.col("supply"))).checkpoint()
+            .withColumn("rest", F.col("budget") - F.col("whole") * F.col("supply")))
+    # stored, so that Spark sees how small the plan is and needn't move documents to it
+    folder = new_work_dir(docs.sparkSession, "mixing")
+    plan = stored(plan, f"{folder}/budgets")
 
     def place(whole: Column, document: Column) -> Column:
         """Where a document stands in its leaf's last, partial epoch."""
@@ -120,6 +123,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column],
             .where("before < rest").groupBy(*names).agg(F.max("place").alias("end")))
     plan = (plan.alias("p").join(ends.alias("e"), same("p", "e", names), "left")
             .select("p.*", F.coalesce("e.end", F.lit(-1)).alias("end")))
+    plan = stored(plan, f"{folder}/plan")
     rows = docs.select(F.struct("*").alias("doc"), doc_id.alias("doc_id"), *keys,
                        tokens.cast("long").alias("tokens"))
     epochs = F.col("whole") + (place(F.col("whole"), F.col("doc_id")) <= F.col("end")).cast("int")

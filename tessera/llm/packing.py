@@ -12,10 +12,13 @@ packing would.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,14 +98,17 @@ def cuts(n: int, capacity: int) -> list[int]:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: every document's token ids and
+    """``(doc_id, piece, start, length, ids, copy)``: every document's token ids and
     the separator, cut only when longer than ``capacity``.  ``ids`` holds
-    little-endian unsigned 32-bit numbers."""
+    little-endian unsigned 32-bit numbers.  ``copy`` tells equal pieces apart; which
+    of them has which number makes no difference."""
     ship_package(docs.sparkSession)
-    names = [f.split()[0] for f in PIECE_SCHEMA.split(", ")]
+    schema = f"{PIECE_SCHEMA}, copy long"
+    names = [f.split()[0] for f in schema.split(", ")]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab = vocabulary(tokenizer_file)
+        vocab, copies = vocabulary(tokenizer_file), Counter()
+        task = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -110,15 +116,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> Dat
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
                     ids = np.append(vocab.ids(text.as_py()), SEPARATOR_ID).astype("<u4")
                     bounds = cuts(len(ids), capacity)
-                    rows += [(doc_id, k, a, b - a, ids[a:b].tobytes())
+                    content = doc_id, crc32(ids)
+                    copies[content] += 1
+                    rows += [(doc_id, k, a, b - a, ids[a:b].tobytes(), task + copies[content])
                              for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return (docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-            .mapInArrow(compute, PIECE_SCHEMA))
+            .mapInArrow(compute, schema))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
@@ -138,8 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
         return (table.drop_columns("pack_group").append_column("sequence_id", pa.array(ids))
                 .append_column("offset", pa.array(offsets)))
 
-    dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups))
-    return (tokenized_pieces(docs, tokenizer_file, capacity).withColumn("pack_group", dealt)
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids", "copy"), F.lit(groups))
+    return (tokenized_pieces(docs, tokenizer_file, capacity).withColumn("pack_group", dealt).drop("copy")
             .groupBy("pack_group")
             .applyInArrow(place, f"{PIECE_SCHEMA}, sequence_id long, offset long"))
 

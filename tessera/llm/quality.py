@@ -4,8 +4,7 @@ A document fails outright when it has fewer than 20 words or when repeated
 passages make up more than 30 % of it.  For the other rules there is no fixed
 cutoff: quantile sketches describe how each measure is spread among documents
 of one language and source, and a document fails when it lies far outside that
-spread.  Sketches merge, so a source with few documents is judged by the merged
-sketch of its language, and a hot source is summarised task by task.
+spread.  Sketches merge, so a hot source is summarised task by task.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ MEASURES = {
     "word_length": 1.0,       # characters per word
 }
 FENCE = 5.0       # how many spreads above the median pass
-MIN_GROUP = 200   # documents below which a source is judged by its language
 
 
 def bind(value: Column, body) -> Column:
@@ -114,19 +112,13 @@ def fences(measured: DataFrame) -> DataFrame:
     the group, widens only that side.
     """
     sketches = (measured.where(~F.col("base_failed")).groupBy("lang", "source")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
-    merged = sketches.groupBy("lang").agg(
-        *[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES])
+                .agg(*[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]))
 
     def fence(sketch: Column, least: float) -> Column:
         lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5, 0.9))
         return middle + FENCE * F.greatest(F.least(middle - lower, upper - middle), F.lit(least))
 
-    own = sketches.alias("s").join(merged.alias("m"), F.col("s.lang").eqNullSafe(F.col("m.lang")))
-    return own.select("s.lang", "s.source", *[
-        fence(F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"{m}_lang")), least)
-        .alias(f"{m}_max") for m, least in MEASURES.items()])
+    return sketches.select("lang", "source", *[fence(F.col(m), least).alias(f"{m}_max") for m, least in MEASURES.items()])
 
 
 def keyed_verdicts(docs: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ The tokenizer library defines the result.  Two exact shortcuts make it fast:
   be counted once and reused.
 
 Both rely on splitting a text into pre-tokens the way the library does.  Texts
-with characters on whose class the engines may disagree, or with the text of a
-special token, go through the library as they are.
+with characters on whose class the engines may disagree, with the text of a
+special token, or with very long white space go through the library as they are.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+# White space that the second engine can't take in, from its first character on.
+LONG_BLANK = r"(?<!\s)\s{100000}"
+
+
 class Vocabulary:
     """One tokenizer file, loaded once per Python process."""
 
@@ -58,6 +62,7 @@ class Vocabulary:
         self.library = Tokenizer.from_file(path)
         special = {t["content"] for t in spec["added_tokens"]}
         self.unusual = regex.compile("|".join([UNSETTLED, *map(regex.escape, sorted(special))]))
+        self.long_blank = regex.compile(LONG_BLANK)
         self.split = regex.compile(PRE_TOKEN)
         stands_for = byte_characters()
         ranks = {bytes(stands_for[c] for c in piece): i
@@ -68,7 +73,7 @@ class Vocabulary:
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text as unsigned 32-bit numbers."""
-        if self.unusual.search(text):
+        if self.unusual.search(text) or len(text) >= 100_000 and self.long_blank.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self.engine.encode_ordinary(text), np.uint32)
 
