@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -115,6 +115,20 @@ def station_daily(rows: DataFrame) -> DataFrame:
                  F.avg(_temperature("mean_temp")).alias("mean_temp")))
 
 
+def monthly_anomalies(daily: DataFrame) -> DataFrame:
+    """How far each month's mean temperature at a station lies from that of the same
+    calendar month over all its years, each year counting once."""
+    days = (daily.dropna(subset=["mean_temp"]).where(F.col("date_time").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+            .withColumn("day", F.expr("try_cast(date_time AS date)")).dropna(subset=["day"]))
+    months = (days.groupBy("climate_id", F.year("day").alias("year"), F.month("day").alias("month"))
+              .agg(F.count(F.lit(1)).alias("days"), F.avg("mean_temp").alias("avg_temp")))
+    years = Window.partitionBy("climate_id", "month")
+    normal = F.avg("avg_temp").over(years)
+    return months.select("climate_id", "year", "month", "days", F.round("avg_temp", 6).alias("avg_temp"),
+                         F.round(normal, 6).alias("normal_temp"), F.round(F.col("avg_temp") - normal, 6).alias("anomaly"),
+                         F.count(F.lit(1)).over(years).alias("years"))
+
+
 def combine_csv_folder(spark: SparkSession, folder: str, output: str,
                        copy_to: str | None = None) -> DataFrame:
     """Stack every headed CSV file of ``folder`` by column name, number the
@@ -173,6 +187,10 @@ def station_daily_report(spark: SparkSession, root: str) -> DataFrame:
     return station_daily(read_table(spark, root, "climate_rows"))
 
 
+def monthly_anomalies_report(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_anomalies(station_daily_report(spark, root))
+
+
 # --- SQL statements of the same results --------------------------------------
 
 STATION_DAILY_SQL = r"""
@@ -191,3 +209,15 @@ WITH t AS (
 SELECT climate_id, date_time, max(station_name) AS station_name, count(*)::BIGINT AS rows,
   max(mx) AS max_temp, min(mn) AS min_temp, avg(me) AS mean_temp
 FROM t GROUP BY climate_id, date_time"""
+
+
+MONTHLY_ANOMALIES_SQL = f"""
+WITH daily AS ({STATION_DAILY_SQL}),
+days AS (SELECT climate_id, mean_temp, try_strptime(date_time, '%Y-%m-%d')::DATE AS day FROM daily
+         WHERE mean_temp IS NOT NULL AND regexp_full_match(date_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+months AS (SELECT climate_id, year(day)::INTEGER AS year, month(day)::INTEGER AS month, count(*) AS days, avg(mean_temp) AS avg_temp
+           FROM days WHERE day IS NOT NULL GROUP BY ALL),
+normals AS (SELECT climate_id, month, avg(avg_temp) AS normal_temp, count(*) AS years FROM months GROUP BY ALL)
+SELECT climate_id, year, month, days, round(avg_temp, 6) AS avg_temp, round(normal_temp, 6) AS normal_temp,
+  round(avg_temp - normal_temp, 6) AS anomaly, years
+FROM months JOIN normals USING (climate_id, month)"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions import zero_if_null
 from tessera.operators.ordinal import with_competition_rank
 from tessera.session import new_work_dir, ship_package
 from tessera.sinks.http import json_array, post_body, post_json_batches
@@ -40,6 +41,23 @@ def top_customers(orders: DataFrame, k: int = TOP_K) -> DataFrame:
                       "customerID", "sum_sales")
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Per month of first order and months since: how many of those customers order
+    then, and for how much.  Refunds, and orders without customer or date, are left out."""
+    month = F.trunc("orderDate", "month")
+    monthly = (orders.where("sales >= 0 OR sales IS NULL").dropna(subset=["customerID", "orderDate"])
+               .groupBy("customerID", month.alias("month")).agg(F.sum("sales").alias("sales")))
+    first = F.min("month").over(Window.partitionBy("customerID"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = (monthly.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("customers"), F.sum("sales").alias("sales")))
+    # all of a cohort order in its first month
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        zero_if_null("sales").cast("decimal(38,2)").alias("sales"))
+
+
 def customer_sales_rank(orders: DataFrame) -> DataFrame:
     """Every customer ranked by total; ties share a rank."""
     ranked = with_competition_rank(ranked_totals(orders), "sum_sales", True, "sales_rank")
@@ -110,6 +128,10 @@ def top_customers_report(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(_orders(spark, root))
 
 
+def cohort_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    return cohort_retention(_orders(spark, root))
+
+
 def customer_sales_rank_report(spark: SparkSession, root: str) -> DataFrame:
     return customer_sales_rank(_orders(spark, root))
 
@@ -226,3 +248,12 @@ WITH top AS (
 SELECT '{{"customerID":{{' || coalesce(string_agg('"' || position || '":' || customerID, ','
                                                   ORDER BY position), '') || '}}}}' AS json
 FROM top"""
+
+COHORT_RETENTION_SQL = """
+WITH o AS (SELECT customerID, date_trunc('month', orderDate)::DATE AS month, sales FROM shop_orders
+           WHERE customerID IS NOT NULL AND orderDate IS NOT NULL AND (sales IS NULL OR sales >= 0)),
+c AS (SELECT customerID, min(month) AS cohort_month FROM o GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, count(DISTINCT customerID) AS customers,
+  cohort_size, count(DISTINCT customerID) / cohort_size AS retention, coalesce(sum(sales), 0)::DECIMAL(38,2) AS sales
+FROM o JOIN c USING (customerID) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""

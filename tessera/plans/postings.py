@@ -17,6 +17,7 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
 from tessera.functions import (before_first_comma, between_first_and_second_comma,
                                date_prefix, framed_json, is_json)
 from tessera.functions.columns import STRICT_JSON
+from tessera.operators.edit_distance import similar_texts
 from tessera.session import new_work_dir
 from tessera.sinks.files import copy_file, write_single_csv
 from tessera.sources.tables import read_table
@@ -117,6 +118,15 @@ def company_counts(pages: DataFrame) -> DataFrame:
     return latest.groupBy("p.company", "p.job_type").agg(F.count(F.lit(1)).alias("postings"))
 
 
+def title_variants(pages: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Job titles that differ by a few characters, with the number of postings under
+    each; every posting counts once, in the version of its latest fetch."""
+    titles = dedup_postings(pages).where(F.col("job").isNotNull()).groupBy("job").agg(F.count(F.lit(1)).alias("postings"))
+    return (similar_texts(titles, "job", max_edits)
+            .join(titles.toDF("a", "postings_a"), "a").join(titles.toDF("b", "postings_b"), "b")
+            .select(F.col("a").alias("title_a"), F.col("b").alias("title_b"), "distance", "postings_a", "postings_b"))
+
+
 def export_postings(flat: DataFrame, path: str, copy_to: str | None = None) -> str:
     """Write the flat postings as one headed CSV (no index column, spaces
     kept) in page and position order, and copy it to ``copy_to``."""
@@ -155,6 +165,10 @@ def dedup_report(spark: SparkSession, root: str) -> DataFrame:
     return dedup_postings(_pages(spark, root))
 
 
+def title_variants_report(spark: SparkSession, root: str) -> DataFrame:
+    return title_variants(_pages(spark, root))
+
+
 def company_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return company_counts(_pages(spark, root))
 

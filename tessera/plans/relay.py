@@ -85,6 +85,19 @@ def json_document_info(texts: pd.Series) -> pd.DataFrame:
                          "namespace": pd.array([r[3] for r in rows], dtype="Int64")})
 
 
+@F.pandas_udf(StringType())
+def json_title(texts: pd.Series) -> pd.Series:
+    """The top-level string ``title`` of each text; null without one."""
+    def title(text: str | None) -> str | None:
+        try:
+            value = _value(text) if text is not None else None
+        except ValueError:
+            return None
+        found = value.get("title") if isinstance(value, dict) else None
+        return found if isinstance(found, str) else None
+    return pd.Series([title(t) for t in texts], dtype=object)
+
+
 def with_acceptance(events: DataFrame) -> DataFrame:
     """Adds ``is_message`` and ``info`` (null for non-message events, whose
     data is never parsed)."""

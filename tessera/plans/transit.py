@@ -225,6 +225,29 @@ def distance_km(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
+def close_vehicles(unwrapped: DataFrame, metres: float = 1000.0) -> DataFrame:
+    """Pairs of vehicles that report within ``metres`` of each other in one minute, with
+    their smallest distance then.  Each record counts once, in its last version.
+
+    Positions are points in space, dealt to cubes of that edge.  A straight line is
+    never longer than the way over ground, so partners lie in the same cube or one
+    of the 26 around it, also at the poles and on either side of the date line.
+    """
+    reports = (records_latest_by_arrival(unwrapped).dropna(subset=["id", "event_time", "lat", "lon"])
+               .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+               .select(F.floor(F.col("event_time") / 60_000).alias("minute"), "id", F.struct("lat", "lon").alias("at")).distinct())
+    lat, lon = F.radians("at.lat"), F.radians("at.lon")
+    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    placed = reports.withColumns({axis: F.floor(v * (EARTH_RADIUS_KM * 1000 / metres)) for axis, v in point.items()})
+    around = placed.withColumnsRenamed({"id": "id_a", "at": "at_a"})
+    for axis in point:
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    distance = distance_km(F.col("at_a"), F.col("at")) * 1000
+    return (around.join(placed, ["minute", *point]).where((F.col("id_a") < F.col("id")) & (distance <= metres))
+            .groupBy("minute", "id_a", F.col("id").alias("id_b")).agg(F.min(distance).alias("distance_m"))
+            .select(F.timestamp_millis(F.col("minute") * 60_000).alias("minute_start"), "id_a", "id_b", "distance_m"))
+
+
 def vehicle_trips(unwrapped: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """Each vehicle's trips: successive reports on one route without a pause of
     more than ``pause_minutes``, with their number and the distance driven.

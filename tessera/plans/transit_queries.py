@@ -67,6 +67,10 @@ def active_vehicles_approx_report(spark: SparkSession, root: str) -> DataFrame:
     return transit.active_vehicles_approx(transit.cdc_unwrap(_feed(spark, root)))
 
 
+def close_vehicles_report(spark: SparkSession, root: str) -> DataFrame:
+    return transit.close_vehicles(transit.cdc_unwrap(_feed(spark, root)))
+
+
 def report_gaps_report(spark: SparkSession, root: str) -> DataFrame:
     return transit.report_gaps(transit.cdc_unwrap(_feed(spark, root)))
 
@@ -302,3 +306,13 @@ groups AS (SELECT v AS id, min(r) AS group_id FROM reach GROUP BY v)
 SELECT id::INTEGER AS id, group_id::INTEGER AS group_id,
   (count(*) OVER (PARTITION BY group_id))::BIGINT AS group_size
 FROM groups"""
+
+CLOSE_VEHICLES_SQL = f"""WITH {_LAST_VERSIONS_CTE},
+r AS (SELECT DISTINCT event_time // 60000 AS minute, id, lat, lon FROM versions
+      WHERE id IS NOT NULL AND event_time IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.minute, a.id AS id_a, b.id AS id_b, 2 * 6371000 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance
+  FROM r a JOIN r b ON a.minute = b.minute AND a.id < b.id)
+SELECT make_timestamp(minute * 60000000) AS minute_start, id_a, id_b, min(distance) AS distance_m
+FROM pairs WHERE distance <= 1000 GROUP BY ALL"""
