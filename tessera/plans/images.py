@@ -14,6 +14,7 @@ folders hold.  Files that do not decode are counted, not thumbnailed.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 
@@ -170,12 +171,57 @@ def thumbnails(landed: DataFrame, suffix: str = ".bmp", target_root: str | None
     return images.mapInPandas(shrink, THUMB_SCHEMA)
 
 
+def bgr_pixels(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
+    """Pixels of a decoded picture with one (grey), three or four (with opacity) channels,
+    always as blue, green and red."""
+    px = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+    return np.repeat(px, 3, axis=2) if channels == 1 else px[:, :, :3]
+
+
+def picture_thumbnails(spark: SparkSession, folder: str, target_root: str | None = None,
+                       mounted_at: str | None = None) -> DataFrame:
+    """As ``thumbnails``, for all picture files below ``folder`` in a format that Spark
+    decodes, such as PNG and JPEG.
+
+    Where buckets are mounted as subfolders of ``mounted_at``, that part of each path
+    is replaced by ``s3a://``.  Stored thumbnails hold BMP data under their old names.
+    """
+    ship_package(spark)
+
+    def shrink(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for path, key, h, w, channels, data in frame.itertuples(index=False):
+                if h <= 0 or w <= 0:
+                    out.append((path, None, None, None, None, False))
+                    continue
+                small = box_half(bgr_pixels(data, h, w, channels))
+                if target_root is not None:
+                    write_object(target_root, key, encode_bmp(small))
+                out.append((path, small.shape[1], small.shape[0], 3, small.tobytes(), True))
+            yield pd.DataFrame(out, columns=["path", "width", "height", "channels", "data", "decoded"])
+
+    files = (spark.read.format("image").option("dropInvalid", "false").option("recursiveFileLookup", "true").load(folder))
+    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    if mounted_at is not None:
+        mount = re.sub("^[a-z0-9]+:/+", "/", mounted_at).rstrip("/")  # URLs of one file differ in their slashes
+        path = F.concat(F.lit("s3a:/"), F.element_at(F.split(path, re.escape(mount), 2), 2))
+    pictures = files.select(path.alias("path"), "image.height", "image.width", "image.nChannels", "image.data")
+    return (pictures.select("path", resized_key().alias("key"), "height", "width", "nChannels", "data")
+            .mapInPandas(shrink, THUMB_SCHEMA))
+
+
 def store_thumbnails(landed: DataFrame, target_root: str, table_path: str,
                      counts_path: str) -> DataFrame:
     """Make thumbnails, store each below ``target_root`` and all as a table, and
     the count of undecodable files beside it; returns the table."""
-    spark = landed.sparkSession
-    thumbnails(landed, target_root=target_root).write.mode("overwrite").parquet(f"{table_path}_attempts")
+    return store_attempts(thumbnails(landed, target_root=target_root), table_path, counts_path)
+
+
+def store_attempts(attempts: DataFrame, table_path: str, counts_path: str) -> DataFrame:
+    """Write thumbnail attempts as a table of thumbnails and a count of undecodable files."""
+    spark = attempts.sparkSession
+    attempts.write.mode("overwrite").parquet(f"{table_path}_attempts")
     stored = spark.read.parquet(f"{table_path}_attempts")
     stored.where("decoded").drop("decoded").write.mode("overwrite").parquet(table_path)
     stored.agg(F.count_if(~F.col("decoded")).alias("undecodable")) \
