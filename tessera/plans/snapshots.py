@@ -87,7 +87,7 @@ class Snapshots:
 
     def __init__(self, landed: DataFrame, work: str):
         self.spark = landed.sparkSession
-        csv_records(landed).write.partitionBy("name").parquet(f"{work}/records")
+        csv_records(landed).write.partitionBy("name", *RUN).parquet(f"{work}/records")
         self.records = self.spark.read.schema(
             "root string, run_date string, line long, fields array<string>, name string"
         ).parquet(f"{work}/records")
@@ -174,12 +174,13 @@ def restated_weeks(snapshots: Snapshots, facts: DataFrame) -> DataFrame:
 # --- queries over a tables folder -------------------------------------------
 
 def _staged(spark: SparkSession, root: str) -> tuple[Snapshots, DataFrame, str]:
-    """The landed runs and their weekly facts, written once."""
+    """The landed runs and their weekly facts, written once, each run by itself."""
     work = new_work_dir(spark, "landed-snapshots")
     snapshots = Snapshots(read_table(spark, root, "landed_snapshots"), work)
     path = f"{work}/facts"
-    snapshots.weekly_facts().write.parquet(path)
-    return snapshots, spark.read.parquet(path), work
+    facts = snapshots.weekly_facts()
+    facts.hint("rebalance", *RUN).write.partitionBy(*RUN).parquet(path)
+    return snapshots, spark.read.schema(facts.schema).parquet(path).select(facts.columns), work
 
 
 def landed_weekly_fact_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from helpers import canon, canon_rows, tables_root
 
 from tessera.plans import landing, retail_queries, snapshots
@@ -106,3 +107,13 @@ def test_fields_and_runs_that_do_not_fit(spark, scratch):
     products = found.table("product").orderBy("prod_key").collect()
     assert [(r.prod_key, r.prod_name, canon(r.vol)) for r in products] == [(7, ' a "b"\nc ', None), (8, "cut", None)]
     assert found.weekly_facts().count() == 0
+
+
+def test_a_run_is_published_from_its_own_files(spark, medium):
+    staged, facts, _ = snapshots._staged(spark, medium)
+    run = staged.processed.orderBy("run_date", "root").first()
+    mine = f"root = '{run.root}' AND run_date = '{run.run_date}'"
+    for table in (facts, staged.records):
+        read = table.where(mine).select("*", F.input_file_name().alias("file")).select("file").distinct().collect()
+        assert read and all(f"run_date={run.run_date}/" in r.file for r in read)
+        assert "PartitionFilters: [isnotnull(root" in table.where(mine)._jdf.queryExecution().executedPlan().toString()
