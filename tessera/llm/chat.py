@@ -43,7 +43,7 @@ def reply_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     root) and ``score``.  Paths rank by the sum of their messages' scores, then
     by length, then by smaller leaf id.  An answer to a message that isn't there
     is a root.  Messages that answer each other in a circle have no root and are
-    on no path.  An empty table gives no rows.
+    on no path, nor are messages whose ``tree`` or ``id`` is null.  An empty table gives no rows.
     """
     shared_dir(messages.sparkSession)
     base = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))

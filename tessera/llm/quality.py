@@ -157,8 +157,8 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     without a ``doc_id`` is a document of its own."""
     rejected = (keyed_verdicts(docs).where(~F.col("kept"))
                 .select(F.col("doc_id").alias("rejected_id"), F.col("content_key").alias("rejected_key")).distinct())
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id"))
-                     & content_key().eqNullSafe(F.col("rejected_key")), "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("r.rejected_id")) & content_key().eqNullSafe(F.col("r.rejected_key"))
+    return docs.join(rejected.alias("r"), same, "left_anti")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

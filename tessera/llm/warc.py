@@ -1,7 +1,7 @@
 """Web archives: writing pages as WARC records and reading archives in parallel.
 
-Each record is a gzip member of its own, so an archive can be read from any
-member on.  The reader deals byte ranges of the files to tasks.  A task looks
+Each record is written as a gzip member of its own, so an archive can be read from any
+member on.  Members of other writers may hold several records.  The reader deals byte ranges of the files to tasks.  A task looks
 for the gzip magic in its range, takes a place for a member if its header decodes
 and a WARC record begins there, and from then on follows the members one after
 the other.  It owns the records that start in its range and reads past the end
@@ -14,6 +14,7 @@ lie in any store that all executors reach.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -38,13 +39,13 @@ RECORD_SCHEMA = ("file string, offset long, record_type string, record_id string
                  " refers_to string, payload_digest string, payload_length long, payload binary")
 
 
-def record_uri(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def record_uri(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
 def page_of(uri: str) -> str:
-    """SQL for the page id in a record id held by column ``uri``."""
-    return f"CAST(regexp_extract({uri}, '^<urn:page:(-?[0-9]+)>$', 1) AS BIGINT)"
+    """SQL for the page id in a record id held by column ``uri``; null without one."""
+    return f"try_cast(regexp_extract({uri}, '^<urn:page:(-?[0-9]+)>$', 1) AS BIGINT)"
 
 
 def warc_record(page_id: int, url: str | None, payload: bytes, digest: str,
@@ -71,7 +72,7 @@ def write_archives(pages: DataFrame, folder: str, level: int = 6) -> None:
 
     Of the pages with equal payloads of at least 100 bytes, that with the
     smallest page_id is a response and the others revisit it.  A null html is an
-    empty payload, a null url is left out.  An attempt writes under a name of its
+    empty payload, a null url is left out, a page without an id is always a response.  An attempt writes under a name of its
     own and renames the file at the end, so a repeated task leaves one file.
     """
     ship_package(pages.sparkSession)
@@ -144,16 +145,33 @@ def headers(block: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in fields}, rest
 
 
+def number(value: str | None) -> int | None:
+    return int(value) if value is not None and re.fullmatch("[0-9]{1,18}", value) else None
+
+
+def records_of(member: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header and block of each record of a member, up to the first whose header
+    doesn't say how long it is."""
+    while member.startswith(b"WARC/"):
+        fields, rest = headers(member)
+        size = number(fields.get("content-length"))
+        if size is None:
+            return
+        yield fields, rest[:size]
+        member = rest[size:].lstrip(b"\r\n")
+
+
 def records_in(source, start: int, end: int) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header and block of each record that starts in [start, end)."""
+    """Offset of the member, header and block of each record in the members that start
+    in [start, end)."""
     at = next_member(source, start, end)
     while at is not None and at < end:
         member = member_text(source, at)
         if member is None or not member[0].startswith(b"WARC/"):
             at = next_member(source, at + 1, end)
             continue
-        fields, rest = headers(member[0])
-        yield at, fields, rest[: int(fields.get("content-length", len(rest)))]
+        for fields, block in records_of(member[0]):
+            yield at, fields, block
         at = member[1]
 
 
@@ -162,7 +180,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
 
     ``payload`` is null for revisits; ``payload_digest`` and ``payload_length``
     are those of the full payload, computed from it where it is there.  Damaged
-    members are passed over.  A folder without archives gives no rows.
+    members and records without a valid length are passed over.  A folder without archives gives no rows.
     """
     ship_package(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
@@ -181,7 +199,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
                 http, body = headers(block)
                 payload = body if kind == "response" else None
                 digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
-                size = int(http.get("content-length", 0))
+                size = number(http.get("content-length"))
                 if payload is not None:
                     digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
                 yield (file, at, kind, fields.get("warc-record-id"), fields.get("warc-target-uri"),
