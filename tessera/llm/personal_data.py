@@ -5,10 +5,9 @@ in their usual form.  A character-level bidirectional LSTM with CRF transitions
 adds what is written differently, such as a phone number without its plus sign.
 It is trained in numpy from labelled spans.
 
-All four kinds hold a digit or an at sign, so the tagger reads the stretches of
-text around those characters, whole and however long, in overlapping windows.  A
-span that a window cuts off is left to the next one; the windows' findings are
-then settled over the whole text, the best supported first.
+The tagger reads whole texts in overlapping windows.  A span that a window cuts off
+is left to the next one; the windows' findings are then settled over the whole text,
+the best supported first.
 """
 
 from __future__ import annotations
@@ -34,9 +33,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANCHOR = re.compile(r"[0-9@]")
 
-WINDOW = 64      # characters the tagger reads at once
-REACH = 24       # characters around a digit or at sign that it covers at least
-SAMPLE = 2_000   # labelled windows that the tagger is trained on at most
+WINDOW = 64      # characters of a training example
+READ = 320       # characters the tagger reads at once
+OVERLAP = 64     # characters that two windows share; no longer span is found
+BLOCK = 512      # windows that are read side by side
+REACH = 24       # characters around a digit or at sign that examples cover at least
+SAMPLE = 2_000   # labelled windows that the tagger is trained on at most, and as many plain ones
+
+# addresses in words, such as "jane (at) example dot org", and how to write them
+SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]+(?:(?: dot | ?\(dot\) ?|\.)[A-Za-z0-9-]+)+")
+SPELLINGS = ((" (at) ", " dot "), (" at ", " dot "), ("[at]", "."), (" (at) ", "."), ("(at)", "(dot)"))
 
 Span = tuple[int, int, int]  # start, end, number of the kind
 
@@ -49,7 +55,7 @@ def passes_luhn(digits: str) -> bool:
 def holds(kind: int, text: str) -> bool:
     """Whether the digits of a span fit its kind."""
     if kind == 0:
-        return "@" in text[1:-1]
+        return "@" in text[1:-1] or bool(SPELLED.fullmatch(text))
     if kind == 1:
         parts = text.split(".")
         return len(parts) == 4 and all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in parts)
@@ -209,11 +215,58 @@ class Tagger:
                  "recurrent": np.stack([np.tensordot(h_before[:, d], d_gates[:, d], ((0, 1), (0, 1))) for d in (0, 1)])}
         return {k: v / batch for k, v in grads.items()}
 
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """The tag scores of ``run`` (time, tags, batch), for reading long texts: gates lie
+        one behind the other in memory, and each step has a single call of tanh."""
+        w, (steps, batch) = self.weights, x.shape
+        n = w["recurrent"].shape[1]
+        half = np.repeat(np.array([0.5, 1], np.float32), [3 * n, n])  # sigmoid(x) is (1 + tanh(x / 2)) / 2
+        table = w["inputs"] * half
+        recurrent = np.ascontiguousarray((w["recurrent"] * half).transpose(0, 2, 1)) * np.float32(0.5)
+        output = np.ascontiguousarray(w["output"].T) * np.float32(0.5)
+        scores = np.zeros((steps, TAGS, batch), np.float32) + w["bias"][:, None]
+        h, c = np.zeros((2, n, batch), np.float32), np.zeros((2, n, batch), np.float32)
+        gates = np.empty((2, 4 * n, batch), np.float32)
+        columns = np.ascontiguousarray(table.transpose(0, 2, 1))
+        for t in range(steps):
+            np.matmul(recurrent, h, out=gates)
+            gates[0] += columns[0][:, x[t]]
+            gates[1] += columns[1][:, x[steps - 1 - t]]
+            np.tanh(gates, out=gates)
+            gates[:, :3 * n] += 1
+            i, f, o, g = (gates[:, k * n:(k + 1) * n] for k in range(4))
+            c *= f
+            i *= g
+            c += i
+            c *= 0.5
+            np.tanh(c, out=h)
+            h *= o  # twice the hidden state, as the weights above expect
+            scores[t] += output[:, :n] @ h[0]
+            scores[steps - 1 - t] += output[:, n:] @ h[1]
+        return scores
+
+    def read(self, x: np.ndarray) -> np.ndarray:
+        """``decode``, but windows in which no tag can win over "outside" are not searched.
+
+        A tag changes two moves at most, so it can only win where its score lacks less
+        than twice what the best move gains over staying outside.
+        """
+        scores, moves = self.scores(x), self.weights["moves"]
+        gain = 2 * max(0.0, float(moves.max() - moves[0, 0]))
+        open_ones = np.flatnonzero((scores[:, 1:].max(1) - scores[:, 0] >= -gain).any(0))
+        tags = np.zeros(x.shape[::-1], np.int64)
+        if len(open_ones):
+            tags[open_ones] = self.best_tags(scores[:, :, open_ones].transpose(0, 2, 1))
+        return tags
+
     def decode(self, x: np.ndarray) -> np.ndarray:
         """Best tag sequences (batch, time) by Viterbi."""
-        _, scores = self.run(x)
+        return self.best_tags(self.run(x)[1])
+
+    def best_tags(self, scores: np.ndarray) -> np.ndarray:
+        """Best tag sequences (batch, time) for scores (time, batch, tags)."""
         best, back = scores[0], []
-        for t in range(1, len(x)):
+        for t in range(1, len(scores)):
             options = best[:, :, None] + self.weights["moves"]
             back.append(options.argmax(1))
             best = options.max(1) + scores[t]
@@ -223,8 +276,8 @@ class Tagger:
         return np.stack(tags[::-1], axis=1)
 
 
-def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], hidden: int = 16,
-                 steps: int = 240, batch: int = 64, rate: float = 0.03, seed: int = 11) -> Tagger:
+def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], hidden: int = 12,
+                 steps: int = 400, batch: int = 32, joined: int = 3, rate: float = 0.02, seed: int = 11) -> Tagger:
     """Fit a tagger to (text of at most ``WINDOW`` characters, its spans)."""
     x = np.zeros((WINDOW, len(examples)), np.int64)
     gold = np.zeros_like(x)
@@ -234,8 +287,10 @@ def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], hidden: int = 1
     mean = {k: np.zeros_like(v) for k, v in tagger.weights.items()}
     square = {k: np.zeros_like(v) for k, v in tagger.weights.items()}
     for step in range(1, steps + 1):
-        chosen = rng.integers(0, len(examples), batch)
-        for k, g in tagger.gradients(x[:, chosen], gold[:, chosen]).items():
+        # examples follow each other, as spans do in a text that is read
+        chosen = rng.integers(0, len(examples), (batch, joined))
+        rows, tags = (m.T[chosen].reshape(batch, -1).T for m in (x, gold))
+        for k, g in tagger.gradients(rows, tags).items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g * g - square[k])
             tagger.weights[k] -= (rate * min(1.0, 2 - 2 * step / steps) * (mean[k] / (1 - 0.9**step))
@@ -244,7 +299,13 @@ def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], hidden: int = 1
 
 
 def windows(text: str) -> list[tuple[int, int]]:
-    """Overlapping windows over the stretches around digits and at signs."""
+    """Overlapping windows over a whole text."""
+    step = READ - OVERLAP
+    return [(at, min(at + READ, len(text))) for at in range(0, max(1, len(text) - OVERLAP), step)] if text else []
+
+
+def telling_windows(text: str) -> list[tuple[int, int]]:
+    """Windows for training: those around digits and at signs."""
     stretches: list[list[int]] = []
     for m in ANCHOR.finditer(text):
         start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
@@ -260,13 +321,16 @@ def learned_spans(texts: Sequence[str], tagger: Tagger, known: Sequence[list[Spa
     """What the tagger adds to the ``known`` spans of each text."""
     cuts = [(k, a, b) for k, text in enumerate(texts) for a, b in windows(text)]
     votes: list[Counter] = [Counter() for _ in texts]
-    for at in range(0, len(cuts), 2048):
-        block = cuts[at:at + 2048]
-        x = np.zeros((WINDOW, len(block)), np.int64)
+    cuts.sort(key=lambda cut: cut[2] - cut[1])  # windows of like length together
+    for at in range(0, len(cuts), BLOCK):
+        block = cuts[at:at + BLOCK]
+        x = np.zeros((block[-1][2] - block[-1][1], len(block)), np.int64)
         for j, (k, a, b) in enumerate(block):
             x[:b - a, j] = character_classes(texts[k][a:b])
-        for (k, a, b), tags in zip(block, tagger.decode(x).tolist()):
-            for start, end, kind in spans_of(tags[:b - a]):
+        for (k, a, b), tags in zip(block, tagger.read(x)):
+            if not tags.any():
+                continue
+            for start, end, kind in spans_of(tags[:b - a].tolist()):
                 cut_off = start == 0 and a > 0 or end == b - a and b < len(texts[k])
                 if not cut_off and holds(kind, texts[k][a + start:a + end]):
                     votes[k][(a + start, a + end, kind)] += 1
@@ -281,26 +345,43 @@ def learned_spans(texts: Sequence[str], tagger: Tagger, known: Sequence[list[Spa
     return added
 
 
+def rewritten(part: str, spans: Sequence[Span], span: Span, new: str) -> tuple[str, list[Span]]:
+    """An example in which one span is written differently, cut to ``WINDOW`` characters
+    around it."""
+    start, end, kind = span
+    longer = len(new) - (end - start)
+    moved = [(a + longer * (a >= end), b + longer * (a >= end), k) for a, b, k in spans if b <= start or a >= end]
+    text, cut = part[:start] + new + part[end:], max(0, start + len(new) - WINDOW)
+    clipped = ((max(a - cut, 0), min(b - cut, WINDOW), k) for a, b, k in [*moved, (start, start + len(new), kind)])
+    return text[cut:cut + WINDOW], [s for s in clipped if s[0] < s[1]]
+
+
 def labelled_windows(docs: DataFrame, sample: int = SAMPLE) -> list[tuple[str, list[Span]]]:
-    """At most ``sample`` windows of the corpus with the spans that the patterns
-    find in them.  A phone number is also shown without its plus sign."""
+    """At most ``sample`` windows around digits and at signs, with the spans that the
+    patterns find in them, and as many beginnings of texts.  A phone number is also
+    shown without its plus sign, an e-mail address also in words."""
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"part": [t[a:b] for t in batch["text"] for a, b in windows(t)]}, dtype=object)
+            yield pd.DataFrame({"part": [t[a:b] for t in batch["text"] for a, b in telling_windows(t)]}, dtype=object)
 
-    parts = (docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-             .mapInPandas(cut, "part string").distinct().orderBy(F.xxhash64("part"), "part").limit(sample))
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    telling = texts.where(F.col("text").rlike("[0-9@]")).mapInPandas(cut, "part string")
+    plain = texts.select(F.substring("text", 1, WINDOW).alias("part")).where("part <> ''")
     examples = []
-    for (part,) in parts.collect():
-        spans = pattern_spans(part)
-        examples.append((part, spans))
-        for start, end, kind in spans:
-            if kind == 3:
-                bare = part[:start] + part[start + 1:]
-                examples.append((bare, [(start, end - 1, 3)] + [(a - 1, b - 1, k) for a, b, k in spans if a > start]
-                                 + [s for s in spans if s[1] <= start]))
+    for parts in (telling, plain):
+        for (part,) in parts.distinct().orderBy(F.xxhash64("part"), "part").limit(sample).collect():
+            spans = pattern_spans(part)
+            examples.append((part, spans))
+            for span in spans:
+                written_out = part[span[0]:span[1]]
+                if span[2] == 3:
+                    examples.append(rewritten(part, spans, span, written_out[1:]))
+                elif span[2] == 0:
+                    at, dot = SPELLINGS[len(examples) % len(SPELLINGS)]
+                    name, _, domain = written_out.partition("@")
+                    examples.append(rewritten(part, spans, span, name + at + domain.replace(".", dot)))
     return examples
 
 

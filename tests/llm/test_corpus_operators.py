@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,7 +152,10 @@ def made_up_windows(n, seed):
     def card():
         body = digits(15)
         return next(body + d for d in "0123456789" if personal_data.passes_luhn(body + d))
-    kinds = [lambda: f"{word()}.{digits(2)}@{word()}.example.com", lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
+    def address():
+        at, dot = rng.choice([("@", "."), *personal_data.SPELLINGS])
+        return f"{word()}.{digits(2)}{at}{word()}{dot}example{dot}com"
+    kinds = [address, lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
              card, lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"]
     rows = []
     for _ in range(n):
@@ -179,6 +183,36 @@ def test_tagger_learns_spans(spark):
     assert personal_data.find_personal_data(docs.limit(0), tagger).collect() == []
 
 
+def test_addresses_in_words_are_found_anywhere_in_a_long_text(spark):
+    rng = random.Random(5)
+
+    def filler(n):  # made-up words
+        return " ".join("".join(rng.choices("abcdefghilmnorstu", k=rng.randint(2, 9))) for _ in range(n))
+
+    def address(at="@", dot="."):
+        return f"{filler(1)}.{rng.randint(1, 99)}{at}{filler(1)}{dot}example{dot}com"
+
+    rows = [(i, f"{filler(rng.randint(1, 9))} {address()} {filler(9)}. {filler(9)}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tagger = personal_data.train_tagger(personal_data.labelled_windows(docs))
+    spelled = [address(*spelling) for spelling in personal_data.SPELLINGS * 20]
+    long = " ".join(f"{filler(rng.randint(1, 90))} {s} {filler(3)}" for s in spelled)
+    known = personal_data.pattern_spans(long)
+    (found,) = personal_data.learned_spans([long], tagger, [known])
+    right = {long[a:b] for a, b, kind in found if kind == 0} & set(spelled)
+    assert len(right) >= 0.9 * len(spelled) and len(found) - len(right) <= 2
+
+
+def test_reading_equals_decoding():
+    rng = np.random.default_rng(3)
+    for seed in range(5):
+        tagger = personal_data.Tagger.fresh(6, seed)
+        tagger.weights["moves"] += rng.standard_normal(tagger.weights["moves"].shape).astype(np.float32)
+        tagger.weights["bias"][0] = seed  # from none to most windows all outside
+        x = rng.integers(0, personal_data.CLASSES, (40, 30))
+        assert (tagger.read(x) == tagger.decode(x)).all()
+
+
 def test_patterns_equal_plain_regular_expressions():
     import re
     plain = {0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
