@@ -248,12 +248,18 @@ class Tagger:
     def read(self, x: np.ndarray) -> np.ndarray:
         """``decode``, but windows in which no tag can win over "outside" are not searched.
 
-        A tag changes two moves at most, so it can only win where its score lacks less
-        than twice what the best move gains over staying outside.
+        For that, all tags are taken as one with the best of their scores and moves.
+        Where no stretch of it gains anything, no path through the tags does.
         """
         scores, moves = self.scores(x), self.weights["moves"]
-        gain = 2 * max(0.0, float(moves.max() - moves[0, 0]))
-        open_ones = np.flatnonzero((scores[:, 1:].max(1) - scores[:, 0] >= -gain).any(0))
+        enter, stay, leave = (float(m.max() - moves[0, 0]) for m in (moves[0, 1:], moves[1:, 1:], moves[1:, 0]))
+        lead = scores[:, 1:].max(1) - scores[:, 0]
+        gain = lead[0]
+        wins = gain + leave > 0
+        for step in lead[1:]:
+            gain = step + np.maximum(gain + stay, enter)
+            wins |= gain + leave > 0
+        open_ones = np.flatnonzero(wins | (gain > 0))
         tags = np.zeros(x.shape[::-1], np.int64)
         if len(open_ones):
             tags[open_ones] = self.best_tags(scores[:, :, open_ones].transpose(0, 2, 1))
