@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.line_dedup import dedup_lines
-from tessera.llm.mixing import WEIGHTS, corpus_levels, mix_sources
+from tessera.llm.mixing import mix_corpus
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import keep_good_documents
 from tessera.llm.simhash import one_per_group
@@ -38,7 +38,7 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mixing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that domains, languages and sources have their weights; a
     document drawn for two epochs is there twice."""
-    return mix_sources(docs, corpus_levels(), WEIGHTS).select("doc.*")
+    return mix_corpus(docs)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import new_work_dir, shared_dir
+from tessera.llm.token_counts import token_length
+from tessera.llm.vocabulary import default_tokenizer
+from tessera.session import new_work_dir, ship_package
 from tessera.sources.tables import read_table, stored
 
 SLICE_BITS = 12  # an epoch's order is summed up in 4,096 slices before one is sorted
@@ -75,32 +77,32 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str],
 
 
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column],
-                weights: Mapping[str, Mapping[str, float]], budget_share: float = 0.8,
-                max_epochs: int = 2, seed: int = 17, tokens: Column | None = None) -> DataFrame:
+                weights: Mapping[str, Mapping[str, float]], tokens: Column,
+                budget_share: float = 0.8, max_epochs: int = 2, seed: int = 17) -> DataFrame:
     """``(doc, epoch, tokens)``: the chosen rows of ``docs``, once per epoch.
 
     ``levels`` names the tree's levels from the top and how to read them off a
     row.  The budget is ``budget_share`` of the tokens of ``docs``; ``tokens``
-    counts a row's, by default a quarter of its UTF-8 bytes, at least 1.  A leaf
-    takes documents until its budget is reached, so it is overrun by less than
-    one document, and a document at most ``max_epochs`` times.  Nulls are values
-    like others.  Repeated rows of a document are taken together.  An empty table
-    gives no rows.
+    counts a row's, and an empty document costs one.  A leaf takes documents until
+    its budget is reached, so it is overrun by less than one document, and a
+    document at most ``max_epochs`` times.  Nulls are values like others.  Repeated
+    rows of a document are taken together.  An empty table gives no rows.
+
+    Tokens are counted once, unless the result's ``tokens`` are used as well.
     """
-    shared_dir(docs.sparkSession)
+    folder = new_work_dir(docs.sparkSession, "mixing")
     names = list(levels)
-    size = F.octet_length(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    tokens = tokens if tokens is not None else F.greatest(F.ceil(size / 4), F.lit(1))
+    tokens = F.greatest(tokens, F.lit(1))
     keys = [e.cast("string").alias(n) for n, e in levels.items()]
     doc_id = F.col("doc_id").cast("long")
-    light = docs.select(doc_id.alias("doc_id"), *keys, tokens.cast("long").alias("tokens")).checkpoint()
+    light = stored(docs.select(doc_id.alias("doc_id"), *keys, tokens.cast("long").alias("tokens")),
+                   f"{folder}/documents")
     supply = light.groupBy(*names).agg(F.sum("tokens").alias("supply"))
     total = light.agg(F.sum("tokens")).first()[0] or 0
     plan = (leaf_budgets(supply, names, weights, F.lit(budget_share * total), max_epochs)
             .withColumn("whole", F.floor(F.col("budget") / F.col("supply")).cast("int"))
             .withColumn("rest", F.col("budget") - F.col("whole") * F.col("supply")))
     # stored, so that Spark sees how small the plan is and needn't move documents to it
-    folder = new_work_dir(docs.sparkSession, "mixing")
     plan = stored(plan, f"{folder}/budgets")
 
     def place(whole: Column, document: Column) -> Column:
@@ -138,7 +140,21 @@ def corpus_levels() -> dict[str, Column]:
     return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
+def mix_corpus(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed for general-purpose training, by exact token counts; a document
+    drawn for two epochs is there twice."""
+    ship_package(docs.sparkSession)
+    tokens = token_length(F.col("text"), default_tokenizer())
+    return mix_sources(docs, corpus_levels(), WEIGHTS, tokens).select("doc.*")
+
+
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the general-purpose mix and the epochs they appear in."""
-    mixed = mix_sources(read_table(spark, tables_dir, "documents"), corpus_levels(), WEIGHTS)
+    ship_package(spark)
+    levels = corpus_levels()
+    counted = read_table(spark, tables_dir, "documents").select(
+        "doc_id", *[e.alias(n) for n, e in levels.items()],
+        token_length(F.col("text"), default_tokenizer()).alias("tokens"))
+    counted = stored(counted, f"{new_work_dir(spark, 'mixing')}/counted")
+    mixed = mix_sources(counted, {n: F.col(n) for n in levels}, WEIGHTS, F.col("tokens"))
     return mixed.select("doc.doc_id", "epoch", "doc.lang", "doc.source", "tokens")

@@ -10,11 +10,11 @@ input, counting a frequent pre-token again in each task costs almost nothing.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.vocabulary import Vocabulary, default_tokenizer, vocabulary
@@ -26,14 +26,10 @@ BLOCK_CHARS = 8_000_000  # characters whose pre-token frequencies are held at on
 
 def block_counts(texts: list[str], vocab: Vocabulary) -> list[int]:
     """Token counts of a block of texts."""
-    unusual = [bool(vocab.unusual.search(t)) for t in texts]
-    frequencies = [Counter() if odd else Counter(vocab.split.findall(t))
-                   for t, odd in zip(texts, unusual)]
+    frequencies = [vocab.pre_tokens(t) for t in texts]
     vocab.learn(set().union(*frequencies))
     pieces = vocab.pieces.__getitem__
-    return [len(vocab.library.encode(t, add_special_tokens=False)) if odd
-            else sum(map(int.__mul__, map(pieces, f), f.values()))
-            for t, odd, f in zip(texts, unusual, frequencies)]
+    return [sum(map(int.__mul__, map(pieces, f), f.values())) for f in frequencies]
 
 
 def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
@@ -73,6 +69,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
+def token_length(text: Column, tokenizer_file: str) -> Column:
+    """A text's number of tokens as a column, 0 for null.  It encodes the text, which
+    takes less time than counting pre-tokens and memory for one text's ids."""
+    def lengths(texts: pd.Series) -> pd.Series:
+        vocab = vocabulary(tokenizer_file)
+        return pd.Series([len(vocab.ids(t)) for t in texts], dtype="int64")
+
+    return F.pandas_udf(lengths, "long")(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def token_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents."""
     return count_tokens(read_table(spark, tables_dir, "documents"), default_tokenizer())

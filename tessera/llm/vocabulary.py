@@ -7,14 +7,16 @@ The tokenizer library defines the result.  Two exact shortcuts make it fast:
   be counted once and reused.
 
 Both rely on splitting a text into pre-tokens the way the library does.  Texts
-with characters on whose class the engines may disagree, with the text of a
-special token, or with very long white space go through the library as they are.
+with characters on whose class the engines may disagree or with the text of a
+special token are split by the library itself; for their ids, and for those of
+texts with very long white space, the library encodes them as they are.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -62,6 +64,7 @@ class Vocabulary:
         self.library = Tokenizer.from_file(path)
         special = {t["content"] for t in spec["added_tokens"]}
         self.unusual = regex.compile("|".join([UNSETTLED, *map(regex.escape, sorted(special))]))
+        self.special = regex.compile("(" + ("|".join(map(regex.escape, sorted(special))) or "(?!)") + ")")
         self.long_blank = regex.compile(LONG_BLANK)
         self.split = regex.compile(PRE_TOKEN)
         stands_for = byte_characters()
@@ -77,6 +80,17 @@ class Vocabulary:
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self.engine.encode_ordinary(text), np.uint32)
 
+    def pre_tokens(self, text: str) -> Counter[str]:
+        """How often each pre-token occurs in a text; a special token is one, too."""
+        if not self.unusual.search(text):
+            return Counter(self.split.findall(text))
+        between = self.special.split(text)
+        found = Counter(between[1::2])
+        for part in between[::2]:
+            found.update(part[start:end] for _, (start, end)
+                         in self.library.pre_tokenizer.pre_tokenize_str(part))
+        return found
+
     def learn(self, pre_tokens: set[str]) -> None:
         """Count the pieces of the pre-tokens that aren't known yet, each once."""
         if len(self.pieces) > self.REMEMBERED:

@@ -9,8 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm import chat, mixing, order_minhash, personal_data, warc
+from tessera.llm.token_counts import token_length
+from tessera.llm.vocabulary import default_tokenizer
 
 DOC = "doc_id long, text string, lang string, source string"
 
@@ -25,26 +28,46 @@ def test_budget_goes_to_siblings_before_other_branches(spark):
         ("en", "a"): 10, ("en", "b"): pytest.approx(1100 / 3 - 10), ("de", "a"): 50, (None, "a"): pytest.approx(550 / 3)}
 
 
+def plain_budgets(rooms, weights, budget, depth=0):
+    """Budgets of the leaves, by trying rates until the budget is used up."""
+    if depth == len(next(iter(rooms))):
+        return {path: min(budget, room) for path, room in rooms.items()}
+    children = defaultdict(dict)
+    for path, room in rooms.items():
+        children[path[depth]][path] = room
+    limits = {c: (sum(r.values()), weights[depth].get(c, 1.0)) for c, r in children.items()}
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        rate = (low + high) / 2
+        low, high = (rate, high) if sum(min(r, w * rate) for r, w in limits.values()) < budget else (low, rate)
+    return {k: v for c, (r, w) in limits.items()
+            for k, v in plain_budgets(children[c], weights, min(r, w * high), depth + 1).items()}
+
+
 def test_mixing_meets_the_budgets(spark):
     rng = random.Random(1)
-    rows = [(i, "x" * rng.randint(1, 400), rng.choice(["en", "de", None]), rng.choice("ab")) for i in range(600)]
-    docs = spark.createDataFrame(rows, DOC)
-    levels, weights = {"lang": F.col("lang"), "source": F.col("source")}, {"lang": {"de": 5.0}}
-    tokens = Counter()
-    for _, text, lang, source in rows:
-        tokens[lang, source] += max(1, -(-len(text) // 4))
-    supply = spark.createDataFrame([(*k, v) for k, v in tokens.items()], "lang string, source string, supply long")
-    budgets = {(r.lang, r.source): r.budget for r in mixing.leaf_budgets(
-        supply, ["lang", "source"], weights, F.lit(0.8 * sum(tokens.values())), 2).collect()}
-    chosen = mixing.mix_sources(docs, levels, weights).collect()
+    rows = [(i, "word, " * rng.randint(0, 60) + rng.choice(["", "中文", "\n"]), rng.choice(["en", "de", "de", None]),
+             rng.choice("abbb")) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, None, "en", "c")], DOC)
+    levels, weights = {"lang": F.col("lang"), "source": F.col("source")}, {"lang": {"de": 5.0}, "source": {"a": 3.0}}
+    library = Tokenizer.from_file(default_tokenizer())
+    sizes = {i: max(1, len(library.encode(text, add_special_tokens=False))) for i, text, *_ in rows} | {600: 1}
+    supply = Counter({("en", "c"): 1})
+    for i, _, *leaf in rows:
+        supply[tuple(leaf)] += sizes[i]
+    budgets = plain_budgets({k: 2 * v for k, v in supply.items()}, list(weights.values()), 0.8 * sum(supply.values()))
+    assert sum(budgets.values()) == pytest.approx(0.8 * sum(supply.values()))
+    tokens = token_length(F.col("text"), default_tokenizer())
+    chosen = mixing.mix_sources(docs, levels, weights, tokens).collect()
     taken, epochs = Counter(), defaultdict(list)
     for r in chosen:
+        assert r.tokens == sizes[r.doc.doc_id]
         taken[r.doc.lang, r.doc.source] += r.tokens
         epochs[r.doc.doc_id].append(r.epoch)
-    assert all(budgets[k] <= taken[k] + 1e-6 < budgets[k] + 101 for k in budgets)
+    assert all(budgets[k] <= taken[k] + 1e-6 < budgets[k] + max(sizes.values()) for k in budgets)
     assert all(sorted(e) == list(range(len(e))) and len(e) <= 2 for e in epochs.values())
-    assert Counter(chosen) == Counter(mixing.mix_sources(docs, levels, weights).collect())
-    assert mixing.mix_sources(docs.limit(0), levels, weights).collect() == []
+    assert Counter(chosen) == Counter(mixing.mix_sources(docs, levels, weights, tokens).collect())
+    assert mixing.mix_sources(docs.limit(0), levels, weights, F.length("text")).collect() == []
 
 
 def test_best_path_of_each_reply_tree(spark):

@@ -54,7 +54,7 @@ def test_mixing_leaves_texts_where_they_are(spark, scratch):
     rng = random.Random(3)
     rows = [(i, "word " * rng.randint(1, 50), rng.choice(["en", "de"]), rng.choice("abc")) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    mixed = mixing.mix_sources(docs, mixing.corpus_levels(), mixing.WEIGHTS).select("doc.*")
+    mixed = mixing.mix_corpus(docs)
     assert 0 < mixed.select(F.count("text")).first()[0]
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
