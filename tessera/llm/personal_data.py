@@ -34,7 +34,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANCHOR = re.compile(r"[0-9@]")
 
 WINDOW = 64      # characters of a training example
-READ = 320       # characters the tagger reads at once
+READ = 1_024     # characters the tagger reads at once
 OVERLAP = 64     # characters that two windows share; no longer span is found
 BLOCK = 512      # windows that are read side by side
 REACH = 24       # characters around a digit or at sign that examples cover at least
@@ -224,14 +224,17 @@ class Tagger:
         table = w["inputs"] * half
         recurrent = np.ascontiguousarray((w["recurrent"] * half).transpose(0, 2, 1)) * np.float32(0.5)
         output = np.ascontiguousarray(w["output"].T) * np.float32(0.5)
+        columns = np.ascontiguousarray(table.transpose(0, 2, 1))
         scores = np.zeros((steps, TAGS, batch), np.float32) + w["bias"][:, None]
         h, c = np.zeros((2, n, batch), np.float32), np.zeros((2, n, batch), np.float32)
         gates = np.empty((2, 4 * n, batch), np.float32)
-        columns = np.ascontiguousarray(table.transpose(0, 2, 1))
+        given = np.empty_like(gates)
         for t in range(steps):
+            # classes are within bounds; "clip" spares numpy a buffer
+            np.take(columns[0], x[t], axis=1, out=given[0], mode="clip")
+            np.take(columns[1], x[steps - 1 - t], axis=1, out=given[1], mode="clip")
             np.matmul(recurrent, h, out=gates)
-            gates[0] += columns[0][:, x[t]]
-            gates[1] += columns[1][:, x[steps - 1 - t]]
+            gates += given
             np.tanh(gates, out=gates)
             gates[:, :3 * n] += 1
             i, f, o, g = (gates[:, k * n:(k + 1) * n] for k in range(4))
