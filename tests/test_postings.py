@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same_rows
 from tessera.plans import postings as p
+from tessera.sources.http_fetch import TASKS_PER_CORE, fetch_pages
 
 CASES = [
     (p.flatten_report, p.FLATTEN_SQL),
@@ -70,3 +71,13 @@ def test_export_keeps_spaces(spark, scratch, small):
     assert lines[0] == ",".join(p.FLAT_COLUMNS)
     assert len(lines) - 1 == flat.count()
     assert part.endswith(".csv")
+
+
+def test_pages_are_fetched_by_a_bounded_number_of_tasks(spark, scratch):
+    for page in (1, 20000):
+        with open(f"{scratch}/{page}.json", "w") as out:
+            out.write(str(page))
+    got = fetch_pages(spark, f"file://{scratch}/{{page}}.json", 1, 20000)
+    assert got.rdd.getNumPartitions() <= TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert got.agg({"page_no": "sum"}).first()[0] == 20000 * 20001 // 2
+    assert sorted(r.body for r in got.where("http_status = 200").collect()) == ["1", "20000"]
