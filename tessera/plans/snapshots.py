@@ -22,7 +22,7 @@ from pyspark.sql.types import DataType, DateType, StringType
 
 from tessera.plans import landing, retail
 from tessera.schemas import PRODUCT, RETAIL_INPUTS
-from tessera.session import new_work_dir, ship_package
+from tessera.session import new_work_dir, ship_package, with_single_row_batches
 from tessera.sinks.files import write_csv_folder
 from tessera.sources.tables import read_table
 
@@ -87,7 +87,8 @@ class Snapshots:
 
     def __init__(self, landed: DataFrame, work: str):
         self.spark = landed.sparkSession
-        csv_records(landed).write.partitionBy("name", *RUN).parquet(f"{work}/records")
+        with with_single_row_batches(self.spark):
+            csv_records(landed).write.partitionBy("name", *RUN).parquet(f"{work}/records")
         self.records = self.spark.read.schema(
             "root string, run_date string, line long, fields array<string>, name string"
         ).parquet(f"{work}/records")

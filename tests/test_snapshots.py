@@ -117,3 +117,28 @@ def test_a_run_is_published_from_its_own_files(spark, medium):
         read = table.where(mine).select("*", F.input_file_name().alias("file")).select("file").distinct().collect()
         assert read and all(f"run_date={run.run_date}/" in r.file for r in read)
         assert "PartitionFilters: [isnotnull(root" in table.where(mine)._jdf.queryExecution().executedPlan().toString()
+
+
+def landed_run(spark, lines):
+    """One complete run whose sales file has that many records."""
+    body = {name: ",".join(schema.names) + "\n" for name, schema in RETAIL_INPUTS.items()}
+    body["sales"] += "1\n" * lines
+    rows = [(f"s3a://drop/input/2024-03-01/{name}.csv", len(text.encode()), bytearray(text.encode()))
+            for name, text in body.items()]
+    return spark.createDataFrame(rows, "path string, length long, content binary").withColumn(
+        "modificationTime", F.timestamp_seconds(F.lit(0))).coalesce(1)
+
+
+def test_files_reach_python_one_at_a_time(spark, scratch, monkeypatch):
+    read = snapshots._records
+
+    def checked(frames):
+        def single():
+            for frame in frames:
+                assert len(frame) == 1
+                yield frame
+        return read(single())
+
+    monkeypatch.setattr(snapshots, "_records", checked)
+    found = snapshots.Snapshots(landed_run(spark, 3), f"{scratch}/work")
+    assert found.records.count() == 5 + 3 and found.processed.count() == 1
