@@ -36,7 +36,7 @@ def _records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)
     for frame in frames:
         for file in frame.itertuples(index=False):
-            text = io.StringIO(file.content.decode("utf-8-sig", "replace"), newline="")
+            text = io.TextIOWrapper(io.BytesIO(file.content), "utf-8-sig", "replace", newline="")
             numbered = enumerate(fields for fields in csv.reader(text) if fields)
             while block := list(islice(numbered, BLOCK_RECORDS)):
                 lines, fields = zip(*block)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import tracemalloc
 from collections import defaultdict
 
 import duckdb
@@ -142,3 +143,13 @@ def test_files_reach_python_one_at_a_time(spark, scratch, monkeypatch):
     monkeypatch.setattr(snapshots, "_records", checked)
     found = snapshots.Snapshots(landed_run(spark, 3), f"{scratch}/work")
     assert found.records.count() == 5 + 3 and found.processed.count() == 1
+
+
+def test_a_file_is_not_copied_while_it_is_read():
+    body = b"a,b\n" + b"1,2\n" * 2_000_000
+    frame = pd.DataFrame({"root": "r", "run_date": "d", "name": "n", "content": [body]})
+    tracemalloc.start()
+    next(snapshots._records(iter([frame])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * len(body)
