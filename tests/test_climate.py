@@ -1,8 +1,10 @@
 import os
 
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from tessera.plans import climate
+from tessera.sources.http_fetch import fetch_urls
 
 COLUMNS = ["source_file", "lon", "lat", "station_name", "climate_id", "date_time", "year",
            "month", "day", "data_quality", "max_temp", "max_temp_flag", "min_temp",
@@ -112,3 +114,13 @@ def test_keyed_load_from_csv_by_position(spark, scratch):
     assert (first.station_name, first.max_temp, first.min_temp, first.mean_temp) == \
         ("NORTH, RIDGE", "5.0", "-1.0", "2.0")
     assert got[(" 2021", "2021-03-02")].max_temp == ""
+
+
+def test_downloads_are_spread_over_tasks(spark, scratch):
+    for i in range(40):
+        with open(f"{scratch}/{i}.csv", "w") as out:
+            out.write(str(i))
+    requests = spark.range(40).select(F.format_string(f"file://{scratch}/%d.csv", "id").alias("url")).distinct()
+    got = fetch_urls(requests).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(r.content) for r in got) == list(range(40))
+    assert len({r.task for r in got}) > 1
