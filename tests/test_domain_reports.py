@@ -1,6 +1,7 @@
 """Reports on customers, climate, vehicles, job titles and page edits, against SQL or
 by brute force."""
 
+import hashlib
 import json
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from helpers import assert_same_rows
 
+from tessera.operators import edit_distance
 from tessera.operators.edit_distance import similar_texts
 from tessera.plans import climate, customers, postings, transit, transit_queries
 from tessera.sources.streams import folder_stream
@@ -60,6 +62,22 @@ def test_similar_texts_miss_no_pair(spark, most):
     assert {tuple(r) for r in similar_texts(rows, "text", most).collect()} == similar_pairs(texts, most)
 
 
+def test_similar_texts_of_any_length(spark):
+    # made-up texts around the length from which segments are compared
+    whole = "".join(chr(97 + n * n % 23) for n in range(edit_distance.LONG + 5))
+    texts = {whole[:n] for n in range(edit_distance.LONG - 5, len(whole) + 1)}
+    texts |= {t[:i] + "_" + t[i + 1:] for t in texts for i in (0, 20, len(t) - 1)}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {tuple(r) for r in similar_texts(rows, "text").collect()} == similar_pairs(texts, 2)
+
+
+def test_texts_with_a_common_beginning_are_not_all_compared(spark):
+    # made-up titles: each ends in eight letters of its own
+    texts = [f"Data Engineer ({hashlib.md5(str(n).encode()).hexdigest()[:8]})" for n in range(300)]
+    rows = spark.createDataFrame([(t, len(t)) for t in texts], "text string, length int")
+    assert edit_distance.same_remainder(rows, 2).count() < 300
+
+
 def test_title_variants(spark, medium):
     titles = Counter(r.job for r in postings.dedup_report(spark, medium).collect() if r.job is not None)
     got = {tuple(r) for r in postings.title_variants_report(spark, medium).collect()}
