@@ -25,6 +25,7 @@ from tessera.session import new_work_dir, with_dynamic_overwrite
 from tessera.sources.streams import table_stream
 
 SNAPSHOT = ["root", "run_date"]
+DATE = ["run_date"]  # partitions: one per date, however many roots there are
 
 
 def _first_arrival(df: DataFrame, batch_id: int) -> DataFrame:
@@ -43,9 +44,9 @@ def readiness_batch(entries_path: str, readiness_path: str,
         entries = _first_arrival(landing.snapshot_entries(batch), batch_id)
         if entries.isEmpty():
             return
-        merge_latest(spark, entries, entries_path, [*SNAPSHOT, "path"], ["_arrival"], SNAPSHOT)
+        merge_latest(spark, entries, entries_path, [*SNAPSHOT, "path"], ["_arrival"], DATE)
         stored = spark.read.schema(entries.schema).parquet(entries_path)
-        mine = touched_partitions(stored, entries, SNAPSHOT)
+        mine = touched_partitions(stored, entries, DATE)
         required = F.col("name").isin(*landing.REQUIRED_FILES) & F.col("nonempty")
         since = (mine.where(required).groupBy(*SNAPSHOT, "name").agg(F.min("batch_id").alias("since"))
                  .groupBy(*SNAPSHOT).agg(F.max("since").alias("since")))
@@ -53,11 +54,11 @@ def readiness_batch(entries_path: str, readiness_path: str,
         dates = (landing.presence(mine).join(since, SNAPSHOT, "left")
                  .select(*SNAPSHOT, "present", F.when(complete, F.col("since")).alias("ready_batch")))
         with with_dynamic_overwrite(spark):
-            dates.hint("rebalance", *SNAPSHOT).write.mode("overwrite").partitionBy(*SNAPSHOT) \
+            dates.hint("rebalance", *DATE).write.mode("overwrite").partitionBy(*DATE) \
                 .parquet(readiness_path)
         if on_ready is not None:
             stored_dates = _stored_dates(spark, readiness_path)
-            on_ready(touched_partitions(stored_dates, entries, SNAPSHOT)
+            on_ready(touched_partitions(stored_dates, entries, DATE)
                      .where(F.col("ready_batch") == batch_id).select(*SNAPSHOT), batch_id)
     return run
 

@@ -243,3 +243,14 @@ def test_a_batch_leaves_other_dates_and_thumbnails_alone(spark, scratch, small):
     after = _files(scratch)
     gone = [str(p) for p in before if after.get(p) != before[p]]
     assert gone and all(f"run_date={day.run_date}" in p for p in gone)
+
+
+def test_readiness_keeps_one_folder_per_date(spark, scratch):
+    # made-up listing: the same two dates below many roots
+    rows = [(f"s3a://drop-{root}/input/2024-01-0{day}/{name}", 1) for root in range(20) for day in (1, 2)
+            for name in landing.REQUIRED_FILES]
+    landing_stream.readiness_batch(f"{scratch}/entries", f"{scratch}/ready")(spark.createDataFrame(rows, "path string, length long"), 0)
+    for table in ("entries", "ready"):
+        folders = [p for p in pathlib.Path(scratch, table).rglob("*") if p.is_dir()]
+        assert sorted(p.name for p in folders) == ["run_date=2024-01-01", "run_date=2024-01-02"]
+    assert landing_stream.stored_readiness(spark, f"{scratch}/ready").where("ready").count() == 40
