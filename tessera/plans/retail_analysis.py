@@ -8,6 +8,7 @@ the same results for tables of those names.
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import product as product_of
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
@@ -117,19 +118,30 @@ def basket_rules(txn: DataFrame, least_share: str = "0.0005") -> DataFrame:
 def sales_subtotals(txn: DataFrame, calendar: DataFrame, store: DataFrame, product: DataFrame) -> DataFrame:
     """Sales and transactions by quarter, region and category, with all subtotals.
 
-    Lines are first summed per transaction, so the eight ways to group them work on
-    fewer rows."""
+    Each transaction lists the groups and subtotals it belongs to, so that counting them
+    needs no memory of the transactions seen in each."""
     by = ["yr_qtr_num", "region", "category_key"]
+    flags = ["all_quarters", "all_regions", "all_categories"]
     lines = (txn.join(calendar.select(F.col("cal_dt").alias("trans_dt"), "yr_qtr_num"), "trans_dt")
              .join(store.select("store_key", "region"), "store_key", "left")
-             .join(product.select("prod_key", "category_key"), "prod_key", "left")
-             .groupBy("trans_id", *by).agg(F.sum("sales_qty").alias("qty"), F.sum("sales_amt").alias("amt")))
-    totals = lines.cube(*by).agg(
-        *[F.grouping(c).alias(f"all {c}") for c in by], zero_if_null(F.sum("qty")).cast("decimal(38,2)").alias("sales_qty"),
-        zero_if_null(F.sum("amt")).cast("decimal(38,2)").alias("sales_amt"), F.count_distinct("trans_id").alias("transactions"))
-    names = dict(zip(by, ("all_quarters", "all_regions", "all_categories")))
-    flags = [c for key in by for c in ((F.col(f"all {key}") == 1).alias(names[key]), F.col(key))]
-    return totals.select(*flags, "sales_qty", "sales_amt", "transactions")
+             .join(product.select("prod_key", "category_key"), "prod_key", "left"))
+    single = lines.groupBy(*by).agg(F.sum("sales_qty").alias("qty"), F.sum("sales_amt").alias("amt"))
+    sums = single.cube(*by).agg(*[(F.grouping(c) == 1).alias(flag) for c, flag in zip(by, flags)],
+                               F.sum("qty").alias("qty"), F.sum("amt").alias("amt"), F.lit(0).cast("long").alias("n"))
+
+    def totals_of(group: Column) -> Column:
+        """The group itself and its seven subtotals."""
+        return F.array(*[F.struct(*[F.lit(f).alias(flag) for f, flag in zip(over_all, flags)],
+                                  *[F.when(F.lit(not f), group[c]).alias(c) for f, c in zip(over_all, by)])
+                         for over_all in product_of([False, True], repeat=3)])
+
+    groups = lines.where("trans_id IS NOT NULL").repartition("trans_id").groupBy("trans_id").agg(F.array_sort(F.collect_set(F.struct(*by))).alias("groups"))
+    alike = groups.groupBy("groups").agg(F.count(F.lit(1)).alias("n"))
+    counts = alike.select("n", F.explode(F.array_distinct(F.flatten(F.transform("groups", totals_of)))).alias("g")).select("g.*", "n")
+    columns = [c for pair in zip(flags, by) for c in pair]
+    return sums.unionByName(counts, allowMissingColumns=True).groupBy(*columns).agg(
+        zero_if_null(F.sum("qty")).cast("decimal(38,2)").alias("sales_qty"),
+        zero_if_null(F.sum("amt")).cast("decimal(38,2)").alias("sales_amt"), F.sum("n").alias("transactions"))
 
 
 # --- queries over a tables folder ---------------------------------------------

@@ -21,6 +21,12 @@ def test_equals_sql(spark, medium, odd, report, sql):
         assert assert_same_rows(report(spark, tables), sql, tables) > 0
 
 
+def test_subtotals_do_not_copy_transactions(spark, medium):
+    plan = analysis.sales_subtotals_report(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any("trans_id" in line for line in copied)
+
+
 def test_a_new_plan_replaces_that_of_the_same_day(spark, scratch):
     for day, qty in (("2024-01-01", 1), ("2024-01-02", 2), ("2024-01-01", 3)):
         analysis.publish_plan(spark.createDataFrame([(qty,)], "order_qty int"), scratch, day)
