@@ -187,7 +187,13 @@ def test_stock_equal_to_sales_and_as_of_boundary(spark):
 
 
 def test_snapshots_are_left_joined_to_daily_sales(spark, small):
-    # Snapshots reach the daily sales through a left join, which skew handling
-    # can split; a full outer join of the two could not be split.
+    # Snapshots reach the daily sales through a left join, not a full outer join.
     plan = rq.daily_fact_report(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "LeftOuter" in plan
+
+
+def test_weekly_fact_keeps_its_number_of_tasks(spark, small):
+    # Adaptive execution may not merge the tasks that join snapshots to daily sales:
+    # it goes by compressed size, and decimals take many times that in memory.
+    plan = rq.weekly_fact_report(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
