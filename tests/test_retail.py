@@ -197,3 +197,10 @@ def test_weekly_fact_keeps_its_number_of_tasks(spark, small):
     # it goes by compressed size, and decimals take many times that in memory.
     plan = rq.weekly_fact_report(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") >= 2
+
+
+def test_forecast_computes_the_weekly_fact_once(spark, small):
+    def scans(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return sum("FileScan" in line and "retail_txn" in line for line in plan.splitlines())
+    assert 0 < scans(rq.demand_forecast_report(spark, small)) <= scans(rq.weekly_fact_report(spark, small))
