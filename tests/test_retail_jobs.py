@@ -8,7 +8,7 @@ from helpers import assert_same_rows, canon_rows
 from tessera import schemas
 from tessera.plans import retail_jobs
 from tessera.plans import retail_queries as rq
-from tessera.sinks.files import write_single_csv
+from tessera.sinks.files import copy_file, write_single_csv
 from tessera.sources.streams import folder_stream
 from tessera.streaming import retail as retail_stream
 
@@ -118,3 +118,26 @@ def test_weekly_stream_restart_with_late_rows(spark, small, scratch):
                                     f"{scratch}/work/fact", cal)(replay, 1)
     assert canon_rows(retail_jobs.read_weekly_fact(spark, f"{scratch}/work/fact").collect()) \
         == before
+
+
+def test_single_csv_is_written_by_several_tasks(spark, scratch):
+    path = f"{scratch}/numbers.csv"
+    with open(f"{scratch}/old", "w") as fh:
+        fh.write("old\n1\n")
+    copy_file(spark, f"{scratch}/old", path)  # has a checksum file beside it
+    os.rename(f"{scratch}/old", f"{scratch}/.old")
+    for rows in (10, 4000):  # the second file replaces the first
+        df = spark.range(0, rows, 1, 7).select(
+            "id", F.when(F.col("id") % 3 > 0, F.concat(F.lit('a "b",\n'), "id")).alias("some, text"))
+        stages = spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(f"csv-{rows}", "one file")
+        write_single_csv(df, path)
+        jobs = [stages.getJobInfo(j) for j in stages.getJobIdsForGroup(f"csv-{rows}")]
+        assert max(stages.getStageInfo(s).numTasks for j in jobs for s in j.stageIds) >= 7
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with open(path, newline="", encoding="utf-8") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == ["id", "some, text"]
+    assert lines[1:] == [[str(i), f'a "b",\n{i}' if i % 3 else ""] for i in range(4000)]
+    assert spark.read.options(**retail_jobs.CSV_READ, multiLine=True).csv(path).count() == 4000
+    assert [f for f in os.listdir(scratch) if f[0] != "."] == ["numbers.csv"]
