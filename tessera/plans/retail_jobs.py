@@ -147,6 +147,16 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFram
     return df.join(keys, cond, "left_semi")
 
 
+def weekly_rows_of_keys(lines: DataFrame, stock: DataFrame, calendar: DataFrame,
+                        keys: DataFrame) -> DataFrame:
+    """The weekly fact of ``keys`` only.  They are picked from the weekly rows:
+    lines and snapshots are many more, and would be shuffled once more for it.
+    Spark itself moves the pick before the weekly sums where the keys are few
+    enough to broadcast."""
+    return _null_safe_semi(retail.weekly_fact_from_inputs(lines, stock, calendar), keys,
+                           retail.WEEK_KEYS)
+
+
 def store_lines(lines: DataFrame, batch_id: str, lines_path: str) -> None:
     """Keep a batch of sales lines in the line store, partitioned by the
     Monday of each line's week and by batch id; storing the same batch again
@@ -175,9 +185,9 @@ def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines
 
     The batch is first stored in the line store under its own ``batch_id``
     partitions, replacing any earlier copy, so applying a batch twice counts
-    it once.  Each (week, store, product) the batch touches is recomputed from
-    the stored lines of its week (only those week partitions are read) and the
-    snapshots of that key; other rows of the touched weeks are kept as they
+    it once.  The touched weeks are computed from their stored lines (only those
+    week partitions are read) and snapshots, and each (week, store, product) the
+    batch touches takes its new row; other rows of these weeks are kept as they
     were, and untouched weeks are not rewritten.
     """
     store_lines(batch, batch_id, lines_path)
@@ -192,22 +202,15 @@ def merge_late_lines(spark: SparkSession, batch: DataFrame, batch_id: str, lines
     keys = week_keys(batch, calendar).persist()
     weeks = batch.select(F.date_trunc("week", "trans_dt").cast("date").alias("week_start")) \
         .where(F.col("week_start").isNotNull()).distinct()
-    all_lines = stored_lines(spark, lines_path, weeks)
-    cal = calendar.select("cal_dt", *WEEK)
-    lines_of_keys = _null_safe_semi(
-        all_lines.join(cal.withColumnRenamed("cal_dt", "trans_dt"), "trans_dt"),
-        keys, [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
+    lines_of_weeks = stored_lines(spark, lines_path, weeks)
     # the dates of the touched weeks reach the stock scan as a pushed filter
-    days = cal.join(keys.select(*WEEK).distinct(), WEEK, "left_semi")
+    days = calendar.select("cal_dt", *WEEK).join(keys.select(*WEEK).distinct(), WEEK, "left_semi")
     stock_of_weeks = stock.where(partition_filter(days, ["cal_dt"]))
-    stock_of_keys = _null_safe_semi(stock_of_weeks.join(cal, "cal_dt"), keys,
-                                    [*WEEK, "store_key", "prod_key"]).drop(*WEEK)
-    fresh = retail.weekly_fact_from_inputs(lines_of_keys, stock_of_keys, calendar)
+    fresh = weekly_rows_of_keys(lines_of_weeks, stock_of_weeks, calendar, keys)
     stored = spark.read.schema(schemas.WEEKLY_FACT).parquet(fact_path)
-    kept = touched_partitions(stored, keys, WEEK)
-    kept = kept.join(keys, [kept[c].eqNullSafe(keys[c]) for c in
-                            [*WEEK, "store_key", "prod_key"]], "left_anti")
-    merged = kept.unionByName(fresh.select(*retail.WEEKLY_COLUMNS))
+    kept = touched_partitions(stored, days, WEEK)
+    kept = kept.join(keys, [kept[c].eqNullSafe(keys[c]) for c in retail.WEEK_KEYS], "left_anti")
+    merged = kept.unionByName(fresh)
     with with_dynamic_overwrite(spark):
         merged.select(*retail.WEEKLY_COLUMNS).hint("rebalance", *WEEK).write \
             .mode("overwrite").partitionBy(*WEEK).parquet(fact_path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, canon_rows
 from tessera import schemas
-from tessera.plans import retail_jobs
+from tessera.plans import retail, retail_jobs
 from tessera.plans import retail_queries as rq
 from tessera.sinks.files import copy_file, write_single_csv
 from tessera.sources.streams import folder_stream
@@ -85,6 +85,39 @@ def test_merge_late_lines_is_idempotent(spark, small, scratch):
         assert_same_rows(retail_jobs.read_weekly_fact(spark, fact), rq.WEEKLY_FACT_SQL, small)
 
 
+def test_merge_keeps_untouched_rows_of_touched_weeks(spark, small, scratch):
+    inputs = retail_jobs.read_inputs(spark, small)
+    txn, stock, cal = inputs["sales"], inputs["inventory"], inputs["calendar"]
+    lines, fact = f"{scratch}/lines", f"{scratch}/fact"
+    late = txn.where("trans_id % 5 = 0 AND store_key % 2 = 0 OR store_key IS NULL")
+    first = txn.exceptAll(late)
+    retail_jobs.merge_late_lines(spark, first, "b1", lines, fact, stock, cal)
+    before = retail_jobs.read_weekly_fact(spark, fact).collect()
+    # snapshots corrected since then reach only the rows that late lines touch
+    corrected = stock.withColumn("inventory_on_hand_qty",
+                                 (F.col("inventory_on_hand_qty") + 1).cast("decimal(38,2)"))
+    retail_jobs.merge_late_lines(spark, late, "b2", lines, fact, corrected, cal)
+    touched = {tuple(r) for r in retail_jobs.week_keys(late, cal).collect()}
+    whole = retail.weekly_fact_from_inputs(txn, corrected, cal).collect()
+    want = [r for r in before if tuple(r[:4]) not in touched] \
+        + [r for r in whole if tuple(r[:4]) in touched]
+    assert touched and len(want) > len(touched)
+    assert canon_rows(retail_jobs.read_weekly_fact(spark, fact).collect()) == canon_rows(want)
+
+
+def test_merge_picks_touched_keys_once(spark, small):
+    inputs = retail_jobs.read_inputs(spark, small)
+    txn, stock, cal = inputs["sales"], inputs["inventory"], inputs["calendar"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = retail_jobs.weekly_rows_of_keys(txn, stock, cal, retail_jobs.week_keys(txn, cal))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("LeftSemi") == 1
+
+
 def test_weekly_stream_restart_with_late_rows(spark, small, scratch):
     inputs = retail_jobs.read_inputs(spark, small)
     txn, stock, cal = inputs["sales"], inputs["inventory"], inputs["calendar"]
